@@ -298,3 +298,27 @@ def step_duration_percentiles(log: DataFrame, accuracy: int = 10000) -> DataFram
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(duration, [0.5, 0.95], accuracy).alias("_q"),
     ).select("step_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+
+
+def backfill_candidates(steps: DataFrame, log: DataFrame, listing: DataFrame) -> DataFrame:
+    """Shards listed after a monthly step's last successful run: months needing a backfill."""
+    table = clean_name("src_table")
+    dot = F.instr(table, ".")
+    monthly = current_steps(steps).where(F.upper(F.trim("src_type")) == "M").select(
+        "step_id",
+        F.when(dot > 0, F.substr(table, F.lit(1), dot - 1)).alias("db"),
+        F.when(dot > 0, F.substr(table, dot + 1)).otherwise(table).alias("family"),
+    )
+    last_success = (
+        log.where(succeeded(F.col("status")))
+        .groupBy("step_id")
+        .agg(F.max("ended_at").alias("last_success"))
+        .where(F.col("last_success").isNotNull())
+    )
+    candidates = shards(listing).select("db", "family", "shard", "yyyymm", "created_at")
+    return (
+        monthly.join(last_success, "step_id")
+        .join(candidates, ["db", "family"])
+        .where(F.col("created_at") > F.col("last_success"))
+        .select("step_id", "shard", "yyyymm", "created_at", "last_success")
+    )

@@ -128,6 +128,8 @@ def write_table(
     spark = df.sparkSession
     mode = validate_mode(mode)
     parts = _partition_list(partition_by)
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
     out = hive_compatible(df, table_format, hive_version, keep_decimals)
     exists = spark.catalog.tableExists(table)
     if exists and (drop_table or mode == "overwrite") and reads_table(out, table):
