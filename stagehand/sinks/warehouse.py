@@ -64,6 +64,13 @@ def table_location(spark: SparkSession, table: str) -> str | None:
     return None
 
 
+def default_location(spark: SparkSession, table: str) -> str:
+    """Where the catalog would keep ``table``: its database's location plus the table name."""
+    db, _, name = table.rpartition(".")
+    location = spark.catalog.getDatabase(db or spark.catalog.currentDatabase()).locationUri
+    return location.rstrip("/") + "/" + name.strip("`").lower()
+
+
 def reads_table(df: DataFrame, table: str) -> bool:
     """True when ``df`` reads any file of ``table`` (directly or through views)."""
     location = table_location(df.sparkSession, table)
@@ -140,7 +147,10 @@ def write_table(
     if num_partitions:
         out = out.repartition(int(num_partitions))
     if not exists:
-        writer = out.write.format(table_format or "parquet").mode("errorifexists")
+        # Created at an explicit location so that files left by a table the
+        # catalog no longer knows (a session catalog that did not persist)
+        # are replaced instead of blocking the write.
+        writer = out.write.format(table_format or "parquet").mode("overwrite").option("path", default_location(spark, table))
         if parts:
             writer = writer.partitionBy(*parts)
         writer.saveAsTable(table)
