@@ -104,7 +104,9 @@ def entry_corrections(ledger: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_versions"),
             F.min("posted_at").alias("first_posted_at"),
             F.max("posted_at").alias("last_posted_at"),
-            F.max_by("status", "posted_at").alias("last_status"),
+            # Among versions tied on the latest posted_at, the greatest status wins (nulls lowest),
+            # so reruns give the same answer.
+            F.max(F.struct("posted_at", "status"))["status"].alias("last_status"),
         )
         .where(F.col("n_versions") >= 2)
     )
@@ -122,8 +124,11 @@ def exact_duplicate_rows(ledger: DataFrame) -> DataFrame:
 
 
 def _top_account(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """From (keys..., account_id, n) pick per key the account with most rows, ties to smallest id."""
-    best = F.max(F.struct(F.col("n"), (-F.col("account_id")).alias("neg_id")))
+    """From (keys..., account_id, n): rows per key and the account with most rows, ties to smallest id.
+
+    Null accounts count towards ``n_rows`` but are never the top account.
+    """
+    best = F.max(F.when(F.col("account_id").isNotNull(), F.struct(F.col("n"), (-F.col("account_id")).alias("neg_id"))))
     return counts.groupBy(*keys).agg(F.sum("n").alias("n_rows"), best.alias("_best")).select(
         *keys,
         "n_rows",
@@ -134,23 +139,14 @@ def _top_account(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 def account_skew_report(ledger: DataFrame) -> DataFrame:
     """Per family, and once over all rows, the account with the most rows and its share."""
-    per_family = (
-        with_family(ledger)
-        .groupBy("db_name", "family", "account_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    # Pre-aggregated counts feed both levels; the hot account is one row per family here.
-    family_top = _top_account(per_family.where(F.col("account_id").isNotNull()), ["db_name", "family"])
-    family_rows = per_family.groupBy("db_name", "family").agg(F.sum("n").alias("n_rows"))
-    overall_counts = per_family.groupBy("account_id").agg(F.sum("n").alias("n"))
-    overall_top = _top_account(overall_counts.where(F.col("account_id").isNotNull()), []).drop("n_rows")
-    overall_rows = overall_counts.agg(F.sum("n").alias("n_rows"))
-    families = family_rows.join(family_top.drop("n_rows"), ["db_name", "family"], "left")
-    overall = overall_rows.crossJoin(overall_top).select(
+    # Counts are combined inside each task before the shuffle, so the hot
+    # account costs one row per task and family, and both levels reuse them.
+    per_family = with_family(ledger).groupBy("db_name", "family", "account_id").agg(F.count(F.lit(1)).alias("n"))
+    families = _top_account(per_family, ["db_name", "family"])
+    overall = _top_account(per_family.groupBy("account_id").agg(F.sum("n").alias("n")), []).select(
         F.lit(None).cast("string").alias("db_name"), F.lit(None).cast("string").alias("family"), "*"
     )
-    out = families.unionByName(overall)
-    return out.select(
+    return families.unionByName(overall).select(
         "db_name",
         "family",
         "n_rows",
@@ -222,12 +218,10 @@ def heavy_hitter_accounts(ledger: DataFrame, min_share: float = 0.01) -> DataFra
     Counts are combined inside each task before the shuffle, so even an account
     holding a large share of the rows costs one row per task.
     """
+    total = ledger.count()
     counts = ledger.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = ledger.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        counts.crossJoin(total)
-        .where(F.col("account_id").isNotNull() & (F.col("n_rows") >= F.col("_total") * F.lit(min_share)))
-        .select("account_id", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share"))
+    return counts.where(F.col("account_id").isNotNull() & (F.col("n_rows") >= F.lit(total * min_share))).select(
+        "account_id", "n_rows", (F.col("n_rows") / F.lit(total)).alias("share")
     )
 
 
