@@ -76,8 +76,15 @@ def reads_table(df: DataFrame, table: str) -> bool:
     location = table_location(df.sparkSession, table)
     if not location:
         return False
-    prefix = location.rstrip("/") + "/"
-    return any(f.startswith(prefix) for f in df.inputFiles())
+    prefix = _normal_path(location).rstrip("/") + "/"
+    return any(_normal_path(f).startswith(prefix) for f in df.inputFiles())
+
+
+def _normal_path(path: str) -> str:
+    """One spelling per local path (``file:/x``, ``file:///x`` and ``/x`` are the same file)."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path
 
 
 @contextmanager
