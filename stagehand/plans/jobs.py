@@ -193,7 +193,8 @@ def shard_copy_last_month(spark: SparkSession, data_dir: str, family: str = MONT
     if listed.isEmpty():
         raise loads.ShardResolutionError(f"{source} is not listed in the catalog")
     engine = ExtractEngine(spark, extract_of(spark, data_dir), "teradata")
-    rows = engine.query(f"select entry_id, account_id, amount from {source}", db=db, tables=[source])
+    ranged = {"partition_column": "entry_id", "lower_bound": 1, "upper_bound": 500, "num_partitions": 3}
+    rows = engine.query(f"select entry_id, account_id, amount from {source}", db=db, tables=[source], options=ranged)
     target = scoped("shard_copy", data_dir)
     engine.write(rows, target, "overwrite", jdbc={"num_partitions": 1})
     return spark.table(target)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.operators.runs import render_step_sql, resolve_step_sources
+from stagehand.sinks.warehouse import SelfOverwriteError
 from stagehand.sources.engines import Engine
 
 
@@ -147,6 +148,9 @@ def write_step(df: DataFrame, step: Step, engines: dict[str, Engine]) -> int | N
     dst = step.destination
     if dst is None:
         return None
+    replacing = dst.drop_table or (dst.mode or "").strip().lower() == "overwrite"
+    if replacing and dst.engine == step.source.engine and dst.table == step.source.table:
+        raise SelfOverwriteError(f"step {step.name} would overwrite {dst.table}, which it reads")
     obs = Observation(f"step_{step.step_id}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     engines[dst.engine].write(

@@ -41,8 +41,15 @@ def write_jdbc(
     table: str,
     mode: str | None = "error",
     step_options: dict[str, Any] | None = None,
+    column_types: dict[str, str] | None = None,
 ) -> None:
-    """Write ``df`` to database table ``db.table`` with a validated save mode."""
+    """Write ``df`` to database table ``db.table`` with a validated save mode.
+
+    ``column_types`` overrides the database types used when the table is
+    created (for example wider text than a dialect's default ``VARCHAR(255)``).
+    """
     m = validate_mode(mode)
     opts = write_options(profile, table, step_options)
+    if column_types:
+        opts["createTableColumnTypes"] = ", ".join(f"{c} {t}" for c, t in column_types.items())
     df.write.format("jdbc").mode(m).options(**opts).save()

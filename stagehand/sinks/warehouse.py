@@ -88,11 +88,13 @@ def _normal_path(path: str) -> str:
 
 
 @contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Overwrite only the partitions present in the data, for the duration of a write."""
-    key = "spark.sql.sources.partitionOverwriteMode"
+def _session_setting(spark: SparkSession, key: str, value: str | None):
+    """Set a session setting for the duration of a block (no-op for ``None``)."""
+    if value is None:
+        yield
+        return
     old = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
@@ -102,6 +104,15 @@ def dynamic_partition_overwrite(spark: SparkSession):
             spark.conf.set(key, old)
 
 
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Overwrite only the partitions present in the data, for the duration of a write.
+
+    Only the session setting is honoured by ``insertInto``; a writer option
+    is silently ignored and would wipe every other partition.
+    """
+    return _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
 def _aligned(df: DataFrame, spark: SparkSession, table: str) -> DataFrame:
     target = spark.table(table).schema
     have = {f.name.lower(): f for f in df.schema.fields}
@@ -126,6 +137,7 @@ def write_table(
     drop_table: bool = False,
     hive_version: str | None = None,
     keep_decimals: bool = False,
+    legacy_decimals: bool = False,
 ) -> str:
     """Write ``df`` to warehouse table ``table`` and return the table name.
 
@@ -138,13 +150,16 @@ def write_table(
       at most that many files.  Rows are spread evenly, so one large month
       does not land in a single task.
     * ``drop_table``: drop and recreate the table, to change its definition.
+    * ``keep_decimals``: write decimals as they are instead of as doubles;
+      ``legacy_decimals`` also keeps them exact but in the older Parquet
+      encoding that old Hive readers understand.
     """
     spark = df.sparkSession
     mode = validate_mode(mode)
     parts = _partition_list(partition_by)
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
-    out = hive_compatible(df, table_format, hive_version, keep_decimals)
+    out = hive_compatible(df, table_format, hive_version, keep_decimals or legacy_decimals)
     exists = spark.catalog.tableExists(table)
     if exists and (drop_table or mode == "overwrite") and reads_table(out, table):
         raise SelfOverwriteError(f"refusing to overwrite or drop {table}: the data being written reads it")
@@ -153,6 +168,11 @@ def write_table(
         exists = False
     if num_partitions:
         out = out.repartition(int(num_partitions))
+    with _session_setting(spark, "spark.sql.parquet.writeLegacyFormat", "true" if legacy_decimals else None):
+        return _write(out, spark, table, mode, table_format, parts, exists)
+
+
+def _write(out: DataFrame, spark: SparkSession, table: str, mode: str, table_format: str, parts: list[str], exists: bool) -> str:
     if not exists:
         # Created at an explicit location so that files left by a table the
         # catalog no longer knows (a session catalog that did not persist)

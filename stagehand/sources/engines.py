@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagehand.sinks.jdbc import write_jdbc
 from stagehand.sinks.warehouse import write_table
 from stagehand.sources.extract import ExtractCatalog
-from stagehand.sources.jdbc import ConnectionProfile, read_query, strip_statement
+from stagehand.sources.jdbc import ConnectionProfile, derived_table, read_query, strip_statement
 
 
 class Engine(Protocol):
@@ -94,9 +94,17 @@ class ExtractEngine:
         if db:
             self.spark.catalog.setCurrentDatabase(db)
         try:
-            return self.extract.query(sql, [])
+            ranges = range_predicates(options or {})
+            if not ranges:
+                return self.extract.query(sql, [])
+            # One derived-table query per range, as a ranged JDBC read sends them.
+            parts = [self.spark.sql(f"SELECT * FROM {derived_table(sql)} WHERE {cond}") for cond in ranges]
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> None:
         db = table.strip().partition(".")[0]
@@ -106,6 +114,28 @@ class ExtractEngine:
         write_table(out, table, mode=mode, keep_decimals=True)
 
 
+def range_predicates(options: dict[str, Any]) -> list[str]:
+    """WHERE clauses of a ranged parallel read, one per task, as Spark's JDBC source cuts them.
+
+    Keys below the first cut and null keys go to the first range and keys
+    above the last cut to the last, so every row is read exactly once.
+    """
+    opts = {k.lower().replace("_", ""): v for k, v in options.items() if v not in (None, "")}
+    column, n = opts.get("partitioncolumn"), int(opts.get("numpartitions") or 1)
+    if not column or n < 2 or "lowerbound" not in opts or "upperbound" not in opts:
+        return []
+    lower, upper = int(opts["lowerbound"]), int(opts["upperbound"])
+    stride = upper // n - lower // n
+    if stride <= 0:
+        return []
+    cuts = [lower + i * stride for i in range(1, n)]
+    col = f"`{column}`"
+    preds = [f"{col} < {cuts[0]} OR {col} IS NULL"]
+    preds += [f"{col} >= {cuts[i - 1]} AND {col} < {cuts[i]}" for i in range(1, n - 1)]
+    preds.append(f"{col} >= {cuts[-1]}")
+    return preds
+
+
 def _is_table(spark: SparkSession, table: str) -> bool:
     """True when ``table`` exists in the session catalog as a table (not a view)."""
     db, _, name = table.partition(".")

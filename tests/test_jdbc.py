@@ -74,3 +74,16 @@ def test_range_split_counts_against_brute_force(spark):
     want = {i: sum(1 for k in keys if part(k) == i) for i in range(1, n + 1)}
     got = {r.partition: r.n_rows for r in range_split_counts(df, "k", lower, upper, n).collect()}
     assert got == want and sum(got.values()) == len(keys)
+
+
+def test_ranged_read_predicates_cover_every_row_once(spark):
+    from stagehand.sources.engines import range_predicates
+
+    keys = [None, -3, 0, 1, 166, 167, 333, 334, 499, 500, 501, 10**15]
+    spark.createDataFrame([(k,) for k in keys], "entry_id bigint").createOrReplaceTempView("ranged_keys")
+    preds = range_predicates({"partition_column": "entry_id", "lower_bound": 1, "upper_bound": 500, "num_partitions": 3})
+    assert len(preds) == 3
+    parts = [spark.sql(f"select entry_id from ranged_keys where {p}").collect() for p in preds]
+    seen = sorted((r.entry_id is None, r.entry_id or 0) for part in parts for r in part)
+    assert seen == sorted((k is None, k or 0) for k in keys)
+    assert range_predicates({"partition_column": "", "num_partitions": 3}) == []
