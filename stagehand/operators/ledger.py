@@ -79,14 +79,15 @@ def late_rows_by_shard(ledger: DataFrame) -> DataFrame:
 def live_shard_overlap(ledger: DataFrame) -> DataFrame:
     """Entries held both by a live table and by one of its shards, with row counts in each.
 
-    Rows are hash-partitioned once by (db, family, entry): the per-table counts
-    and the join of live against shard counts then reuse that partitioning,
-    so the whole report costs a single shuffle.
+    Rows are counted per (db, family, table, entry) before anything else, so
+    copies of one entry, however many, are combined inside each task before
+    the shuffle; the join then works on one row per table and entry.
     """
-    keyed = ledger.select(
-        "db_name", "table_name", "entry_id", family_of(F.col("table_name")).alias("live_table")
-    ).repartition("db_name", "live_table", "entry_id")
-    per_table = keyed.groupBy("db_name", "live_table", "entry_id", "table_name").agg(F.count(F.lit(1)).alias("n"))
+    per_table = (
+        ledger.withColumn("live_table", family_of(F.col("table_name")))
+        .groupBy("db_name", "live_table", "entry_id", "table_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     period = shard_period(F.col("table_name"))
     live = per_table.where(period.isNull()).select("db_name", "live_table", "entry_id", F.col("n").alias("live_rows"))
     shard = per_table.where(period.isNotNull()).select(
