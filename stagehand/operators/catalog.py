@@ -265,3 +265,32 @@ def shard_schema_drift(listing: DataFrame, columns: DataFrame) -> DataFrame:
         (shared_in_shard != shared_in_live).alias("order_differs"),
     )
     return out.where((F.size("extra") > 0) | (F.size("missing") > 0) | F.col("order_differs"))
+
+
+def catalog_extract_reconciliation(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Tables the catalog lists against tables an extract holds rows for.
+
+    One row per (db, table) seen in either, names trimmed and lower-cased:
+    ``n_listed`` catalog rows, ``n_rows`` extract rows, and ``status`` of
+    ``both``, ``listed_only`` (no rows extracted) or ``extract_only`` (rows for
+    a table the catalog does not list).
+    """
+    listed = catalog_objects(listing).groupBy("db", F.col("name").alias("table_name")).agg(
+        F.count(F.lit(1)).alias("n_listed")
+    )
+    extracted = ledger.groupBy(clean_name("db_name").alias("db"), clean_name("table_name").alias("table_name")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    joined = listed.join(extracted, ["db", "table_name"], "full_outer")
+    status = (
+        F.when(F.col("n_listed").isNotNull() & F.col("n_rows").isNotNull(), F.lit("both"))
+        .when(F.col("n_listed").isNotNull(), F.lit("listed_only"))
+        .otherwise(F.lit("extract_only"))
+    )
+    return joined.select(
+        "db",
+        "table_name",
+        F.coalesce("n_listed", F.lit(0)).alias("n_listed"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        status.alias("status"),
+    )

@@ -322,3 +322,38 @@ def backfill_candidates(steps: DataFrame, log: DataFrame, listing: DataFrame) ->
         .where(F.col("created_at") > F.col("last_success"))
         .select("step_id", "shard", "yyyymm", "created_at", "last_success")
     )
+
+
+def run_backlog_by_job(kept: DataFrame, log: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per job: kept runs, how many finished, are unfinished or never ran, and the oldest outstanding date.
+
+    A run is finished when its latest attempt has a SUCCEEDED row for every
+    current step of its job; an executed run that is not finished is
+    unfinished.
+    """
+    attempts = latest_attempts(log)
+    done = attempts.where(succeeded(F.col("status"))).select("run_id", "step_id").distinct().withColumn("_done", F.lit(1))
+    executed = log.select("run_id").distinct().withColumn("_ran", F.lit(True))
+    need = kept.select("run_id", "job_name").join(current_steps(steps).select("job_name", "step_id"), "job_name")
+    per_run = (
+        need.join(done, ["run_id", "step_id"], "left")
+        .groupBy("run_id")
+        .agg((F.count(F.lit(1)) == F.count("_done")).alias("_all_done"))
+    )
+    runs = (
+        kept.join(executed, "run_id", "left")
+        .join(per_run, "run_id", "left")
+        .select(
+            "job_name",
+            "exec_date",
+            F.coalesce("_ran", F.lit(False)).alias("ran"),
+            (F.coalesce("_ran", F.lit(False)) & F.coalesce("_all_done", F.lit(True))).alias("finished"),
+        )
+    )
+    return runs.groupBy("job_name").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.count_if("finished").alias("n_finished"),
+        F.count_if(F.col("ran") & ~F.col("finished")).alias("n_unfinished"),
+        F.count_if(~F.col("ran")).alias("n_never_ran"),
+        F.min(F.when(~F.col("finished"), F.col("exec_date"))).alias("oldest_outstanding"),
+    )

@@ -256,3 +256,13 @@ def step_duration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from stagehand.operators.forecast import step_duration_forecast as forecast
 
     return forecast(_t(spark, data_dir, "step_log"), _t(spark, data_dir, "job_steps"))
+
+
+def catalog_extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables listed in the catalog against tables with rows in the ledger extract."""
+    return catalog.catalog_extract_reconciliation(_t(spark, data_dir, "catalog_listing"), _t(spark, data_dir, "ledger_rows"))
+
+
+def run_backlog_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job: finished, unfinished and never-run kept requests, and the oldest outstanding run date."""
+    return runs.run_backlog_by_job(_kept(spark, data_dir), _t(spark, data_dir, "step_log"), _t(spark, data_dir, "job_steps"))
