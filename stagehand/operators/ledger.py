@@ -216,14 +216,27 @@ def approx_distinct_accounts(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def heavy_hitter_accounts(ledger: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Accounts holding at least ``min_share`` of all rows, with their row counts.
-
-    Counts are combined inside each task before the shuffle, so even an account
-    holding a large share of the rows costs one row per task.
+    """Accounts holding at least ``min_share`` of all rows, with exact row counts.
+
+    Two passes, neither of which shuffles per-account counts of the whole
+    extract.  First, Spark's one-pass frequent-items summary (a few hundred
+    counters per task) returns a candidate set that contains every account
+    above a slightly lower threshold; it holds at most ``1 / support``
+    accounts.  Second, only the candidates' rows are counted exactly, with the
+    candidate list pushed down to the scan as an ``IN`` filter.
     """
+    support = min_share * 0.9
     total = ledger.count()
-    counts = ledger.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.where(F.col("account_id").isNotNull() & (F.col("n_rows") >= F.lit(total * min_share))).select(
+    found = ledger.select("account_id").freqItems(["account_id"], support=support).first()
+    candidates = sorted({a for a in (found[0] if found else []) if a is not None})
+    if not candidates:
+        return ledger.sparkSession.createDataFrame([], "account_id bigint, n_rows bigint, share double")
+    counts = (
+        ledger.where(F.col("account_id").isin(candidates))
+        .groupBy("account_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    return counts.where(F.col("n_rows") >= F.lit(total * min_share)).select(
         "account_id", "n_rows", (F.col("n_rows") / F.lit(total)).alias("share")
     )
 

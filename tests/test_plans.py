@@ -94,3 +94,8 @@ def test_preview_reads_only_a_few_rows(spark, sf001):
     text = plan(jobs.preview(spark, sf001))
     assert "CollectLimit" in text or "GlobalLimit" in text or "Limit" in text
     assert jobs.preview(spark, sf001).where(F.col("entry_id").isNotNull()).count() == 3
+
+
+def test_heavy_hitters_count_only_candidates(rows):
+    text = plan(ledger.heavy_hitter_accounts(rows))
+    assert "In(account_id" in text
