@@ -40,13 +40,5 @@ def family_of(name: Column) -> Column:
     return F.coalesce(shard_family(name), name)
 
 
-def split_qualified(name: Column) -> tuple[Column, Column]:
-    """Split ``db.table`` at the first dot into (db, table)."""
-    dot = F.instr(name, ".")
-    db = F.when(dot > 0, F.substr(name, F.lit(1), dot - 1))
-    table = F.when(dot > 0, F.substr(name, dot + 1))
-    return db, table
-
-
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -84,8 +84,8 @@ def render(text: Column, bound: Column) -> Column:
     return F.when(text.isNotNull(), filled)
 
 
-def unknown_variable(text: Column, bound: Column) -> Column:
-    """First placeholder name in ``text`` that matches no bound name, else null."""
+def unknown_names(text: Column, bound: Column) -> Column:
+    """``array<string>`` of placeholder names in ``text`` that match no bound name (empty for null text)."""
     pieces = _pieces(text)
     rest = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
 
@@ -94,4 +94,10 @@ def unknown_variable(text: Column, bound: Column) -> Column:
         return F.when(_best_match(part, bound).isNull() & (word != ""), word)
 
     names = F.filter(F.transform(rest, unknown), lambda w: w.isNotNull())
-    return F.when(text.isNotNull() & (F.size(names) > 0), names[0])
+    return F.coalesce(F.when(text.isNotNull(), names), F.array().cast("array<string>"))
+
+
+def unknown_variable(text: Column, bound: Column) -> Column:
+    """First placeholder name in ``text`` that matches no bound name, else null."""
+    names = unknown_names(text, bound)
+    return F.when(F.size(names) > 0, names[0])

@@ -12,14 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagehand.functions.names import clean_name
-from stagehand.functions.variables import _best_match, _pieces, _WORD
+from stagehand.functions.variables import unknown_names
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
 TABLE_TYPES = ("M", "X")
-POSTGRESQL_ENGINES = ("postgresql", "postgresql_dr")
-
-READER_FIELDS = ("num_partitions", "partition_column", "lower_bound", "upper_bound", "fetchsize")
-WRITER_FIELDS = ("batchsize", "num_partitions")
 
 
 def current_steps(steps: DataFrame) -> DataFrame:
@@ -37,20 +33,6 @@ def known_engines(connections: DataFrame) -> DataFrame:
     return F.broadcast(connections.withColumn("engine", clean_name("engine")))
 
 
-def _unknown_names(text: Column, names: Column) -> Column:
-    """Placeholder names in ``text`` that match no name of ``names`` (array<struct<name>>)."""
-    pieces = _pieces(text)
-    rest = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    found = F.transform(
-        rest,
-        lambda part: F.when(
-            _best_match(part, names).isNull() & (F.regexp_extract(part, _WORD, 0) != ""),
-            F.regexp_extract(part, _WORD, 0),
-        ),
-    )
-    return F.coalesce(F.filter(found, lambda w: w.isNotNull()), F.array().cast("array<string>"))
-
-
 def _var_names(variables: Column) -> Column:
     """Variable definitions as array<struct<name, value>> with an empty value, for matching."""
     return F.transform(
@@ -88,9 +70,9 @@ def validate_steps(steps: DataFrame, connections: DataFrame) -> DataFrame:
     src_names = _var_names(F.col("src_vars"))
     dst_names = _var_names(F.col("dst_vars"))
     unknown = F.concat(
-        _unknown_names(F.col("src_sql"), src_names),
-        _unknown_names(F.col("src_table"), src_names),
-        _unknown_names(F.col("dst_table"), dst_names),
+        unknown_names(F.col("src_sql"), src_names),
+        unknown_names(F.col("src_table"), src_names),
+        unknown_names(F.col("dst_table"), dst_names),
     )
     checks = [
         (F.col("_src_engine").isNull() | (F.col("dst_engine").isNotNull() & F.col("_dst_engine").isNull()), "unknown_engine"),

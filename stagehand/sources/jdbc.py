@@ -29,7 +29,6 @@ OPTION_NAMES = {
 }
 READER_FIELDS = ("num_partitions", "partition_column", "lower_bound", "upper_bound", "fetchsize")
 WRITER_FIELDS = ("batchsize", "num_partitions")
-POSTGRESQL_ENGINES = ("postgresql", "postgresql_dr")
 
 
 class OverCapError(ValueError):
