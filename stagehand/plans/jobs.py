@@ -248,12 +248,14 @@ def _run_stream(start, spark: SparkSession, data_dir: str, table: str, job: str)
 def stream_ledger_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly family totals kept up to date by a stream over arriving extract files."""
     state = _run_stream(streams.start_month_totals, spark, data_dir, "ledger_rows", "ledger_month_totals")
+    streams.compact_month_totals(spark, state)
     return streams.read_month_totals(spark, state)
 
 
 def stream_step_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest status per run and step maintained by a stream over arriving log files."""
     state = _run_stream(streams.start_latest_status, spark, data_dir, "step_log", "step_latest_status")
+    streams.compact_latest_status(spark, state)
     return streams.read_latest_status(spark, state)
 
 

@@ -61,13 +61,55 @@ def _start(stream: DataFrame, name: str, checkpoint: str, sink: Callable, availa
     return writer.start()
 
 
-def latest_from_changelog(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Newest version of every group in a changelog folder."""
-    log = spark.read.parquet(path)
+def _snapshot_upto(spark: SparkSession, state_dir: str) -> int | None:
+    """Batch id covered by the newest snapshot of a state folder, if any."""
+    path = f"{state_dir}/snapshot"
+    try:
+        row = spark.read.parquet(path).agg(F.max("upto")).first()
+    except Exception:
+        return None
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def latest_from_changelog(
+    spark: SparkSession, state_dir: str, keys: list[str], values: list[str], last: int | None = None
+) -> DataFrame:
+    """Newest version of every group: the newest snapshot plus the changelog batches after it.
+
+    Batches already folded into the snapshot are skipped by partition pruning,
+    so reading stays cheap however long the stream has run.  ``last`` stops
+    at a given batch id.
+    """
+    upto = _snapshot_upto(spark, state_dir)
+    log = spark.read.parquet(f"{state_dir}/changelog").select(*keys, *values, "batch_id")
+    if last is not None:
+        log = log.where(F.col("batch_id") <= last)
+    if upto is not None:
+        snap = (
+            spark.read.parquet(f"{state_dir}/snapshot")
+            .where(F.col("upto") == upto)
+            .select(*keys, *values, F.col("upto").alias("batch_id"))
+        )
+        log = snap.unionByName(log.where(F.col("batch_id") > upto))
     newest = F.max_by(F.struct(*values), "batch_id").alias("_v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_changelog(spark: SparkSession, state_dir: str, keys: list[str], values: list[str]) -> int | None:
+    """Fold the changelog into a new snapshot ``upto=<last batch>``; returns the batch id it covers.
+
+    A snapshot is written once to a new folder and never changed afterwards,
+    so readers and the running stream never see a half-written state.
+    """
+    done = _snapshot_upto(spark, state_dir)
+    last = spark.read.parquet(f"{state_dir}/changelog").agg(F.max("batch_id")).first()[0]
+    if last is None or (done is not None and done >= last):
+        return done
+    folded = latest_from_changelog(spark, state_dir, keys, values, last=int(last))
+    folded.write.mode("errorifexists").parquet(f"{state_dir}/snapshot/upto={int(last)}")
+    return int(last)
+
+
 # -- per-family monthly totals -------------------------------------------------
 
 TOTAL_KEYS = ["db_name", "family", "month"]
@@ -102,7 +144,11 @@ def start_month_totals(
 
 
 def read_month_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_from_changelog(spark, f"{state_dir}/changelog", TOTAL_KEYS, TOTAL_VALUES)
+    return latest_from_changelog(spark, state_dir, TOTAL_KEYS, TOTAL_VALUES)
+
+
+def compact_month_totals(spark: SparkSession, state_dir: str) -> int | None:
+    return compact_changelog(spark, state_dir, TOTAL_KEYS, TOTAL_VALUES)
 
 
 # -- latest step status ----------------------------------------------------------
@@ -142,7 +188,11 @@ def start_latest_status(
 
 
 def read_latest_status(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_from_changelog(spark, f"{state_dir}/changelog", STATUS_KEYS, STATUS_VALUES)
+    return latest_from_changelog(spark, state_dir, STATUS_KEYS, STATUS_VALUES)
+
+
+def compact_latest_status(spark: SparkSession, state_dir: str) -> int | None:
+    return compact_changelog(spark, state_dir, STATUS_KEYS, STATUS_VALUES)
 
 
 # -- late row alerts --------------------------------------------------------------

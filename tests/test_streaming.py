@@ -71,3 +71,20 @@ def test_alerts_are_not_repeated_after_restart(spark, sf001, scratch_dir):
     got = streams.read_late_row_alerts(spark, state)
     want = streams.late_rows(src)
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_compaction_keeps_the_answer(spark, sf001, scratch_dir):
+    src = spark.read.parquet(os.path.join(sf001, "ledger_rows.parquet"))
+    paths = split_files(spark, src, scratch_dir, 4)
+    inbox, state = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "state")
+    arrive(paths, inbox, len(paths) // 2)
+    streams.start_month_totals(spark, inbox, state, max_files_per_trigger=1).awaitTermination()
+    first = streams.compact_month_totals(spark, state)
+    assert first is not None and streams.compact_month_totals(spark, state) == first
+    arrive(paths, inbox, len(paths))
+    streams.start_month_totals(spark, inbox, state, max_files_per_trigger=1).awaitTermination()
+    got = streams.read_month_totals(spark, state)
+    want = ledger.family_month_totals(src).drop("n_entries")
+    assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
+    assert streams.compact_month_totals(spark, state) > first
+    assert rows_of(streams.read_month_totals(spark, state).collect()) == rows_of(want.select(*got.columns).collect())
