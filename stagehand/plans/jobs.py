@@ -26,7 +26,8 @@ from stagehand.session import read_table
 from stagehand.sinks.warehouse import write_table
 from stagehand.sources.engines import ExtractEngine, WarehouseEngine
 from stagehand.sources.extract import ExtractCatalog
-from stagehand.sources.jdbc import load_profiles, read_options
+from stagehand.functions.variables import bind_variables, render, unknown_variable
+from stagehand.sources.jdbc import load_profiles
 from stagehand.streaming import jobs as streams
 
 WAREHOUSE_DB = "stagehand"
@@ -51,6 +52,18 @@ def scoped(name: str, data_dir: str) -> str:
     return f"{WAREHOUSE_DB}.{name}_{tag}"
 
 
+def fill_variables(spark: SparkSession, text: str, run_date: str, variables: list[tuple[str, str, int | None, str | None]]) -> str:
+    """``text`` with ``$NAME`` placeholders filled for one run date, as step texts are filled."""
+    defs = spark.createDataFrame(
+        [(dt.date.fromisoformat(run_date), text, variables)],
+        "d date, t string, v array<struct<name:string,func:string,trace_num:int,fmt:string>>",
+    )
+    row = defs.select(render(F.col("t"), bind_variables(F.col("d"), F.col("v"))).alias("t"), unknown_variable(F.col("t"), bind_variables(F.col("d"), F.col("v"))).alias("u")).first()
+    if row["u"] is not None:
+        raise ValueError(f"unknown variable {row['u']} in {text!r}")
+    return row["t"]
+
+
 def extract_of(spark: SparkSession, data_dir: str) -> ExtractCatalog:
     return ExtractCatalog(spark, os.path.join(data_dir, "ledger_rows.parquet"))
 
@@ -87,9 +100,7 @@ def remote_query_read(spark: SparkSession, data_dir: str, engine: str = REMOTE_E
     profile = load_profiles(read_table(spark, data_dir, "connections"))[engine]
     sql = REMOTE_SQL.format(table=table)
     db = table.partition(".")[0]
-    # The options a live read would send: address, driver, credentials if both set, derived table.
-    read_options(profile, db, sql)
-    return ExtractEngine(spark, extract_of(spark, data_dir), engine).query(sql, db=db, tables=[table])
+    return ExtractEngine(spark, extract_of(spark, data_dir), engine, profile).query(sql, db=db, tables=[table])
 
 
 def preview(spark: SparkSession, data_dir: str, table: str = MONTHLY_FAMILY, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -185,11 +196,9 @@ def shard_copy_last_month(spark: SparkSession, data_dir: str, family: str = MONT
     The read is ranged on ``entry_id`` (bounds 1 and 500, three tasks); the
     bounds only place cut points, so every row is read exactly once.
     """
-    d = dt.date.fromisoformat(run_date)
-    month = (d.replace(day=1) - dt.timedelta(days=1)).strftime("%Y%m")
-    db, _, name = family.partition(".")
-    source = f"{db}.{name}{month}"
-    listed = shards(_listing(spark, data_dir)).where((F.col("db") == db) & (F.col("shard") == f"{name}{month}"))
+    source = fill_variables(spark, f"{family}$YYYYMM", run_date, [("YYYYMM", "add_month", -1, "%Y%m")])
+    db, _, name = source.partition(".")
+    listed = shards(_listing(spark, data_dir)).where((F.col("db") == db) & (F.col("shard") == name))
     if listed.isEmpty():
         raise loads.ShardResolutionError(f"{source} is not listed in the catalog")
     engine = ExtractEngine(spark, extract_of(spark, data_dir), "teradata")
@@ -226,10 +235,11 @@ def run_job_for_date(
         [(0, job_name, dt.date.fromisoformat(run_date), backfill, dt.datetime.combine(dt.date.fromisoformat(run_date), dt.time()))],
         "run_id bigint, job_name string, exec_date date, backfill boolean, requested_at timestamp_ntz",
     )
-    local = ExtractEngine(spark, extract_of(spark, data_dir))
+    extract = extract_of(spark, data_dir)
     engines = {"hive": WarehouseEngine(spark)}
-    for engine in load_profiles(read_table(spark, data_dir, "connections")):
-        engines.setdefault(engine, local)
+    for engine, profile in load_profiles(read_table(spark, data_dir, "connections")).items():
+        if profile.url:
+            engines.setdefault(engine, ExtractEngine(spark, extract, engine, profile))
     results = run_job(spark, request, job_steps, _listing(spark, data_dir), engines)
     return results_frame(spark, 0, results)
 

@@ -15,10 +15,10 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagehand.sinks.jdbc import write_jdbc
+from stagehand.sinks.jdbc import write_jdbc, write_options
 from stagehand.sinks.warehouse import write_table
 from stagehand.sources.extract import ExtractCatalog
-from stagehand.sources.jdbc import ConnectionProfile, derived_table, read_query, strip_statement
+from stagehand.sources.jdbc import ConnectionProfile, derived_table, read_options, read_query, strip_statement
 
 
 class Engine(Protocol):
@@ -81,12 +81,18 @@ class ExtractEngine:
     can read what an earlier step wrote.
     """
 
-    def __init__(self, spark: SparkSession, extract: ExtractCatalog, name: str = "extract"):
+    def __init__(self, spark: SparkSession, extract: ExtractCatalog, name: str = "extract", profile: ConnectionProfile | None = None):
         self.spark = spark
         self.extract = extract
         self.name = name
+        self.profile = profile
 
     def query(self, sql: str, db: str | None = None, tables: Iterable[str] = (), options: dict[str, Any] | None = None) -> DataFrame:
+        if self.profile is not None:
+            # The options a live read of this engine would use; this enforces the
+            # connection cap and the credential rule before anything runs.
+            opts = read_options(self.profile, db or "", sql, options)
+            options = {k: v for k, v in opts.items() if k in ("partitionColumn", "lowerBound", "upperBound", "numPartitions")}
         for t in tables:
             if not _is_table(self.spark, t):
                 self.extract.mount(t)
@@ -109,7 +115,11 @@ class ExtractEngine:
     def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> None:
         db = table.strip().partition(".")[0]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-        writers = (options.get("jdbc") or {}).get("num_partitions")
+        jdbc = dict(options.get("jdbc") or {})
+        if self.profile is not None:
+            opts = write_options(self.profile, table, jdbc)
+            jdbc = {"num_partitions": opts.get("numPartitions"), "batchsize": opts.get("batchsize")}
+        writers = jdbc.get("num_partitions")
         out = df.coalesce(int(writers)) if writers else df
         write_table(out, table, mode=mode, keep_decimals=True)
 
