@@ -206,7 +206,7 @@ def shard_copy_last_month(spark: SparkSession, data_dir: str, family: str = MONT
     rows = engine.query(f"select entry_id, account_id, amount from {source}", db=db, tables=[source], options=ranged)
     target = scoped("shard_copy", data_dir)
     engine.write(rows, target, "overwrite", jdbc={"num_partitions": 1})
-    return spark.table(target)
+    return engine.table(target)
 
 
 def upsert_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:

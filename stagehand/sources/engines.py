@@ -10,6 +10,7 @@ archived extracts or when the database cannot be reached.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from typing import Any, Protocol
 
@@ -72,13 +73,17 @@ class JdbcEngine:
 
 
 class ExtractEngine:
-    """A database served from a combined extract, for archived extracts.
-
-    Tables are addressed as ``db.table``; unqualified names in the SQL resolve
-    in the step's database, as they would in the database the step's
-    connection selects.  Writes land in the session catalog under the same
-    name, keeping decimals exact as a database table would, so a later step
-    can read what an earlier step wrote.
+    """A database engine served from a combined extract, for archived extracts.
+
+    Source tables are read from the extract.  Each engine keeps its own
+    namespace in the session catalog (``<engine>__<db>``), as separate
+    databases would: tables a step writes land there, and a later step on
+    the same engine reads them back, while a warehouse table of the same name
+    stays separate.  Unqualified names in a step's SQL resolve in the step's
+    database, and the step's own database qualifiers are pointed at the
+    engine's namespace.  With a connection profile, reads and writes build
+    the same options a live JDBC connection would, so the connection cap and
+    the credential rule apply.
     """
 
     def __init__(self, spark: SparkSession, extract: ExtractCatalog, name: str = "extract", profile: ConnectionProfile | None = None):
@@ -87,24 +92,44 @@ class ExtractEngine:
         self.name = name
         self.profile = profile
 
+    def namespace(self, db: str) -> str:
+        """Session-catalog database holding this engine's database ``db``."""
+        return f"{self.name}__{db.strip().lower()}"
+
+    def resolve(self, table: str) -> str:
+        """Session-catalog name of this engine's table ``db.table``."""
+        db, _, name = table.strip().lower().partition(".")
+        return f"{self.namespace(db)}.{name}"
+
+    def table(self, table: str) -> DataFrame:
+        """Rows of this engine's table ``db.table`` (one a step wrote, or a mounted source)."""
+        return self.spark.table(self.resolve(table))
+
     def query(self, sql: str, db: str | None = None, tables: Iterable[str] = (), options: dict[str, Any] | None = None) -> DataFrame:
         if self.profile is not None:
             # The options a live read of this engine would use; this enforces the
             # connection cap and the credential rule before anything runs.
             opts = read_options(self.profile, db or "", sql, options)
             options = {k: v for k, v in opts.items() if k in ("partitionColumn", "lowerBound", "upperBound", "numPartitions")}
+        tables = [t.strip().lower() for t in tables]
         for t in tables:
-            if not _is_table(self.spark, t):
-                self.extract.mount(t)
+            if not _is_table(self.spark, self.resolve(t)):
+                self.extract.mount(t, self.resolve(t))
+        dbs = {t.partition(".")[0] for t in tables} | ({db.strip().lower()} if db else set())
+        for d in dbs:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(d)}`")
+        text = sql
+        for d in sorted(dbs, key=len, reverse=True):
+            text = re.sub(rf"(?<![\w$.`]){re.escape(d)}\.", f"{self.namespace(d)}.", text, flags=re.IGNORECASE)
         previous = self.spark.catalog.currentDatabase()
         if db:
-            self.spark.catalog.setCurrentDatabase(db)
+            self.spark.catalog.setCurrentDatabase(self.namespace(db))
         try:
             ranges = range_predicates(options or {})
             if not ranges:
-                return self.extract.query(sql, [])
+                return self.spark.sql(f"SELECT * FROM {derived_table(text)}")
             # One derived-table query per range, as a ranged JDBC read sends them.
-            parts = [self.spark.sql(f"SELECT * FROM {derived_table(sql)} WHERE {cond}") for cond in ranges]
+            parts = [self.spark.sql(f"SELECT * FROM {derived_table(text)} WHERE {cond}") for cond in ranges]
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
         out = parts[0]
@@ -113,15 +138,14 @@ class ExtractEngine:
         return out
 
     def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> None:
-        db = table.strip().partition(".")[0]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+        target = self.resolve(table)
         jdbc = dict(options.get("jdbc") or {})
         if self.profile is not None:
             opts = write_options(self.profile, table, jdbc)
             jdbc = {"num_partitions": opts.get("numPartitions"), "batchsize": opts.get("batchsize")}
         writers = jdbc.get("num_partitions")
         out = df.coalesce(int(writers)) if writers else df
-        write_table(out, table, mode=mode, keep_decimals=True)
+        write_table(out, target, mode=mode, keep_decimals=True, drop_table=bool(options.get("drop_table")))
 
 
 def range_predicates(options: dict[str, Any]) -> list[str]:
