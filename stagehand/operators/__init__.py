@@ -1,0 +1 @@
+"""DataFrame operators over catalog listings, ledger extracts, job steps and run logs."""

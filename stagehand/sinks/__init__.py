@@ -1,0 +1 @@
+"""Sinks: warehouse tables and views, and JDBC database tables."""
