@@ -12,6 +12,8 @@ that partial step is what keeps a very hot account cheap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,29 +100,66 @@ def live_shard_overlap(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _row_hash(df: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def _distinct_rows(df: DataFrame, keys: list[str], extra: list[tuple[Column, Callable[[str], Column]]] | None = None) -> DataFrame:
+    """Per key: ``n_rows`` and the exact number of distinct rows ``n_distinct``.
+
+    Rows are hashed over every column and counted per (key, hash), which
+    shuffles narrow rows only.  A row whose hash occurs once is distinct from
+    every other row; only rows sharing a hash (exact copies, or in theory a
+    collision) are compared column by column.  ``extra`` pairs an aggregate
+    that repeated rows cannot change (a min or max) with the function that
+    combines its per-hash results per key.
+    """
+    extra = extra or []
+    per_hash = (
+        df.withColumn("_h", _row_hash(df))
+        .groupBy(*keys, "_h")
+        .agg(F.count(F.lit(1)).alias("_c"), *[e.alias(f"_e{i}") for i, (e, _) in enumerate(extra)])
+    )
+    shared = per_hash.where(F.col("_c") > 1).select(*keys, "_h")
+    sharing = df.withColumn("_h", _row_hash(df)).join(shared, [*keys, "_h"], "left_semi")
+    distinct_shared = sharing.dropDuplicates().groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
+    per_key = per_hash.groupBy(*keys).agg(
+        F.sum("_c").alias("n_rows"),
+        F.count_if(F.col("_c") == 1).alias("_single"),
+        *[combine(f"_e{i}").alias(f"_e{i}") for i, (_, combine) in enumerate(extra)],
+    )
+    return per_key.join(distinct_shared, keys, "left").select(
+        *keys,
+        "n_rows",
+        (F.col("_single") + F.coalesce(F.col("_d"), F.lit(0))).alias("n_distinct"),
+        *[f"_e{i}" for i in range(len(extra))],
+    )
+
+
 def entry_corrections(ledger: DataFrame) -> DataFrame:
     """Entries with two or more differing versions inside one table."""
-    versions = ledger.dropDuplicates()
-    return (
-        versions.groupBy("db_name", "table_name", "entry_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_versions"),
-            F.min("posted_at").alias("first_posted_at"),
-            F.max("posted_at").alias("last_posted_at"),
-            # Among versions tied on the latest posted_at, the greatest status wins (nulls lowest),
-            # so reruns give the same answer.
-            F.max(F.struct("posted_at", "status"))["status"].alias("last_status"),
-        )
-        .where(F.col("n_versions") >= 2)
+    # Among versions tied on the latest posted_at, the greatest status wins
+    # (nulls lowest), so reruns give the same answer.
+    counted = _distinct_rows(
+        ledger,
+        ["db_name", "table_name", "entry_id"],
+        [(F.min("posted_at"), F.min), (F.max("posted_at"), F.max), (F.max(F.struct("posted_at", "status")), F.max)],
+    )
+    return counted.where(F.col("n_distinct") >= 2).select(
+        "db_name",
+        "table_name",
+        "entry_id",
+        F.col("n_distinct").alias("n_versions"),
+        F.col("_e0").alias("first_posted_at"),
+        F.col("_e1").alias("last_posted_at"),
+        F.col("_e2.status").alias("last_status"),
     )
 
 
 def exact_duplicate_rows(ledger: DataFrame) -> DataFrame:
     """Per source table: rows, distinct rows, and how many rows repeat another."""
-    copies = ledger.groupBy(*ledger.columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
-        copies.groupBy("db_name", "table_name")
-        .agg(F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+        _distinct_rows(ledger, ["db_name", "table_name"])
         .withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct"))
         .where(F.col("n_repeated") > 0)
     )

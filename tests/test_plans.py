@@ -99,3 +99,12 @@ def test_preview_reads_only_a_few_rows(spark, sf001):
 def test_heavy_hitters_count_only_candidates(rows):
     text = plan(ledger.heavy_hitter_accounts(rows))
     assert "In(account_id" in text
+
+
+def test_duplicate_counting_shuffles_narrow_rows(rows):
+    nodes = blocks(plan(ledger.exact_duplicate_rows(rows)))
+    hashed = [body for _, op, body in nodes if op == "Exchange" and "_h" in body and "hashpartitioning(db_name" in body]
+    assert hashed, "expected a shuffle keyed by table and row hash"
+    for body in hashed:
+        inputs = body.split("Input", 1)[1].split("\n", 1)[0]
+        assert "memo" not in inputs and "detail" not in inputs
