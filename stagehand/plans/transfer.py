@@ -73,6 +73,7 @@ class StepResult:
     tables_read: list[str]
     rows_written: int | None
     error: str | None = None
+    preview: list[Any] = field(default_factory=list)
 
 
 def _clean(text: str | None) -> str:
@@ -176,12 +177,15 @@ def run_job(
     steps: DataFrame,
     listing: DataFrame,
     engines: dict[str, Engine],
+    preview: int = 0,
 ) -> list[StepResult]:
     """Run every current step of the requested job, in ``step_no`` order.
 
     ``request`` is one kept run request (``run_id, job_name, exec_date,
     backfill, requested_at``).  Returns one result per step attempted; the
-    first failure ends the job.
+    first failure ends the job.  With ``preview`` > 0 each result also keeps
+    up to that many rows of the step's extract for a quick look; this reads
+    the source once more and does not change what is written.
     """
     rendered = {r["step_id"]: r for r in render_step_sql(request, steps).collect()}
     sources: dict[int, list[tuple[str, str]]] = {}
@@ -204,9 +208,10 @@ def run_job(
         reads = sources.get(sid, [])
         try:
             df = read_step(step, engines, reads)
+            sample = df.limit(preview).collect() if preview > 0 else []
             written = write_step(df, step, engines)
             tables = [t for t, _ in reads] or [step.source.table]
-            results.append(StepResult(sid, step.step_no, name, "SUCCEEDED", tables, written))
+            results.append(StepResult(sid, step.step_no, name, "SUCCEEDED", tables, written, preview=sample))
         except Exception as exc:
             results.append(StepResult(sid, step.step_no, name, "FAILED", [t for t, _ in reads], None, f"{type(exc).__name__}: {exc}"[:500]))
             break

@@ -56,8 +56,9 @@ def test_monthly_then_report(spark, setup):
         step(2, 2, "hive", "X", monthly, f"select yyyymm, count(*) as n from {monthly} where yyyymm = '$YYYYMM' group by yyyymm",
              "teradata", f"report{tag}.totals", src_vars=MONTH_VAR),
     ], STEP_SCHEMA)
-    results = run_job(spark, request, steps, listing, engines)
+    results = run_job(spark, request, steps, listing, engines, preview=3)
     assert [r.status for r in results] == ["SUCCEEDED", "SUCCEEDED"]
+    assert len(results[0].preview) == 3 and set(results[0].preview[0].asDict()) == {"entry_id", "amount", "yyyymm"}
     live = extract.read("ops_stage.orders_aaaa").count()
     shard = extract.read("ops_stage.orders_aaaa202412").count()
     assert results[0].rows_written == live + shard
