@@ -9,7 +9,7 @@ from stagehand.functions.dates import (
     yyyymm,
 )
 from stagehand.functions.names import clean_name, family_of, shard_family, shard_period
-from stagehand.functions.variables import bind_variables, render, unknown_variable
+from stagehand.functions.variables import bind_variables, render, unknown_names, unknown_variable
 
 __all__ = [
     "bind_variables",
@@ -23,6 +23,7 @@ __all__ = [
     "shift_days",
     "shift_months",
     "strftime",
+    "unknown_names",
     "unknown_variable",
     "yyyymm",
 ]
