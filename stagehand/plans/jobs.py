@@ -270,6 +270,9 @@ def stream_step_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_row_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for rows posted in a later month than their transaction day, appended by a stream."""
-    state = _run_stream(streams.start_late_row_alerts, spark, data_dir, "ledger_rows", "late_row_alerts")
-    return streams.read_late_row_alerts(spark, state)
+    """Alerts for rows posted in a later month than their transaction day, appended by a stream to a table."""
+    table = scoped("late_row_alerts", data_dir)
+    pattern = "ledger_rows*.parquet"
+    state = streams.state_dir_for(spark, "late_row_alerts", os.path.abspath(data_dir), pattern)
+    streams.start_late_row_alerts(spark, data_dir, state, available_now=True, file_pattern=pattern, table=table).awaitTermination()
+    return streams.read_late_row_alerts(spark, state, table)

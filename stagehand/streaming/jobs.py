@@ -212,22 +212,34 @@ def start_late_row_alerts(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Start appending late-row alerts to the Parquet sink under ``state_dir``."""
+    """Start appending late-row alerts to a Parquet sink under ``state_dir``.
+
+    With ``table`` the sink is that catalog table, registered over the same
+    folder, so alerts can be queried by name.  Spark's file-sink commit log
+    keeps the output exactly-once across restarts either way.
+    """
     stream = late_rows(_source(spark, source, LEDGER_SCHEMA, max_files_per_trigger, file_pattern))
+    path = f"{state_dir}/alerts"
     writer = (
         stream.writeStream.outputMode("append")
         .queryName("late_row_alerts")
         .format("parquet")
-        .option("path", f"{state_dir}/alerts")
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    if table is None:
+        return writer.option("path", path).start()
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{path}'")
+    return writer.toTable(table)
 
 
-def read_late_row_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/alerts")
+def read_late_row_alerts(spark: SparkSession, state_dir: str, table: str | None = None) -> DataFrame:
+    return spark.table(table) if table else spark.read.parquet(f"{state_dir}/alerts")
 
 
 def state_dir_for(spark: SparkSession, job: str, *source: str) -> str:

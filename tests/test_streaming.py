@@ -88,3 +88,16 @@ def test_compaction_keeps_the_answer(spark, sf001, scratch_dir):
     assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
     assert streams.compact_month_totals(spark, state) > first
     assert rows_of(streams.read_month_totals(spark, state).collect()) == rows_of(want.select(*got.columns).collect())
+
+
+def test_alerts_into_a_table_survive_restart(spark, sf001, scratch_dir):
+    src = spark.read.parquet(os.path.join(sf001, "ledger_rows.parquet"))
+    paths = split_files(spark, src, scratch_dir, 3)
+    inbox, state = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "state")
+    table = "stream_tests.alerts_" + os.path.basename(scratch_dir).replace("-", "_")
+    arrive(paths, inbox, 1)
+    streams.start_late_row_alerts(spark, inbox, state, table=table).awaitTermination()
+    arrive(paths, inbox, len(paths))
+    streams.start_late_row_alerts(spark, inbox, state, table=table).awaitTermination()
+    got = streams.read_late_row_alerts(spark, state, table)
+    assert rows_of(got.collect()) == rows_of(streams.late_rows(src).collect())
