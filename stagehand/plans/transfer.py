@@ -74,6 +74,8 @@ class StepResult:
     rows_written: int | None
     error: str | None = None
     preview: list[Any] = field(default_factory=list)
+    started_at: dt.datetime | None = None
+    ended_at: dt.datetime | None = None
 
 
 def _clean(text: str | None) -> str:
@@ -201,8 +203,9 @@ def run_job(
     for sid in sorted(current, key=lambda s: (current[s]["step_no"], s)):
         row, text = current[sid], rendered[sid]
         name = row["step_name"]
+        started = dt.datetime.now()
         if text["error"]:
-            results.append(StepResult(sid, row["step_no"], name, "FAILED", [], None, text["error"]))
+            results.append(StepResult(sid, row["step_no"], name, "FAILED", [], None, text["error"], started_at=started, ended_at=dt.datetime.now()))
             break
         step = step_from_row(row, text)
         reads = sources.get(sid, [])
@@ -211,9 +214,16 @@ def run_job(
             sample = df.limit(preview).collect() if preview > 0 else []
             written = write_step(df, step, engines)
             tables = [t for t, _ in reads] or [step.source.table]
-            results.append(StepResult(sid, step.step_no, name, "SUCCEEDED", tables, written, preview=sample))
+            results.append(
+                StepResult(sid, step.step_no, name, "SUCCEEDED", tables, written, preview=sample, started_at=started, ended_at=dt.datetime.now())
+            )
         except Exception as exc:
-            results.append(StepResult(sid, step.step_no, name, "FAILED", [t for t, _ in reads], None, f"{type(exc).__name__}: {exc}"[:500]))
+            results.append(
+                StepResult(
+                    sid, step.step_no, name, "FAILED", [t for t, _ in reads], None, f"{type(exc).__name__}: {exc}"[:500],
+                    started_at=started, ended_at=dt.datetime.now(),
+                )
+            )
             break
     return results
 
@@ -231,6 +241,29 @@ def results_frame(spark: SparkSession, run_id: int, results: list[StepResult]) -
     return spark.createDataFrame(rows, schema)
 
 
+STEP_LOG_SCHEMA = (
+    "log_id bigint, run_id bigint, step_id bigint, attempt int, status string, started_at timestamp_ntz, "
+    "ended_at timestamp_ntz, rows_read bigint, rows_written bigint, read_secs double, write_secs double, message string"
+)
+
+
+def step_log_rows(spark: SparkSession, run_id: int, attempt: int, results: list[StepResult], first_log_id: int = 0) -> DataFrame:
+    """Step results as execution-log rows, ready to append to the step log.
+
+    Reads are lazy and run inside the write, so the whole step time is
+    reported as write time.
+    """
+    rows = []
+    for i, r in enumerate(results):
+        secs = (r.ended_at - r.started_at).total_seconds() if r.started_at and r.ended_at else None
+        ok = r.status == "SUCCEEDED"
+        rows.append(
+            (first_log_id + i, run_id, r.step_id, attempt, r.status, r.started_at, r.ended_at,
+             r.rows_written if ok else None, r.rows_written, 0.0 if ok else None, secs if ok else None, r.error)
+        )
+    return spark.createDataFrame(rows, STEP_LOG_SCHEMA)
+
+
 def request_for(kept: DataFrame, job_name: str, run_date: dt.date | str, backfill: bool) -> DataFrame:
     """The kept run request of a job for a run date and backfill flag."""
     return kept.where(

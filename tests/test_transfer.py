@@ -120,3 +120,19 @@ def test_point_sql_at_replaces_whole_names_only():
     assert out == "select * from ops_stage.orders_aaaa202412 o join orders_aaaa_x x on x.k = o.k where note = 'orders_aaaa2'"
     assert point_sql_at("select * from orders_aaaa", "ops_stage.orders_aaaa", "ops_stage.orders_aaaa202412") == "select * from orders_aaaa202412"
     assert point_sql_at("select * from $table", "ops_stage.orders_aaaa", "ops_stage.t1") == "select * from ops_stage.t1"
+
+
+def test_results_feed_the_run_reports(spark, setup):
+    from stagehand.operators.runs import run_status_latest
+    from stagehand.plans.transfer import step_log_rows
+
+    tag, extract, engines, listing, request = setup
+    steps = spark.createDataFrame([
+        step(1, 1, "teradata", "X", "fin_mart.transfers_aaab", "select entry_id from transfers_aaab", "hive", f"z{tag}.a"),
+        step(2, 2, "teradata", "X", "fin_mart.transfers_aaab", "select entry_id from transfers_aaab", "hive", f"z{tag}.b", mode="bogus"),
+    ], STEP_SCHEMA)
+    results = run_job(spark, request, steps, listing, engines)
+    log = step_log_rows(spark, 1, 1, results)
+    status = {r.step_id: r.status for r in run_status_latest(log).collect()}
+    assert status == {1: "SUCCEEDED", 2: "FAILED"}
+    assert log.where("status = 'SUCCEEDED'").first().write_secs >= 0
