@@ -92,8 +92,11 @@ def table_lineage_closure(steps: DataFrame) -> DataFrame:
         new = step.join(found, ["table_name", "upstream"], "left_anti").withColumn("hops", F.lit(hops))
         new = cut_lineage(new) if hops % CHECKPOINT_EVERY == 0 else new.cache()
         if new.isEmpty():
+            new.unpersist()
             break
         found = found.unionByName(new)
+        if frontier is not found:
+            frontier.unpersist()
         frontier = new
         if hops % CHECKPOINT_EVERY == 0:
             found = cut_lineage(found)
