@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagehand.sinks.jdbc import write_jdbc, write_options
 from stagehand.sinks.warehouse import write_table
 from stagehand.sources.extract import ExtractCatalog
-from stagehand.sources.jdbc import ConnectionProfile, derived_table, read_options, read_query, strip_statement
+from stagehand.sources.jdbc import ConnectionProfile, derived_table, has_limit, read_options, read_query, strip_statement
 
 
 class Engine(Protocol):
@@ -111,6 +111,8 @@ class ExtractEngine:
             # connection cap and the credential rule before anything runs.
             opts = read_options(self.profile, db or "", sql, options)
             options = {k: v for k, v in opts.items() if k in ("partitionColumn", "lowerBound", "upperBound", "numPartitions")}
+        elif options and has_limit(sql):
+            options = {}
         tables = [t.strip().lower() for t in tables]
         for t in tables:
             if not _is_table(self.spark, self.resolve(t)):

@@ -87,3 +87,11 @@ def test_ranged_read_predicates_cover_every_row_once(spark):
     seen = sorted((r.entry_id is None, r.entry_id or 0) for part in parts for r in part)
     assert seen == sorted((k is None, k or 0) for k in keys)
     assert range_predicates({"partition_column": "", "num_partitions": 3}) == []
+
+
+def test_limited_queries_are_not_read_in_ranges():
+    with pytest.warns(UserWarning):
+        opts = read_options(TERADATA, "ops", "select * from t order by id limit 100", {"partition_column": "id", "num_partitions": 3})
+    assert "partitionColumn" not in opts and "numPartitions" not in opts
+    opts = read_options(TERADATA, "ops", "select * from t where note = 'unlimited'", {"partition_column": "id", "num_partitions": 3})
+    assert opts["partitionColumn"] == "id"
