@@ -16,6 +16,7 @@ from stagehand.functions.dates import (
     DEFAULT_DAY_FORMAT,
     DEFAULT_MONTH_FORMAT,
     parse_run_date,
+    previous_period,
     reporting_period,
     shift_days,
     shift_months,
@@ -151,7 +152,7 @@ def resolve_step_sources(kept: DataFrame, steps: DataFrame, listing: DataFrame)
     listed = shards(listing).select("db", "family", F.col("yyyymm").alias("_prev"), F.col("shard").alias("table_read"))
     backfill = (
         primary.where(F.col("backfill") & F.col("error").isNull())
-        .withColumn("_prev", yyyymm(F.add_months(F.to_date(F.concat("yyyymm", F.lit("01")), "yyyyMMdd"), -1)))
+        .withColumn("_prev", previous_period(F.col("yyyymm")))
         .join(listed, ["db", "family", "_prev"])
         .select("run_id", "step_id", F.col("_prev").alias("yyyymm"), "table_read", F.lit(None).cast("string").alias("error"))
     )
