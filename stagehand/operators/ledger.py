@@ -315,3 +315,27 @@ def decimal_precision_loss(ledger: DataFrame) -> DataFrame:
 def months_late(earlier: Column, later: Column) -> Column:
     """Calendar months from the month of ``earlier`` to the month of ``later``."""
     return months_between_periods(yyyymm(earlier), yyyymm(later))
+
+
+def account_sketches(ledger: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Mergeable HyperLogLog sketches of the accounts per (db, family, month).
+
+    Sketches of different months can be unioned later, so distinct counts for
+    any span of months come from these rows without reading the ledger again.
+    ``lg_config_k`` 14 gives a relative error of about 1 %.
+    """
+    return (
+        with_family(ledger)
+        .where(F.col("txn_day").isNotNull() & F.col("account_id").isNotNull())
+        .groupBy("db_name", "family", yyyymm(F.col("txn_day")).alias("month"))
+        .agg(F.hll_sketch_agg("account_id", lg_config_k).alias("accounts"), F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
+def family_distinct_accounts(ledger: DataFrame) -> DataFrame:
+    """Approximate distinct accounts per family over all its months, rolled up from month sketches."""
+    return account_sketches(ledger).groupBy("db_name", "family").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("n_accounts"),
+        F.count(F.lit(1)).alias("n_months"),
+        F.sum("n_rows").alias("n_rows"),
+    )

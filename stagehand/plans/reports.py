@@ -266,3 +266,8 @@ def catalog_extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 def run_backlog_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job: finished, unfinished and never-run kept requests, and the oldest outstanding run date."""
     return runs.run_backlog_by_job(_kept(spark, data_dir), _t(spark, data_dir, "step_log"), _t(spark, data_dir, "job_steps"))
+
+
+def family_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct accounts per family across all months, from mergeable month sketches."""
+    return ledger.family_distinct_accounts(_t(spark, data_dir, "ledger_rows"))

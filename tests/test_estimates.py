@@ -73,3 +73,17 @@ def test_forecast_beats_the_mean_on_held_out_runs(spark, sf001):
     assert model_err < mean_err
     out = forecast.step_duration_forecast(log, steps).collect()
     assert out and all(r.read_secs >= 0 and r.write_secs >= 0 for r in out)
+
+
+def test_family_distinct_accounts_within_two_percent(spark, sf001):
+    rows = spark.read.parquet(os.path.join(sf001, "ledger_rows.parquet"))
+    got = {(r.db_name, r.family): r for r in ledger.family_distinct_accounts(rows).collect()}
+    exact = (
+        ledger.with_family(rows).where(F.col("txn_day").isNotNull() & F.col("account_id").isNotNull())
+        .groupBy("db_name", "family").agg(F.count_distinct("account_id").alias("d"), F.count(F.lit(1)).alias("n"))
+    ).collect()
+    assert len(exact) == len(got)
+    for r in exact:
+        g = got[(r.db_name, r.family)]
+        assert abs(g.n_accounts - r.d) <= 0.02 * r.d + 1
+        assert g.n_rows == r.n
