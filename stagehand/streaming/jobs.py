@@ -12,9 +12,12 @@
 Stateful jobs run in ``update`` mode and write each micro-batch's changed
 groups to a changelog folder named by batch id; a batch replayed after a
 restart overwrites its own folder, so nothing is counted twice.  Readers
-take the newest version of every group.  The alert job uses Spark's file
-sink, whose commit log makes its output exactly-once.  Progress lives in
-checkpoints under the shared checkpoint folder.
+take the newest version of every group.  ``compact_*`` folds the changelog
+into a write-once snapshot, after which readers skip the folded batches by
+partition pruning.  The alert job uses Spark's file sink, whose commit log
+makes its output exactly-once.  Progress lives in checkpoints under the
+shared checkpoint folder.  For a large backlog, ``max_files_per_trigger``
+bounds the size of each micro-batch.
 """
 
 from __future__ import annotations
