@@ -122,18 +122,30 @@ def _distinct_rows(df: DataFrame, keys: list[str], extra: list[tuple[Column, Cal
     )
     shared = per_hash.where(F.col("_c") > 1).select(*keys, "_h")
     sharing = df.withColumn("_h", _row_hash(df)).join(shared, [*keys, "_h"], "left_semi")
-    distinct_shared = sharing.dropDuplicates().groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
-    per_key = per_hash.groupBy(*keys).agg(
-        F.sum("_c").alias("n_rows"),
-        F.count_if(F.col("_c") == 1).alias("_single"),
-        *[combine(f"_e{i}").alias(f"_e{i}") for i, (_, combine) in enumerate(extra)],
+    # One row per distinct row among those sharing a hash.
+    verified = sharing.dropDuplicates().select(
+        *keys,
+        F.lit(0).cast("bigint").alias("_c"),
+        F.lit(0).cast("bigint").alias("_single"),
+        F.lit(1).cast("bigint").alias("_d"),
+        *[F.lit(None).cast(per_hash.schema[f"_e{i}"].dataType).alias(f"_e{i}") for i in range(len(extra))],
     )
-    return per_key.join(distinct_shared, keys, "left").select(
+    hashed = per_hash.select(
         *keys,
-        "n_rows",
-        (F.col("_single") + F.coalesce(F.col("_d"), F.lit(0))).alias("n_distinct"),
+        "_c",
+        F.when(F.col("_c") == 1, 1).otherwise(0).cast("bigint").alias("_single"),
+        F.lit(0).cast("bigint").alias("_d"),
         *[f"_e{i}" for i in range(len(extra))],
     )
+    return (
+        hashed.unionByName(verified)
+        .groupBy(*keys)
+        .agg(
+            F.sum("_c").alias("n_rows"),
+            (F.sum("_single") + F.sum("_d")).alias("n_distinct"),
+            *[combine(f"_e{i}").alias(f"_e{i}") for i, (_, combine) in enumerate(extra)],
+        )
+    )
 
 
 def entry_corrections(ledger: DataFrame) -> DataFrame:
