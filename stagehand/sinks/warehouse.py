@@ -72,7 +72,11 @@ def default_location(spark: SparkSession, table: str) -> str:
 
 
 def reads_table(df: DataFrame, table: str) -> bool:
-    """True when ``df`` reads any file of ``table`` (directly or through views)."""
+    """True when ``df`` reads any file of ``table`` (directly or through views).
+
+    Uses the file listing Spark already holds for planning the scan, so no
+    data is read.
+    """
     location = table_location(df.sparkSession, table)
     if not location:
         return False

@@ -84,6 +84,10 @@ class ExtractEngine:
     engine's namespace.  With a connection profile, reads and writes build
     the same options a live JDBC connection would, so the connection cap and
     the credential rule apply.
+
+    While a query is analysed the session's current database is switched to
+    the step's namespace and then restored, so one session should not run
+    steps of this engine from several threads at once.
     """
 
     def __init__(self, spark: SparkSession, extract: ExtractCatalog, name: str = "extract", profile: ConnectionProfile | None = None):
