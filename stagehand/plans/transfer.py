@@ -129,6 +129,10 @@ def point_sql_at(sql: str, family: str, table: str) -> str:
 def read_step(step: Step, engines: dict[str, Engine], reads: list[tuple[str, str]] | None = None) -> DataFrame:
     """The step's source rows; monthly steps read each resolved table and stamp its period."""
     src = step.source
+    if src.table_type not in ("M", "X"):
+        raise ValueError(f"step {step.name}: unknown table type {src.table_type!r}; expected M or X")
+    if src.engine not in engines:
+        raise ValueError(f"step {step.name}: unknown engine {src.engine!r}")
     engine = engines[src.engine]
     db = src.table.partition(".")[0] or None
     if src.table_type != "M":
@@ -151,6 +155,8 @@ def write_step(df: DataFrame, step: Step, engines: dict[str, Engine]) -> int | N
     dst = step.destination
     if dst is None:
         return None
+    if dst.engine not in engines:
+        raise ValueError(f"step {step.name}: unknown engine {dst.engine!r}")
     replacing = dst.drop_table or (dst.mode or "").strip().lower() == "overwrite"
     if replacing and dst.engine == step.source.engine and dst.table == step.source.table:
         raise SelfOverwriteError(f"step {step.name} would overwrite {dst.table}, which it reads")

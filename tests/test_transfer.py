@@ -136,3 +136,17 @@ def test_results_feed_the_run_reports(spark, setup):
     status = {r.step_id: r.status for r in run_status_latest(log).collect()}
     assert status == {1: "SUCCEEDED", 2: "FAILED"}
     assert log.where("status = 'SUCCEEDED'").first().write_secs >= 0
+
+
+def test_unknown_type_and_engine_fail_clearly(spark, setup):
+    tag, extract, engines, listing, request = setup
+    bad_type = spark.createDataFrame([
+        step(1, 1, "teradata", "Q", "fin_mart.transfers_aaab", "select entry_id from transfers_aaab", "hive", f"u{tag}.a"),
+    ], STEP_SCHEMA)
+    result = run_job(spark, request, bad_type, listing, engines)[0]
+    assert result.status == "FAILED" and "unknown table type" in result.error
+    bad_engine = spark.createDataFrame([
+        step(1, 1, "oracle", "X", "fin_mart.transfers_aaab", "select entry_id from transfers_aaab", "hive", f"u{tag}.b"),
+    ], STEP_SCHEMA)
+    result = run_job(spark, request, bad_engine, listing, engines)[0]
+    assert result.status == "FAILED" and "unknown engine" in result.error
