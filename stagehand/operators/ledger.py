@@ -210,19 +210,25 @@ def account_skew_report(ledger: DataFrame) -> DataFrame:
     )
 
 
-def latest_entries(ledger: DataFrame) -> DataFrame:
-    """One row per ``entry_id``: its latest version across all tables.
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The latest version of every ``entry_id``, with all the columns of ``rows``.
 
     The latest version has the greatest ``posted_at``; ties go to the row whose
     ``db_name`` then ``table_name`` sort first, then to the row whose values,
-    in column order, sort first with nulls first.  Rows equal in every output
-    column are one version, so repeated rows and reruns change nothing.
+    in column order, sort first with nulls first.  Rows equal in every column
+    are one version, so repeated rows and reruns change nothing.  ``rank <= 1``
+    lets Catalyst keep one row per entry inside each task before the shuffle.
     """
     order = [F.col("posted_at").desc(), F.col("db_name").asc(), F.col("table_name").asc()] + [
         F.col(c).asc_nulls_first() for c in ENTRY_COLUMNS
     ]
-    ranked = ledger.withColumn("_rank", F.row_number().over(Window.partitionBy("entry_id").orderBy(*order)))
-    return ranked.where(F.col("_rank") == 1).select(*ENTRY_COLUMNS)
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("entry_id").orderBy(*order)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+def latest_entries(ledger: DataFrame) -> DataFrame:
+    """One row per ``entry_id``: its latest version across all tables (see :func:`latest_versions`)."""
+    return latest_versions(ledger).select(*ENTRY_COLUMNS)
 
 
 def top_accounts_by_month(ledger: DataFrame, k: int = 10) -> DataFrame:
