@@ -35,7 +35,7 @@ def training_rows(log: DataFrame, steps: DataFrame) -> DataFrame:
         & F.col("rows_read").isNotNull()
     )
     return ok.join(engines, "step_id").select(
-        "step_id", "src_engine", "dst_engine", F.log1p(F.col("rows_read").cast("double")).alias("log_rows"), "read_secs", "write_secs"
+        "log_id", "step_id", "src_engine", "dst_engine", F.log1p(F.col("rows_read").cast("double")).alias("log_rows"), "read_secs", "write_secs"
     )
 
 

@@ -63,7 +63,8 @@ def test_forecast_beats_the_mean_on_held_out_runs(spark, sf001):
     log = spark.read.parquet(os.path.join(sf001, "step_log.parquet"))
     steps = spark.read.parquet(os.path.join(sf001, "job_steps.parquet"))
     data = forecast.training_rows(log, steps)
-    train, test = data.randomSplit([0.75, 0.25], seed=11)
+    held_out = F.pmod(F.xxhash64("log_id"), F.lit(4)) == 0
+    train, test = data.where(~held_out), data.where(held_out)
     models = forecast.fit_duration_models(train)
     scored = forecast.predict(models, test).collect()
     assert scored
