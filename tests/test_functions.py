@@ -84,7 +84,7 @@ NAMES = ["YYYY", "YYYYMM", "DAY", "D", "X_1"]
 piece = st.one_of(st.sampled_from(["$" + n for n in NAMES] + ["$", "$$", "$Q", "$YYYYM", " ", "a", "-", "'"]), st.text("ab$ _", max_size=3))
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=40, deadline=None, derandomize=True)
 @given(st.lists(piece, max_size=8), st.lists(st.sampled_from(NAMES), unique=True, max_size=4))
 def test_render_matches_python(spark, parts, defined):
     text = "".join(parts)

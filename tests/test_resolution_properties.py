@@ -41,7 +41,7 @@ entries = st.lists(
 )
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(entries, st.sampled_from(["202312", "202401", "202402", "202403", "202404"]))
 def test_resolution_follows_the_rules(spark, rows, month):
     # Made-up listing rows: a family name plus an optional six-digit month, padded and in mixed case.
