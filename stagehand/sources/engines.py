@@ -182,3 +182,12 @@ def _is_table(spark: SparkSession, table: str) -> bool:
     if not spark.catalog.tableExists(table):
         return False
     return any(t.name == name and t.tableType != "VIEW" for t in spark.catalog.listTables(db, name))
+
+
+def engines_from_profiles(spark: SparkSession, profiles: dict[str, ConnectionProfile]) -> dict[str, Engine]:
+    """Engines for live runs: ``hive`` is the session catalog, every profile with a URL a JDBC database."""
+    engines: dict[str, Engine] = {"hive": WarehouseEngine(spark)}
+    for name, profile in profiles.items():
+        if profile.url:
+            engines[name] = JdbcEngine(spark, profile)
+    return engines

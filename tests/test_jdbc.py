@@ -95,3 +95,12 @@ def test_limited_queries_are_not_read_in_ranges():
     assert "partitionColumn" not in opts and "numPartitions" not in opts
     opts = read_options(TERADATA, "ops", "select * from t where note = 'unlimited'", {"partition_column": "id", "num_partitions": 3})
     assert opts["partitionColumn"] == "id"
+
+
+def test_engines_from_profiles(spark):
+    from stagehand.sources.engines import JdbcEngine, WarehouseEngine, engines_from_profiles
+
+    hive = ConnectionProfile(engine="hive", url=None)
+    engines = engines_from_profiles(spark, {"teradata": TERADATA, "postgresql": POSTGRES, "hive": hive})
+    assert isinstance(engines["hive"], WarehouseEngine)
+    assert isinstance(engines["teradata"], JdbcEngine) and engines["postgresql"].profile is POSTGRES
