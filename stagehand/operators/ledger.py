@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stagehand.functions.dates import months_between_periods, previous_period, yyyymm
 from stagehand.functions.names import family_of, shard_period
+from stagehand.operators.catalog import latest_shard
 
 EXACT_TOTAL = "decimal(38,2)"
 
@@ -357,3 +358,28 @@ def family_distinct_accounts(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_months"),
         F.sum("n_rows").alias("n_rows"),
     )
+
+
+def stale_live_tables(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per shard family: is its live table's newest month after the latest shard?
+
+    When a period has no shard yet, reads fall back to the live table, which
+    should hold the months after the family's latest shard.  A live table
+    whose newest transaction month is not later than that shard (or that has
+    no rows in the extract) would serve stale data; ``stale`` flags it.
+    """
+    latest = latest_shard(listing).select("db", "family", F.col("yyyymm").alias("latest_shard_month"))
+    live = (
+        ledger.groupBy(F.col("db_name").alias("db"), F.col("table_name").alias("family"))
+        .agg(F.count(F.lit(1)).alias("live_rows"), F.max(yyyymm(F.col("txn_day"))).alias("live_last_month"))
+    )
+    joined = latest.join(live, ["db", "family"], "left")
+    stale = F.coalesce(F.col("live_last_month") <= F.col("latest_shard_month"), F.lit(True))
+    return joined.select(
+        "db",
+        "family",
+        "latest_shard_month",
+        F.coalesce("live_rows", F.lit(0)).alias("live_rows"),
+        "live_last_month",
+        stale.alias("stale"),
+    )

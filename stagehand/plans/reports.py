@@ -271,3 +271,8 @@ def run_backlog_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def family_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct accounts per family across all months, from mergeable month sketches."""
     return ledger.family_distinct_accounts(_t(spark, data_dir, "ledger_rows"))
+
+
+def stale_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families whose live table holds nothing newer than their latest shard."""
+    return ledger.stale_live_tables(_t(spark, data_dir, "catalog_listing"), _t(spark, data_dir, "ledger_rows"))
