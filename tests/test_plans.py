@@ -81,6 +81,7 @@ READ_ONLY = [
     "effective_jdbc_options", "jdbc_connection_urls", "backfill_candidates", "run_status_latest", "job_success_rate",
     "resume_failed_run", "unexecuted_runs", "failure_reasons", "step_throughput_by_engine", "run_duration_by_job",
     "step_duration_percentiles", "catalog_extract_reconciliation", "run_backlog_by_job", "family_distinct_accounts",
+    "stale_live_tables",
 ]
 
 
