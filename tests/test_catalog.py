@@ -85,3 +85,21 @@ def test_gaps_and_anomalies(spark):
     assert odd == {"t202313": "bad_month", "t20230": "digit_count"}
     audit = catalog.catalog_family_audit(listing, as_of="202305").first()
     assert (audit.n_shards, audit.n_missing, audit.months_behind, audit.has_live) == (2, 2, 1, True)
+
+
+def test_stale_live_tables(spark):
+    from stagehand.operators.ledger import stale_live_tables
+
+    # Made-up catalog of three families and a made-up extract of their live tables.
+    listing = spark.createDataFrame(
+        [(i, "d", n, "T", dt.datetime(2024, 1, 1)) for i, n in enumerate(
+            ["fresh", "fresh202411", "old", "old202411", "empty", "empty202411"])],
+        "tvm_id bigint, db_name string, table_name string, table_kind string, created_at timestamp",
+    )
+    rows = spark.createDataFrame(
+        [("d", "fresh", dt.date(2024, 12, 3)), ("d", "fresh", dt.date(2024, 11, 30)), ("d", "old", dt.date(2024, 11, 2)),
+         ("d", "old", None)],
+        "db_name string, table_name string, txn_day date",
+    )
+    got = {r.family: (r.live_rows, r.live_last_month, r.stale) for r in stale_live_tables(listing, rows).collect()}
+    assert got == {"fresh": (2, "202412", False), "old": (2, "202411", True), "empty": (0, None, True)}
