@@ -43,38 +43,47 @@ def table_exists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monthly shard with its family and period, across all databases."""
     return catalog.list_shards(_t(spark, data_dir, "catalog_listing"))
 
 
 def latest_shard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family: greatest shard name (lower case, unqualified), its digits and shard count."""
     return catalog.latest_shard(_t(spark, data_dir, "catalog_listing"))
 
 
 def is_monthly_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proper monthly family has its live table listed once and at least two shards."""
     return catalog.is_monthly_family(_t(spark, data_dir, "catalog_listing"))
 
 
 def resolve_shard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every family and month in ``[first, last]`` to the table that holds it, or an error."""
     return catalog.resolve_shard(_t(spark, data_dir, "catalog_listing"))
 
 
 def catalog_family_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of every family: live table, shard count, first/last month, gaps, staleness."""
     return catalog.catalog_family_audit(_t(spark, data_dir, "catalog_listing"))
 
 
 def shard_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month strictly inside a family's run of shards that has no shard."""
     return catalog.shard_month_gaps(_t(spark, data_dir, "catalog_listing"))
 
 
 def shard_name_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that look like monthly shards but cannot be read as one."""
     return catalog.shard_name_anomalies(_t(spark, data_dir, "catalog_listing"))
 
 
 def duplicate_catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects listed more than once after trimming and case-folding, with their ids."""
     return catalog.duplicate_catalog_entries(_t(spark, data_dir, "catalog_listing"))
 
 
 def shard_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shards whose columns differ from their live table's (added, missing or reordered)."""
     return catalog.shard_schema_drift(_t(spark, data_dir, "catalog_listing"), _t(spark, data_dir, "catalog_columns"))
 
 
@@ -101,58 +110,72 @@ def shift_days(spark: SparkSession, data_dir: str, days: int = 0, pattern: str =
 # -- ledger --------------------------------------------------------------------------
 
 def family_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (db, family, month of txn_day): rows, distinct entries, exact total, null amounts."""
     return ledger.family_month_totals(_t(spark, data_dir, "ledger_rows"))
 
 
 def family_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each family month's total beside the previous calendar month's, with the change."""
     return ledger.family_month_over_month(_t(spark, data_dir, "ledger_rows"))
 
 
 def late_rows_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard: rows whose transaction month is before, after, or missing vs. the shard month."""
     return ledger.late_rows_by_shard(_t(spark, data_dir, "ledger_rows"))
 
 
 def live_shard_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries held both by a live table and by one of its shards, with row counts in each."""
     return ledger.live_shard_overlap(_t(spark, data_dir, "ledger_rows"))
 
 
 def entry_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries with two or more differing versions inside one table."""
     return ledger.entry_corrections(_t(spark, data_dir, "ledger_rows"))
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source table: rows, distinct rows, and how many rows repeat another."""
     return ledger.exact_duplicate_rows(_t(spark, data_dir, "ledger_rows"))
 
 
 def account_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family, and once over all rows, the account with the most rows and its share."""
     return ledger.account_skew_report(_t(spark, data_dir, "ledger_rows"))
 
 
 def top_accounts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction month, the ``k`` accounts moving the largest absolute amounts."""
     return ledger.top_accounts_by_month(_t(spark, data_dir, "ledger_rows"))
 
 
 def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and month: net movement and the running balance through that month."""
     return ledger.account_running_balance(_t(spark, data_dir, "ledger_rows"))
 
 
 def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family and month: approximate distinct accounts (HyperLogLog++) and exact rows."""
     return ledger.approx_distinct_accounts(_t(spark, data_dir, "ledger_rows"))
 
 
 def heavy_hitter_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts holding at least ``min_share`` of all rows, with exact row counts."""
     return ledger.heavy_hitter_accounts(_t(spark, data_dir, "ledger_rows"))
 
 
 def decimal_precision_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose amount would change if stored as a double (rounded back to cents)."""
     return ledger.decimal_precision_loss(_t(spark, data_dir, "ledger_rows"))
 
 
 def decimals_to_double(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cast every top-level decimal column to double, keeping names and order."""
     return coerce.decimals_to_double(_t(spark, data_dir, "ledger_rows"))
 
 
 def dates_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cast every top-level date column to ``yyyy-MM-dd`` text; timestamps stay."""
     return coerce.dates_to_string(_t(spark, data_dir, "ledger_rows"))
 
 
@@ -178,76 +201,93 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_date_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard date values of each run and its reporting period."""
     return runs.run_date_variables(_kept(spark, data_dir))
 
 
 def two_clock_mismatch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose reporting period differs from the month their date variables see."""
     return runs.two_clock_mismatch_runs(_kept(spark, data_dir))
 
 
 def render_step_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's step SQL and table names with run-date variables filled in."""
     return runs.render_step_sql(_kept(spark, data_dir), _t(spark, data_dir, "job_steps"))
 
 
 def resolve_step_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables each monthly step of each kept run will read, or why it cannot run."""
     return runs.resolve_step_sources(
         _kept(spark, data_dir), _t(spark, data_dir, "job_steps"), _t(spark, data_dir, "catalog_listing")
     )
 
 
 def effective_jdbc_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JDBC read and write options each current step side will use."""
     return steps.effective_jdbc_options(_t(spark, data_dir, "job_steps"), _t(spark, data_dir, "connections"))
 
 
 def jdbc_connection_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connection address, driver and credential use of every current step side."""
     return steps.jdbc_connection_urls(_t(spark, data_dir, "job_steps"), _t(spark, data_dir, "connections"))
 
 
 def backfill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shards listed after a monthly step's last successful run: months needing a backfill."""
     return runs.backfill_candidates(
         _t(spark, data_dir, "job_steps"), _t(spark, data_dir, "step_log"), _t(spark, data_dir, "catalog_listing")
     )
 
 
 def run_status_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status of every (run, step): greatest attempt, then latest start, then log id."""
     return runs.run_status_latest(_t(spark, data_dir, "step_log"))
 
 
 def job_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job and month of run date: executed runs, and how many finished every step."""
     return runs.job_success_rate(_kept(spark, data_dir), _t(spark, data_dir, "step_log"), _t(spark, data_dir, "job_steps"))
 
 
 def step_dependency_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dependency level of every current step; null on or downstream of a cycle."""
     return lineage.step_dependency_order(_t(spark, data_dir, "job_steps"))
 
 
 def table_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every written table, each table it derives from and the fewest steps between."""
     return lineage.table_lineage_closure(_t(spark, data_dir, "job_steps"))
 
 
 def resume_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps to run again for every run whose latest attempt did not finish."""
     return runs.resume_failed_run(
         _t(spark, data_dir, "step_log"), _t(spark, data_dir, "job_steps"), _t(spark, data_dir, "run_requests")
     )
 
 
 def unexecuted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept runs that never produced a log row."""
     return runs.unexecuted_runs(_kept(spark, data_dir), _t(spark, data_dir, "step_log"))
 
 
 def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed attempts grouped by error kind (text before the first colon) and source engine."""
     return runs.failure_reasons(_t(spark, data_dir, "step_log"), _t(spark, data_dir, "job_steps"))
 
 
 def step_throughput_by_engine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per second of successful transfers per engine pair and month."""
     return runs.step_throughput_by_engine(_t(spark, data_dir, "step_log"), _t(spark, data_dir, "job_steps"))
 
 
 def run_duration_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wall time of each run's latest attempt and whether every step in it succeeded."""
     return runs.run_duration_by_job(_t(spark, data_dir, "step_log"))
 
 
 def step_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile duration of each step's successful runs."""
     return runs.step_duration_percentiles(_t(spark, data_dir, "step_log"))
 
 
