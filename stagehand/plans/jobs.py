@@ -65,6 +65,7 @@ def fill_variables(spark: SparkSession, text: str, run_date: str, variables: lis
 
 
 def extract_of(spark: SparkSession, data_dir: str) -> ExtractCatalog:
+    """The source tables held in the folder's ledger extract."""
     return ExtractCatalog(spark, os.path.join(data_dir, "ledger_rows.parquet"))
 
 

@@ -147,10 +147,12 @@ def start_month_totals(
 
 
 def read_month_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current monthly totals of every family, as the stream has computed them so far."""
     return latest_from_changelog(spark, state_dir, TOTAL_KEYS, TOTAL_VALUES)
 
 
 def compact_month_totals(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the monthly-totals changelog into a new snapshot."""
     return compact_changelog(spark, state_dir, TOTAL_KEYS, TOTAL_VALUES)
 
 
@@ -191,10 +193,12 @@ def start_latest_status(
 
 
 def read_latest_status(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current status of every run and step, as the stream has computed it so far."""
     return latest_from_changelog(spark, state_dir, STATUS_KEYS, STATUS_VALUES)
 
 
 def compact_latest_status(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the latest-status changelog into a new snapshot."""
     return compact_changelog(spark, state_dir, STATUS_KEYS, STATUS_VALUES)
 
 
@@ -242,6 +246,7 @@ def start_late_row_alerts(
 
 
 def read_late_row_alerts(spark: SparkSession, state_dir: str, table: str | None = None) -> DataFrame:
+    """All alerts appended so far (from the sink table when one is named)."""
     return spark.table(table) if table else spark.read.parquet(f"{state_dir}/alerts")
 
 
