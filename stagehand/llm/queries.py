@@ -5,12 +5,17 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stagehand.llm.common import id_remainder
+from stagehand.llm.contamination import contaminated
 from stagehand.llm.lines import without_repeated_lines
 from stagehand.llm.piece_codec import encode_pieces
+from stagehand.llm.quality import fit_quality, quality_scores
 from stagehand.llm.simhash import near_duplicates
 from stagehand.llm.token_files import read_token_files, write_token_files
+from stagehand.llm.toxicity import fit_toxicity, toxicity_scores
 from stagehand.session import checkpoint_root, read_table
 
 
@@ -40,3 +45,25 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines of each document other documents hold too, and a digest of what is left."""
     kept = without_repeated_lines(read_table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", kept["sha256"].alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the errors of its best copy."""
+    return contaminated(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    """Scores with the rows a classifier did not learn from marked, and label 1 predicted from 0.7."""
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the labelled ones."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), id_remainder(F.col("doc_id"), 3) == 1
+    return judged(toxicity_scores(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels"), ~held_out)), held_out)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), id_remainder(F.col("doc_id"), 4) == 2
+    return judged(quality_scores(docs, fit_quality(docs, read_table(spark, sf_dir, "labels"), ~held_out)), held_out)
