@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagehand.session import checkpoint_root
+
 #: Text handled at a time inside a task, so that its arrays stay small whatever the batch holds.
 PIECE_BYTES = 4 << 20
 
@@ -29,7 +33,7 @@ def byte_texts(column: pa.Array) -> list[bytes]:
 
 def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch that hold about ``limit`` bytes of text each; a longer text is a slice of its own."""
-    sizes = pa.compute.binary_length(batch.column(column).cast(pa.binary())).to_pylist()
+    sizes = pc.binary_length(batch.column(column).cast(pa.binary())).to_pylist()
     start = held = 0
     for i, size in enumerate(sizes):
         if held and held + (size or 0) > limit:
@@ -43,3 +47,13 @@ def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES
 def hex_digits(value: Column) -> Column:
     """A long as 16 lower-case hex digits of its unsigned value."""
     return F.lower(F.lpad(F.hex(value), 16, "0"))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a table of its own in the shared checkpoint folder, and read again.
+
+    Later steps neither repeat the work nor depend on the executors that did it.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/stagehand/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

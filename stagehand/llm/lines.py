@@ -21,9 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm.common import byte_texts, documents_of
+from stagehand.llm.common import byte_texts, documents_of, stored
 from stagehand.llm.cuckoo import CuckooFilter
-from stagehand.session import cut_lineage
 
 #: Shorter lines (in characters) are never removed: list marks, brackets, single words.
 MIN_CHARS = 10
@@ -112,12 +111,12 @@ def _with_filters(index: LineIndex, references: DataFrame, before: DataFrame, af
     was = before.select("shard", "key", F.lit(False).alias("shared"))
     changes = now.join(was, ["shard", "key"], "left_anti").unionByName(was.join(now, ["shard", "key"], "left_anti"))
     filters = index.filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(_update, "shard int, data binary")
-    return LineIndex(references, cut_lineage(filters), index.shards)
+    return LineIndex(references, stored(filters), index.shards)
 
 
 def add_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
     """The index with more documents.  Documents it already holds must be removed first."""
-    new = cut_lineage(line_references(docs, index.shards))
+    new = stored(line_references(docs, index.shards))
     if index.references.isEmpty():
         after = shared_lines(new)
         return _with_filters(index, new, after.limit(0), after)
@@ -132,7 +131,7 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     held = index.references.join(touched, ["shard", "key"], "left_semi")
     left = index.references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti").select("shard", "key", "doc_id")
     kept = held.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti").select("shard", "key", "doc_id")
-    return _with_filters(index, cut_lineage(left), shared_lines(held), shared_lines(kept))
+    return _with_filters(index, stored(left), shared_lines(held), shared_lines(kept))
 
 
 def repeated_lines(index: LineIndex, docs: DataFrame | None = None) -> DataFrame:

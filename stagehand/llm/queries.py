@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from stagehand.llm.common import id_remainder
 from stagehand.llm.contamination import contaminated
+from stagehand.llm.hash_forest import nearest
 from stagehand.llm.lines import without_repeated_lines
+from stagehand.llm.ngram_model import fit_automaton, text_scores
 from stagehand.llm.piece_codec import encode_pieces
 from stagehand.llm.quality import fit_quality, quality_scores
+from stagehand.llm.repeats import without_repeats
 from stagehand.llm.simhash import near_duplicates
 from stagehand.llm.token_files import read_token_files, write_token_files
 from stagehand.llm.toxicity import fit_toxicity, toxicity_scores
@@ -57,13 +60,38 @@ def judged(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Toxicity score of every document, learned from two thirds of the labelled ones."""
-    docs, held_out = read_table(spark, sf_dir, "documents"), id_remainder(F.col("doc_id"), 3) == 1
-    return judged(toxicity_scores(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels"), ~held_out)), held_out)
+    held_out = id_remainder(F.col("doc_id"), 3) == 1
+    return judged(toxicity_scores(docs, fit_toxicity(docs, labels, ~held_out)), held_out)
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document of a folder."""
+    return toxicity_of(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, learned from three quarters of the labelled ones."""
     docs, held_out = read_table(spark, sf_dir, "documents"), id_remainder(F.col("doc_id"), 4) == 2
     return judged(quality_scores(docs, fit_quality(docs, read_table(spark, sf_dir, "labels"), ~held_out)), held_out)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from six sevenths of them."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), id_remainder(F.col("doc_id"), 7) == 2
+    automaton, others = fit_automaton(docs.where(~held_out))
+    scores = text_scores(docs, automaton, others)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(automaton.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in long repeated strings, and a digest of what is left."""
+    cut = without_repeats(read_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

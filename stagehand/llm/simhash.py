@@ -20,9 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagehand.llm.common import byte_texts, documents_of, hex_digits, pieces
+from stagehand.llm.common import byte_texts, documents_of, hex_digits, pieces, stored
 from stagehand.llm.components import component_ids
-from stagehand.session import cut_lineage
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -180,8 +179,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, budget: int =
     shingle; null, empty and blank texts have fingerprint zero and are linked like
     others.  Rows with a null doc_id are left out; other columns are ignored.
     """
-    marked = cut_lineage(fingerprints(docs, shingle))
-    prints = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc")))
+    marked = stored(fingerprints(docs, shingle))
+    prints = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc")))
     groups = component_ids(near_links(prints.select("bits"), budget))
     named = prints.join(groups.withColumnRenamed("node", "bits"), "bits", "left")
     # The smallest doc_id over all fingerprints of a group; a fingerprint without links is its own group.

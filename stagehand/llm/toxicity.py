@@ -27,6 +27,8 @@ TRAINING_ROWS = 20_000
 MAX_TERMS = 5_000
 #: A term is in at least so many toxic documents, between as many different pairs of neighbours.
 MIN_DOCUMENTS = 3
+#: A term is so many times likelier in a toxic document than in a clean one; its misspellings at least by the second figure.
+MIN_ODDS, MIN_MISSPELLED = 30, 3
 #: Shorter words must match exactly; one error makes too many of them another word.
 MIN_FUZZY = 5
 WINDOW = 8
@@ -99,7 +101,7 @@ class ToxicityModel:
 
     def features(self, evidence: np.ndarray) -> np.ndarray:
         """Columns for the regression from rows of (evidence, words)."""
-        return np.log1p(np.maximum(evidence[:, :1], 0))
+        return np.log1p(evidence)
 
     def score(self, lexicon: Lexicon, texts: list[str | None]) -> np.ndarray:
         rows = np.array([self.evidence(lexicon, t) for t in texts]).reshape(-1, 2)
@@ -145,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, use: Column, rows: int = TR
         return lambda text: {w for w in TOKENS.findall(text.lower()) if w not in QUOTES}
 
     strength = (F.col("toxic") + 0.5) / (n_toxic + 1) * (n_clean + 1) / (F.col("clean") + 0.5)
-    counted = _count(learn, words, "string").where((F.col("toxic") >= MIN_DOCUMENTS) & (strength > 10))
+    counted = _count(learn, words, "string").where((F.col("toxic") >= MIN_DOCUMENTS) & (strength > MIN_ODDS))
     terms = {r.key: _odds(r.toxic, r.clean, n_toxic, n_clean) for r in counted.orderBy(strength.desc(), "key").limit(MAX_TERMS).collect()}
 
     # Copies of one document repeat its rare words between the same neighbours; terms stand between many.
@@ -164,8 +166,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, use: Column, rows: int = TR
         return lambda text: {hit[0] for hit in map(lexicon.find, set(TOKENS.findall(text.lower()))) if hit and hit[1]}
 
     near = {r.key: (r.toxic, r.clean) for r in _count(learn, variants, "string").collect()}
-    misspelled = {t: max(0.0, min(w, _odds(*near.get(t, (0, 0)), n_toxic, n_clean))) for t, w in terms.items()}
-    model = ToxicityModel(terms, misspelled, np.zeros(2))
+    misspelled = {t: min(w, odds) for t, w in terms.items() if (odds := _odds(*near.get(t, (0, 0)), n_toxic, n_clean)) > math.log(MIN_MISSPELLED)}
+    model = ToxicityModel(terms, misspelled, np.zeros(3))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(list(terms))
