@@ -63,79 +63,74 @@ class Rolling:
 
 
 def _minima(values: np.ndarray, width: int) -> np.ndarray:
-    """The place of the first smallest value in each run of ``width`` values."""
-    n = len(values) - width + 1
+    """The place of the smallest value in each run of ``width`` values; the first one where its upper 44 bits tie."""
+    n, low = len(values) - width + 1, np.uint64((1 << 20) - 1)
     rows = -(-len(values) // width)
-    low = np.full(rows * width, np.iinfo(np.uint64).max, np.uint64)
-    low[: len(values)] = values
-    grid = low.reshape(rows, width)
+    keys = np.full(rows * width, np.iinfo(np.uint64).max, np.uint64)
+    keys[: len(values)] = (values & ~low) | np.arange(len(values), dtype=np.uint64)
+    grid = keys.reshape(rows, width)
     before = np.minimum.accumulate(grid, axis=1).ravel()
     after = np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()
-    smallest = np.minimum(after[:n], before[width - 1 : width - 1 + n])
-    # The first place with that value: the nearest such place at or after the run's start.
-    turns = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
-    places = np.flatnonzero(np.isin(values, smallest[turns])) if len(turns) < n else np.arange(len(values))
-    at = places[np.searchsorted(places, np.arange(n))]
-    wrong = np.flatnonzero(values[at] != smallest)
-    while len(wrong):
-        at[wrong] = places[np.searchsorted(places, at[wrong] + 1)]
-        wrong = wrong[values[at[wrong]] != smallest[wrong]]
-    return at
-
-
-def suffixes(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-    """(first bucket, refined bucket, first window, number of windows, place) of the places that a text's windows name."""
-    data = np.frombuffer(text, np.uint8)
+    return (np.minimum(after[:n], before[width - 1 : width - 1 + n]) & low).astype(np.int64)
+
+
+def suffixes(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(first bucket, refined bucket, first window, number of windows, place) of the places that windows name.
+
+    ``data`` has the bytes of texts one after another, ``ends`` where they end; no window crosses an end.
+    """
     for begin in range(0, len(data) - WINDOW + 1, STRETCH):
         part = data[begin : begin + STRETCH + WINDOW - 1]
+        whole = np.ones(len(part) - WINDOW + 1, bool)
+        for end in (ends[(ends > begin) & (ends < begin + len(part))] - begin).tolist():
+            whole[max(0, end - WINDOW + 1) : end] = False
+        windows = np.flatnonzero(whole)
+        if not len(windows):
+            continue
         rolling = Rolling(part)
         grams = np.arange(len(part) - GRAM + 1)
         hashes = rolling.hashes(grams, grams + GRAM)
-        named = _minima(hashes, WINDOW - GRAM + 1)
-        starts = np.flatnonzero(np.concatenate([[True], named[1:] != named[:-1]]))
-        sizes = np.diff(np.append(starts, len(named)))
-        yield hashes[named[starts]], rolling.hashes(starts, starts + sizes + WINDOW - 1), begin + starts, sizes, begin + named[starts]
-
-
-def shorter_runs(text: bytes, begin: int, size: int, place: int, most: int) -> tuple[np.ndarray, ...]:
-    """The same for ``size`` windows from ``begin`` on, whose bytes are ``text``, cut into runs of at most ``most``."""
-    data = np.frombuffer(text, np.uint8)
-    # Runs are counted from the place, so that equal texts are cut alike.
-    turn = (place - begin - np.arange(size)) // most
-    starts = np.flatnonzero(np.concatenate([[True], turn[1:] != turn[:-1]]))
-    sizes = np.diff(np.append(starts, size))
+        named = _minima(hashes, WINDOW - GRAM + 1)[windows]
+        turns = np.flatnonzero(np.concatenate([[True], named[1:] != named[:-1]]))
+        starts, sizes = windows[turns], np.diff(np.append(turns, len(named)))
+        yield hashes[named[turns]], rolling.hashes(starts, starts + sizes + WINDOW - 1), begin + starts, sizes, begin + named[turns]
+
+
+def shorter_runs(data: np.ndarray, at: np.ndarray, size: np.ndarray, ahead: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """(run, first bucket, refined bucket, first window within the run, number of windows) of runs cut to at most ``most``.
+
+    Run i has ``size[i]`` windows from ``at[i]`` on, and its place lies ``ahead[i]`` bytes further.
+    Runs are cut by the distance from their place, so equal texts are cut alike.
+    """
+    run = np.repeat(np.arange(len(size)), size)
+    window = np.arange(len(run)) - np.repeat(size.cumsum() - size, size)
+    turn = (ahead[run] - window) // most
+    cuts = np.flatnonzero(np.concatenate([[True], (turn[1:] != turn[:-1]) | (run[1:] != run[:-1])]))
+    sizes, run, window, turn = np.diff(np.append(cuts, len(run))), run[cuts], window[cuts], turn[cuts]
     # What any window of a full run holds, also where this run is cut short by the next place.
-    last = place - begin - turn[starts] * most
-    first = Rolling(data).hashes(last, last - most + 1 + WINDOW)
-    return first, Rolling(data, 1).hashes(starts, starts + sizes + WINDOW - 1), begin + starts, sizes, np.full(len(starts), place)
+    last = at[run] + ahead[run] - turn * most
+    starts = at[run] + window
+    return run, Rolling(data).hashes(last, last - most + 1 + WINDOW), Rolling(data, 1).hashes(starts, starts + sizes + WINDOW - 1), window, sizes
 
 
 RUN = "first long, refined long, doc_id long, start int, size int, place int"
 NAMES = ["first", "refined", "doc_id", "start", "size", "place"]
 
 
-def _rows(doc_id: int, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-    first, refined, *places = found
-    start, size, place = (pa.array(x.astype(np.int32)) for x in places)
-    return pa.record_batch([pa.array(first.view(np.int64)), pa.array(refined.view(np.int64)), pa.array(np.full(len(first), doc_id)), start, size, place], NAMES)
-
-
-def _together(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Few large batches instead of many small ones."""
-    held: list[pa.RecordBatch] = []
-    for row in rows:
-        held.append(row)
-        if len(held) == 1000:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-            held = []
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+def _rows(first: np.ndarray, refined: np.ndarray, doc_id: np.ndarray, *places: np.ndarray) -> pa.RecordBatch:
+    hashes = [pa.array(x.view(np.int64)) for x in (first, refined)]
+    return pa.record_batch([*hashes, pa.array(doc_id), *(pa.array(x.astype(np.int32)) for x in places)], NAMES)
 
 
 def _suffix_runs(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (row for b in batches for p in pieces(b) for row in zip(p.column("doc_id").to_pylist(), byte_texts(p.column("text"))))
-        return _together(_rows(doc_id, found) for doc_id, text in texts for found in suffixes(text))
+        for batch in (p for b in batches for p in pieces(b, limit=STRETCH)):
+            texts, ids = byte_texts(batch.column("text")), batch.column("doc_id").to_numpy()
+            ends = np.cumsum([len(t) for t in texts])
+            begins = np.concatenate([[0], ends[:-1]])
+            for first, refined, start, size, place in suffixes(np.frombuffer(b"".join(texts), np.uint8), ends):
+                owner = np.searchsorted(ends, start, side="right")
+                yield _rows(first, refined, ids[owner], start - begins[owner], size, place - begins[owner])
 
     return docs.mapInArrow(run, RUN)
 
@@ -157,10 +152,12 @@ def _cut_runs(texts: DataFrame, runs: DataFrame, most: int) -> DataFrame:
     """Runs of at most ``most`` windows, from ``runs`` and the texts around their places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for b in batches for r in b.to_pylist())
-        return _together(
-            _rows(r["doc_id"], shorter_runs(r["text"][r["from"] - r["start"] :][: r["n"] + WINDOW - 1], r["from"], r["n"], r["place"], most)) for r in rows
-        )
+        for batch in (p for b in batches for p in pieces(b)):
+            texts = byte_texts(batch.column("text"))
+            start, begin, size, place = (batch.column(c).to_numpy().astype(np.int64) for c in ("start", "from", "n", "place"))
+            at = np.cumsum([0, *(len(t) for t in texts)])[:-1] + begin - start
+            which, first, refined, window, sizes = shorter_runs(np.frombuffer(b"".join(texts), np.uint8), at, size, place - begin, most)
+            yield _rows(first, refined, batch.column("doc_id").to_numpy()[which], begin[which] + window, sizes, place[which])
 
     wanted = runs.select("doc_id", "place", F.col("start").alias("from"), F.col("size").alias("n"))
     within = (F.col("from") >= F.col("start")) & (F.col("from") + F.col("n") <= F.col("start") + F.col("size"))
@@ -169,7 +166,7 @@ def _cut_runs(texts: DataFrame, runs: DataFrame, most: int) -> DataFrame:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, start, size): runs of windows whose bytes stand somewhere else as well."""
-    runs, texts, found = _suffix_runs(docs), None, []
+    runs, texts, found = stored(_suffix_runs(docs)), None, []
     for most in (*RUNS, 0):
         several = runs.groupBy("first").agg(F.count("*").alias("n"), (F.min("refined") != F.max("refined")).alias("mixed")).where("n > 1")
         runs = stored(runs.join(several.select("first", "mixed"), "first"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+
 from stagehand.llm.repeats import suffixes, without_repeats
 
 
@@ -35,9 +37,9 @@ def test_cut_documents_equal_a_plain_version(spark):
 
 
 def test_every_window_of_a_long_text_has_one_suffix():
-    data = random.Random(1).randbytes(1_200_000)
+    data = np.frombuffer(random.Random(1).randbytes(1_200_000), np.uint8)
     ends = 0
-    for _, _, start, size, _ in suffixes(data):
+    for _, _, start, size, _ in suffixes(data, np.array([len(data)])):
         assert start[0] == ends and (start[1:] == (start + size)[:-1]).all()
         ends = start[-1] + size[-1]
     assert ends == len(data) - 199
