@@ -69,14 +69,15 @@ def _pieces(text: Column) -> Column:
 def render(text: Column, bound: Column) -> Column:
     """Fill ``$NAME`` placeholders of ``text`` from ``bound`` (``array<struct<name, value>>``).
 
-    Unknown names are left as written; use :func:`unknown_variable` to find them.
+    Unknown names, and names whose function gives no value, are left as written;
+    use :func:`unknown_variable` to find the former.
     """
     pieces = _pieces(text)
     rest = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
 
     def fill(part: Column) -> Column:
         best = _best_match(part, bound)
-        return F.when(best.isNotNull(), F.concat(best["value"], F.substr(part, best["len"] + 1))).otherwise(
+        return F.when(best["value"].isNotNull(), F.concat(best["value"], F.substr(part, best["len"] + 1))).otherwise(
             F.concat(F.lit("$"), part)
         )
 

@@ -27,9 +27,10 @@ def range_split_counts(df: DataFrame, column: str, lower: int, upper: int, n: in
     if s <= 0:
         raise ValueError("bounds are too close for the number of partitions")
     c = F.col(column)
+    lowest, width = F.lit(lower).cast("bigint"), F.lit(s).cast("bigint")
     index = (
-        F.when(c.isNull() | (c < F.lit(lower + s)), F.lit(1))
-        .otherwise(F.least(F.floor((c - F.lit(lower)) / F.lit(s)) + 1, F.lit(n)))
+        F.when(c.isNull() | (c < lowest + width), F.lit(1))
+        .otherwise(F.least(F.call_function("div", c - lowest, width) + 1, F.lit(n)))
         .cast("int")
     )
     counts = df.groupBy(index.alias("partition")).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -37,7 +38,7 @@ def range_split_counts(df: DataFrame, column: str, lower: int, upper: int, n: in
     parts = spark.range(1, n + 1).select(F.col("id").cast("int").alias("partition"))
 
     def cut(i):
-        return F.lit(lower) + (i - 1) * F.lit(s)
+        return lowest + (i - 1) * width
 
     return parts.join(counts, "partition", "left").select(
         "partition",

@@ -16,7 +16,7 @@ s AS (
     SELECT step_id, job_name, list_sort(list_filter([
         CASE WHEN se IS NULL OR (dst_engine IS NOT NULL AND de IS NULL) THEN 'unknown_engine' END,
         CASE WHEN upper(trim(coalesce(src_type, 'X'))) NOT IN ('M', 'X') THEN 'unknown_type' END,
-        CASE WHEN src_sql IS NULL OR trim(src_sql) = '' THEN 'no_sql' END,
+        CASE WHEN src_sql IS NULL OR NOT regexp_matches(src_sql, '\S') THEN 'no_sql' END,
         CASE WHEN lower(trim(coalesce(dst_mode, 'error'))) NOT IN ('append', 'overwrite', 'ignore', 'error') THEN 'bad_mode' END,
         CASE WHEN coalesce(src_jdbc.num_partitions > 0 AND src_cap > 0 AND src_jdbc.num_partitions > src_cap, false)
                OR coalesce(dst_jdbc.num_partitions > 0 AND dst_cap > 0 AND dst_jdbc.num_partitions > dst_cap, false)

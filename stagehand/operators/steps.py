@@ -77,7 +77,7 @@ def validate_steps(steps: DataFrame, connections: DataFrame) -> DataFrame:
     checks = [
         (F.col("_src_engine").isNull() | (F.col("dst_engine").isNotNull() & F.col("_dst_engine").isNull()), "unknown_engine"),
         (~src_type.isin(*TABLE_TYPES), "unknown_type"),
-        (F.col("src_sql").isNull() | (F.trim("src_sql") == ""), "no_sql"),
+        (F.col("src_sql").isNull() | ~F.col("src_sql").rlike(r"\S"), "no_sql"),
         (~mode.isin(*SAVE_MODES), "bad_mode"),
         (over(F.col("src_jdbc.num_partitions"), F.col("_src_cap")) | over(F.col("dst_jdbc.num_partitions"), F.col("_dst_cap")), "over_cap"),
         (F.size(unknown) > 0, "unknown_variable"),

@@ -226,7 +226,7 @@ def run_job(
         except Exception as exc:
             results.append(
                 StepResult(
-                    sid, step.step_no, name, "FAILED", [t for t, _ in reads], None, f"{type(exc).__name__}: {exc}"[:500],
+                    sid, step.step_no, name, "FAILED", [t for t, _ in reads], None, f"{type(exc).__name__}: {exc}",
                     started_at=started, ended_at=dt.datetime.now(),
                 )
             )

@@ -47,9 +47,12 @@ def write_jdbc(
 
     ``column_types`` overrides the database types used when the table is
     created (for example wider text than a dialect's default ``VARCHAR(255)``).
+    An overwrite empties the table and keeps its definition and indexes.
     """
     m = validate_mode(mode)
     opts = write_options(profile, table, step_options)
+    if m == "overwrite":
+        opts["truncate"] = "true"
     if column_types:
         opts["createTableColumnTypes"] = ", ".join(f"{c} {t}" for c, t in column_types.items())
     df.write.format("jdbc").mode(m).options(**opts).save()

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stagehand.operators.coerce import hive_compatible
@@ -170,21 +171,44 @@ def write_table(
     if exists and drop_table:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         exists = False
+    elif not exists and not drop_table and mode != "overwrite":
+        exists = _register_files(out, table, table_format or "parquet", parts)
     if num_partitions:
         out = out.repartition(int(num_partitions))
     with _session_setting(spark, "spark.sql.parquet.writeLegacyFormat", "true" if legacy_decimals else None):
         return _write(out, spark, table, mode, table_format, parts, exists)
 
 
+def _register_files(df: DataFrame, table: str, table_format: str, parts: list[str]) -> bool:
+    """List ``table`` in the catalog again if its folder still holds files; whether it did.
+
+    Only ``overwrite`` and ``drop_table`` may replace files, also those of a table
+    that the catalog has forgotten.
+    """
+    spark, location = df.sparkSession, default_location(df.sparkSession, table)
+    try:
+        spark.read.format(table_format).load(location)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    by = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING {table_format} {by} LOCATION '{location}'")
+    if parts:
+        spark.catalog.recoverPartitions(table)
+    return True
+
+
 def _write(out: DataFrame, spark: SparkSession, table: str, mode: str, table_format: str, parts: list[str], exists: bool) -> str:
     if not exists:
-        # Created at an explicit location so that files left by a table the
-        # catalog no longer knows (a session catalog that did not persist)
-        # are replaced instead of blocking the write.
+        # Created at an explicit location, so that an overwrite also replaces the
+        # files of a table that the catalog has forgotten, partitions included.
         writer = out.write.format(table_format or "parquet").mode("overwrite").option("path", default_location(spark, table))
         if parts:
             writer = writer.partitionBy(*parts)
-        writer.saveAsTable(table)
+        with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            writer.saveAsTable(table)
         return table
     if mode == "error":
         raise TableExistsError(f"table {table} already exists")

@@ -111,7 +111,11 @@ def test_stale_folder_does_not_block_a_new_table(spark):
     location = table_location(spark, t)
     spark.sql(f"DROP TABLE {t}")
     assert os.path.isdir(location.replace("file:", ""))
-    write_table(rows(spark, [(2, "b")]), t)
+    with pytest.raises(TableExistsError):
+        write_table(rows(spark, [(2, "b")]), t)
+    assert content(spark, t) == [(1, "a")]
+    spark.sql(f"DROP TABLE {t}")
+    write_table(rows(spark, [(2, "b")]), t, mode="overwrite")
     assert content(spark, t) == [(2, "b")]
 
 
