@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -171,6 +172,12 @@ class _Known(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def shared_codec(path: str) -> PieceCodec:
+    """The codec of a model file, kept with the words it has seen for the next tasks of this process."""
+    return PieceCodec(path)
+
+
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """(doc_id, piece_ids, n_pieces, decoded): each text's ids and what they are read as.
 
@@ -180,7 +187,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = shared_codec(model)
         for batch in (p for b in batches for p in pieces(b)):
             codes = [codec.encode(t or "") for t in batch.column("text").to_pylist()]
             sizes = np.array([len(c) // 4 for c in codes], np.int32)

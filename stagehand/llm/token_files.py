@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,12 @@ class WordEncoder:
         return [b"".join(map(get, w)) for w in words]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept with the words it has seen for the next tasks of this process."""
+    return WordEncoder(path)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
     """Encode each text, append ``end_id`` and write all ids in ascending doc_id order to ``path``.
 
@@ -88,7 +95,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         return pa.record_batch([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids, codes, held, seq = WordEncoder(tokenizer), [], [], 0, 0
+        encoder, ids, codes, held, seq = shared_encoder(tokenizer), [], [], 0, 0
         for batch in (part for b in batches for part in pieces(b)):
             for doc_id, code in zip(batch.column("doc_id").to_pylist(), encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
                 ids.append(doc_id)
