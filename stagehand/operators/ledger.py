@@ -12,7 +12,7 @@ that partial step is what keeps a very hot account cheap.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -211,8 +211,8 @@ def account_skew_report(ledger: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """The latest version of every ``entry_id``, with all the columns of ``rows``.
+def latest_versions(rows: DataFrame, keys: Sequence[str] = ("entry_id",)) -> DataFrame:
+    """The latest version of every ``entry_id`` (or of other ``keys``), with all the columns of ``rows``.
 
     The latest version has the greatest ``posted_at``; ties go to the row whose
     ``db_name`` then ``table_name`` sort first, then to the row whose values,
@@ -223,10 +223,24 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     order = [F.col("posted_at").desc(), F.col("db_name").asc(), F.col("table_name").asc()] + [
         F.col(c).asc_nulls_first() for c in ENTRY_COLUMNS
     ]
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("entry_id").orderBy(*order)))
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
+def entry_history(ledger: DataFrame) -> DataFrame:
+    """Every version of each entry with the time it held: from its posting to the next one's.
+
+    Rows of one entry posted at the same time are one version, chosen as in
+    :func:`latest_versions`, so the current versions are those of :func:`latest_entries`.
+    """
+    versions = latest_versions(ledger, ["entry_id", "posted_at"])
+    following = F.lead("posted_at").over(Window.partitionBy("entry_id").orderBy("posted_at"))
+    values = [c for c in ENTRY_COLUMNS if c != "posted_at"]
+    return versions.select(*values, F.col("posted_at").alias("valid_from"), following.alias("valid_to")).withColumn(
+        "is_current", F.col("valid_to").isNull()
+    )
+
+
 def latest_entries(ledger: DataFrame) -> DataFrame:
     """One row per ``entry_id``: its latest version across all tables (see :func:`latest_versions`)."""
     return latest_versions(ledger).select(*ENTRY_COLUMNS)

@@ -3,8 +3,8 @@
 Step B depends on step A when B reads the table A writes.  Both operators
 iterate to a fixed point with joins: each round extends what is known by one
 hop, and the loop stops when a round adds nothing.  Only the number of new
-rows comes back to the driver each round, and lineage is cut in the shared
-checkpoint folder every few rounds so deep chains keep a short plan.
+rows comes back to the driver each round, and each round's result is stored
+once in the shared checkpoint folder, so deep chains keep a short plan.
 
 Dependencies are aggregated per table rather than expanded into step pairs:
 a table written by many steps and read by many others costs one row per
@@ -20,8 +20,6 @@ from stagehand.functions.names import clean_name
 from stagehand.operators.steps import current_steps
 from stagehand.session import cut_lineage
 
-CHECKPOINT_EVERY = 4
-
 
 def step_dependency_order(steps: DataFrame) -> DataFrame:
     """Dependency level of every current step; null on or downstream of a cycle.
@@ -44,9 +42,7 @@ def step_dependency_order(steps: DataFrame) -> DataFrame:
     base = cut_lineage(base)
     levels = base.where(F.col("n_upstream") == 0).select("step_id", F.lit(0).alias("level"))
     known = levels.count()
-    rounds = 0
     while True:
-        rounds += 1
         pending = base.join(levels, "step_id", "left_anti")
         # Per table: how many of its writers have a level, and the greatest.
         table_state = (
@@ -57,9 +53,7 @@ def step_dependency_order(steps: DataFrame) -> DataFrame:
         ready = pending.join(table_state, "src").where(F.col("_assigned") == F.col("n_upstream")).select(
             "step_id", (F.col("_max") + 1).alias("level")
         )
-        levels = levels.unionByName(ready)
-        if rounds % CHECKPOINT_EVERY == 0:
-            levels = cut_lineage(levels)
+        levels = cut_lineage(levels.unionByName(ready))
         total = levels.count()
         if total == known:
             break
@@ -90,14 +84,9 @@ def table_lineage_closure(steps: DataFrame) -> DataFrame:
             .distinct()
         )
         new = step.join(found, ["table_name", "upstream"], "left_anti").withColumn("hops", F.lit(hops))
-        new = cut_lineage(new) if hops % CHECKPOINT_EVERY == 0 else new.cache()
+        new = cut_lineage(new)
         if new.isEmpty():
-            new.unpersist()
             break
         found = found.unionByName(new)
-        if frontier is not found:
-            frontier.unpersist()
         frontier = new
-        if hops % CHECKPOINT_EVERY == 0:
-            found = cut_lineage(found)
     return found.select("table_name", F.col("upstream").alias("upstream_table"), F.col("hops").cast("int"))

@@ -18,10 +18,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.operators import runs, steps
+from stagehand.operators import ledger, runs, steps
 from stagehand.operators.catalog import shards
 from stagehand.plans import loads
-from stagehand.plans.transfer import results_frame, run_job
+from stagehand.plans.transfer import Source, Step, read_step, results_frame, run_job
 from stagehand.session import read_table
 from stagehand.sinks.warehouse import write_table
 from stagehand.sources.engines import ExtractEngine, WarehouseEngine
@@ -42,6 +42,9 @@ PREVIEW_ROWS = 3
 SIZED_WRITE_PARTITIONS = 4
 REMOTE_ENGINE = "postgresql"
 REMOTE_SQL = "select entry_id, account_id, amount, txn_day, status from {table} where status = 'BOOKED';"
+STATUS_TOTALS_SQL = (
+    "select status, count(*) as n_rows, cast(sum(amount) as decimal(38,2)) as total, '{name}' as source from $table group by status"
+)
 
 ENTRY_OUTPUT = ["entry_id", "account_id", "amount", "txn_day", "posted_at", "status", "currency", "memo", "detail", "tags"]
 
@@ -211,12 +214,31 @@ def shard_copy_last_month(spark: SparkSession, data_dir: str, family: str = MONT
 
 
 def upsert_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ledger extracts merged into a table keyed by entry_id, latest version kept."""
+    """All ledger extracts merged into an empty table keyed by entry_id, latest version kept."""
     target = scoped("ledger_entries", data_dir)
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
     loads.merge_latest_entries(read_table(spark, data_dir, "ledger_rows"), target, scoped("ledger_entries_merge", data_dir))
     return spark.table(target).select(*ENTRY_OUTPUT[:-2])
 
 
+def ledger_entry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse table with every version of each ledger entry and the time span it was valid."""
+    target = scoped("ledger_entry_history", data_dir)
+    history = ledger.entry_history(read_table(spark, data_dir, "ledger_rows"))
+    write_table(history, target, mode="overwrite", drop_table=True, keep_decimals=True)
+    return spark.table(target)
+
+
+def monthly_step_query(
+    spark: SparkSession, data_dir: str, family: str = MONTHLY_FAMILY, run_date: str = RUN_DATE, backfill: bool = True
+) -> DataFrame:
+    """A step's own aggregate run on each table its monthly read resolves to, stamped with the period."""
+    sql = STATUS_TOTALS_SQL.format(name=family.partition(".")[2])
+    step = Step(0, 0, "status_totals", Source(REMOTE_ENGINE, family, sql, "M"))
+    tables = loads.family_sources(spark, _listing(spark, data_dir), family, run_date, backfill)
+    return read_step(step, {REMOTE_ENGINE: ExtractEngine(spark, extract_of(spark, data_dir), REMOTE_ENGINE)}, tables)
+
+
 def ingest_ledger_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw extract tidied and written by month; rows lacking amount or day quarantined."""
     target = scoped("ledger_ingested", data_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stagehand.functions.dates import shift_days as _shift_days
 from stagehand.functions.dates import shift_months as _shift_months
 from stagehand.functions.dates import strftime
-from stagehand.operators import catalog, coerce, ledger, lineage, runs, steps
+from stagehand.operators import catalog, coerce, ledger, lineage, reconcile, runs, steps
 from stagehand.operators.splits import range_split_counts
 from stagehand.session import read_table
 
@@ -316,3 +316,18 @@ def family_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families whose live table holds nothing newer than their latest shard."""
     return ledger.stale_live_tables(_t(spark, data_dir, "catalog_listing"), _t(spark, data_dir, "ledger_rows"))
+
+
+def shard_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and totals of each monthly shard against what the loads wrote for it."""
+    return reconcile.shard_row_reconciliation(_t(spark, data_dir, "ledger_rows"), _t(spark, data_dir, "loaded_rows"))
+
+
+def loaded_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that a load lost, repeated or holds in another version than the source shard."""
+    return reconcile.loaded_row_diff(_t(spark, data_dir, "ledger_rows"), _t(spark, data_dir, "loaded_rows"))
+
+
+def text_width_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text columns with values longer than the column a database target would get."""
+    return reconcile.text_width_overflow(*(_t(spark, data_dir, n) for n in ("ledger_rows", "connections", "column_types")))

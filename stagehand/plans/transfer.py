@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from stagehand.operators.runs import render_step_sql, resolve_step_sources
 from stagehand.sinks.warehouse import SelfOverwriteError
 from stagehand.sources.engines import Engine
+from stagehand.sources.jdbc import replace_names
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,11 @@ class StepResult:
     ended_at: dt.datetime | None = None
 
 
+#: Stands for ``$table`` while the run-date variables of a step are filled.
+TABLE_MARK = "\ue000table\ue000"
+SOURCE_TABLE = re.compile(rf"\$table\b|{TABLE_MARK}")
+
+
 def _clean(text: str | None) -> str:
     return (text or "").strip().lower()
 
@@ -114,16 +121,16 @@ def step_from_row(row: Any, rendered: Any | None = None) -> Step:
 def point_sql_at(sql: str, family: str, table: str) -> str:
     """Make a monthly step's SQL read ``table`` instead of its family's name.
 
-    ``$table`` is replaced first; otherwise the family name is replaced only
-    where it stands as a whole identifier, qualified or not, so longer names
-    and text that merely contains it are left alone.
+    With ``$table`` in the SQL, that alone is replaced.  Otherwise the family name
+    is, where it stands as a whole identifier: as a table, qualified or not, or
+    before a column.  Longer names, literals and comments are left alone.
     """
-    if "$table" in sql:
-        return sql.replace("$table", table)
+    if SOURCE_TABLE.search(sql):
+        return SOURCE_TABLE.sub(lambda _: table, sql)
     db, _, name = family.partition(".")
     _, _, tname = table.partition(".")
-    out = re.sub(rf"(?<![\w$.]){re.escape(db)}\.{re.escape(name)}(?![\w$])", table, sql, flags=re.IGNORECASE)
-    return re.sub(rf"(?<![\w$.]){re.escape(name)}(?![\w$.])", tname, out, flags=re.IGNORECASE)
+    whole = rf"(?<![\w$.])(?P<db>{re.escape(db)}\.)?{re.escape(name)}(?![\w$])"
+    return replace_names(sql, whole, lambda m: table if m["db"] else tname)
 
 
 def read_step(step: Step, engines: dict[str, Engine], reads: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -136,7 +143,8 @@ def read_step(step: Step, engines: dict[str, Engine], reads: list[tuple[str, str
     engine = engines[src.engine]
     db = src.table.partition(".")[0] or None
     if src.table_type != "M":
-        return engine.query(src.sql, db=db, tables=[src.table], options=src.jdbc)
+        sql = SOURCE_TABLE.sub(lambda _: src.table, src.sql)
+        return engine.query(sql, db=db, tables=[src.table], options=src.jdbc)
     if not reads:
         raise RuntimeError(f"step {step.name}: no table resolved for its period")
     parts = []
@@ -150,15 +158,20 @@ def read_step(step: Step, engines: dict[str, Engine], reads: list[tuple[str, str
     return out
 
 
-def write_step(df: DataFrame, step: Step, engines: dict[str, Engine]) -> int | None:
-    """Write a step's rows to its destination and return how many were written."""
+def write_step(df: DataFrame, step: Step, engines: dict[str, Engine], reads: Iterable[str] = ()) -> int | None:
+    """Write a step's rows to its destination and return how many were written.
+
+    ``reads`` names the tables a monthly step resolved to; none of them may be replaced.
+    """
     dst = step.destination
     if dst is None:
         return None
     if dst.engine not in engines:
         raise ValueError(f"step {step.name}: unknown engine {dst.engine!r}")
     replacing = dst.drop_table or (dst.mode or "").strip().lower() == "overwrite"
-    if replacing and dst.engine == step.source.engine and dst.table == step.source.table:
+    db = step.source.table.partition(".")[0]
+    sources = {step.source.table, *(t if "." in t else f"{db}.{t}" for t in reads)}
+    if replacing and dst.engine == step.source.engine and dst.table in sources:
         raise SelfOverwriteError(f"step {step.name} would overwrite {dst.table}, which it reads")
     obs = Observation(f"step_{step.step_id}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -195,7 +208,8 @@ def run_job(
     up to that many rows of the step's extract for a quick look; this reads
     the source once more and does not change what is written.
     """
-    rendered = {r["step_id"]: r for r in render_step_sql(request, steps).collect()}
+    marked = steps.withColumn("src_sql", F.regexp_replace("src_sql", r"\$table\b", TABLE_MARK))
+    rendered = {r["step_id"]: r for r in render_step_sql(request, marked).collect()}
     sources: dict[int, list[tuple[str, str]]] = {}
     for r in resolve_step_sources(request, steps, listing).where(F.col("table_read").isNotNull()).collect():
         sources.setdefault(r["step_id"], []).append((r["table_read"], r["yyyymm"]))
@@ -218,7 +232,7 @@ def run_job(
         try:
             df = read_step(step, engines, reads)
             sample = df.limit(preview).collect() if preview > 0 else []
-            written = write_step(df, step, engines)
+            written = write_step(df, step, engines, [t for t, _ in reads])
             tables = [t for t, _ in reads] or [step.source.table]
             results.append(
                 StepResult(sid, step.step_no, name, "SUCCEEDED", tables, written, preview=sample, started_at=started, ended_at=dt.datetime.now())

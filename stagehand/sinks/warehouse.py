@@ -175,6 +175,9 @@ def write_table(
         exists = _register_files(out, table, table_format or "parquet", parts)
     if num_partitions:
         out = out.repartition(int(num_partitions))
+    elif parts:
+        # Rows of a partition meet in few tasks, so the number of files follows the data; large partitions are split.
+        out = out.hint("rebalance", *parts)
     with _session_setting(spark, "spark.sql.parquet.writeLegacyFormat", "true" if legacy_decimals else None):
         return _write(out, spark, table, mode, table_format, parts, exists)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagehand.sinks.jdbc import write_jdbc, write_options
 from stagehand.sinks.warehouse import write_table
 from stagehand.sources.extract import ExtractCatalog
-from stagehand.sources.jdbc import ConnectionProfile, derived_table, has_limit, read_options, read_query, strip_statement
+from stagehand.sources.jdbc import ConnectionProfile, derived_table, has_limit, read_options, read_query, replace_names, strip_statement
 
 
 class Engine(Protocol):
@@ -126,7 +126,7 @@ class ExtractEngine:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(d)}`")
         text = sql
         for d in sorted(dbs, key=len, reverse=True):
-            text = re.sub(rf"(?<![\w$.`]){re.escape(d)}\.", f"{self.namespace(d)}.", text, flags=re.IGNORECASE)
+            text = replace_names(text, rf"(?<![\w$.`]){re.escape(d)}\.", lambda _, d=d: f"{self.namespace(d)}.")
         previous = self.spark.catalog.currentDatabase()
         if db:
             self.spark.catalog.setCurrentDatabase(self.namespace(db))
@@ -150,7 +150,7 @@ class ExtractEngine:
             opts = write_options(self.profile, table, jdbc)
             jdbc = {"num_partitions": opts.get("numPartitions"), "batchsize": opts.get("batchsize")}
         writers = jdbc.get("num_partitions")
-        out = df.coalesce(int(writers)) if writers else df
+        out = df.repartition(int(writers)) if writers else df
         write_table(out, target, mode=mode, keep_decimals=True, drop_table=bool(options.get("drop_table")))
 
 

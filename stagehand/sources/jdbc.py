@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import warnings
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -125,6 +126,15 @@ def strip_statement(sql: str) -> str:
     return re.sub(r"[\s;]+$", "", sql)
 
 
+_TEXT = r"'(?:[^']|'')*'|--[^\n]*|/\*.*?\*/"
+
+
+def replace_names(sql: str, pattern: str, by: Callable[[re.Match], str]) -> str:
+    """Replace a pattern wherever it stands outside string literals and comments, in any case."""
+    found = re.compile(f"(?P<text>{_TEXT})|{pattern}", re.IGNORECASE | re.DOTALL)
+    return found.sub(lambda m: by(m) if m["text"] is None else m["text"], sql)
+
+
 def derived_table(sql: str, alias: str = "t1") -> str:
     """Wrap a query as a derived table; a newline keeps a trailing ``--`` comment closed."""
     return f"({strip_statement(sql)}\n) {alias}"
@@ -184,5 +194,9 @@ def read_query(
             .load()
             .first()
         )
-        opts["lowerBound"], opts["upperBound"] = str(bounds[0]), str(bounds[1])
+        if bounds is None or bounds[0] is None:  # no keys, so there is nothing to split
+            for key in ("partitionColumn", "lowerBound", "upperBound", "numPartitions"):
+                opts.pop(key, None)
+        else:
+            opts["lowerBound"], opts["upperBound"] = str(bounds[0]), str(bounds[1])
     return spark.read.format("jdbc").options(**opts).load()

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,13 +38,14 @@ from stagehand.session import work_path
 def _source(
     spark: SparkSession, path: str, schema, max_files_per_trigger: int | None, file_pattern: str | None = None
 ) -> DataFrame:
-    """Stream the Parquet files arriving in folder ``path`` (optionally only names matching a glob)."""
+    """Stream the Parquet files arriving in folder ``path``.
+
+    With ``file_pattern``, only those whose names match it, and the files of folders whose names do.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(path)
+    return reader.parquet(f"{path.rstrip('/')}/{file_pattern}" if file_pattern else path)
 
 
 def _changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -69,8 +71,10 @@ def _snapshot_upto(spark: SparkSession, state_dir: str) -> int | None:
     path = f"{state_dir}/snapshot"
     try:
         row = spark.read.parquet(path).agg(F.max("upto")).first()
-    except Exception:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     return None if row is None or row[0] is None else int(row[0])
 
 
