@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "catalog_listing", "catalog_columns", "ledger_rows", "job_steps",
-    "run_requests", "step_log", "connections",
+    "run_requests", "step_log", "connections", "loaded_rows", "column_types",
 ]
 
 
