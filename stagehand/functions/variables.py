@@ -70,7 +70,7 @@ def render(text: Column, bound: Column) -> Column:
     """Fill ``$NAME`` placeholders of ``text`` from ``bound`` (``array<struct<name, value>>``).
 
     Unknown names, and names whose function gives no value, are left as written;
-    use :func:`unknown_variable` to find the former.
+    use :func:`unknown_variable` to find them.
     """
     pieces = _pieces(text)
     rest = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
@@ -85,20 +85,25 @@ def render(text: Column, bound: Column) -> Column:
     return F.when(text.isNotNull(), filled)
 
 
-def unknown_names(text: Column, bound: Column) -> Column:
-    """``array<string>`` of placeholder names in ``text`` that match no bound name (empty for null text)."""
+def unknown_names(text: Column, bound: Column, with_value: bool = False) -> Column:
+    """``array<string>`` of placeholder names in ``text`` that match no bound name (empty for null text).
+
+    ``with_value`` adds the names that are bound but have no value, as with an unknown function.
+    """
     pieces = _pieces(text)
     rest = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
 
     def unknown(part: Column) -> Column:
         word = F.regexp_extract(part, _WORD, 0)
-        return F.when(_best_match(part, bound).isNull() & (word != ""), word)
+        best = _best_match(part, bound)
+        found = F.when(best.isNull() & (word != ""), word)
+        return found.when(best.isNotNull() & best["value"].isNull(), best["name"]) if with_value else found
 
     names = F.filter(F.transform(rest, unknown), lambda w: w.isNotNull())
     return F.coalesce(F.when(text.isNotNull(), names), F.array().cast("array<string>"))
 
 
 def unknown_variable(text: Column, bound: Column) -> Column:
-    """First placeholder name in ``text`` that matches no bound name, else null."""
-    names = unknown_names(text, bound)
+    """First placeholder name in ``text`` that has no value for it, else null."""
+    names = unknown_names(text, bound, with_value=True)
     return F.when(F.size(names) > 0, names[0])

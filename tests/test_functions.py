@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stagehand.functions import variables
 from stagehand.functions.dates import parse_run_date, reporting_period, shift_days, shift_months, strftime
 from stagehand.functions.variables import bind_variables, render, unknown_variable
 
@@ -114,3 +115,9 @@ def test_month_end_clamp_matches_calendar(spark):
     for d, g in zip(sorted(days), got):
         y, m = (d.year, d.month + 1) if d.month < 12 else (d.year + 1, 1)
         assert g == dt.date(y, m, min(d.day, calendar.monthrange(y, m)[1]))
+
+
+def test_variable_with_an_unknown_function_is_reported(spark):
+    row = spark.sql("select 'select * from t$M where x = 1' t, date'2025-01-15' d, array(named_struct('name', 'M', 'func', 'add_week', 'trace_num', 1, 'fmt', cast(null as string))) v")
+    bound = variables.bind_variables(F.col("d"), F.col("v"))
+    assert row.select(variables.unknown_variable(F.col("t"), bound)).first()[0] == "M"
