@@ -22,7 +22,13 @@ _REAL_MONTH = r"^[0-9]{4}(0[1-9]|1[0-2])$"
 
 
 def catalog_objects(listing: DataFrame) -> DataFrame:
-    """Listing rows with normalised ``db`` and ``name`` (one row per listed object)."""
+    """Listing rows with normalised ``db`` and ``name`` (one row per listed object).
+
+    A live listing has no object ids or creation times; they are null.
+    """
+    for column, kind in (("tvm_id", "long"), ("created_at", "timestamp_ntz")):
+        if column not in listing.columns:
+            listing = listing.withColumn(column, F.lit(None).cast(kind))
     return listing.select(
         "tvm_id",
         clean_name("db_name").alias("db"),

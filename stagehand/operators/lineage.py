@@ -72,21 +72,38 @@ def table_lineage_closure(steps: DataFrame) -> DataFrame:
         .distinct()
     )
     edges = cut_lineage(edges)
-    found = edges.select("table_name", "upstream", F.lit(1).alias("hops"))
+    found = _extend(edges.select("table_name", "upstream", F.lit(1).alias("hops")), edges)
+    return found.select("table_name", F.col("upstream").alias("upstream_table"), F.col("hops").cast("int"))
+
+
+def _extend(found: DataFrame, edges: DataFrame) -> DataFrame:
+    """All (table_name, upstream, hops) that follow from ``found``, by adding one step downstream at a time."""
     frontier = found
-    hops = 1
     while True:
-        hops += 1
         step = (
-            frontier.select("table_name", F.col("upstream").alias("_via"))
-            .join(edges.select(F.col("table_name").alias("_via"), F.col("upstream")), "_via")
-            .select("table_name", "upstream")
+            frontier.select("upstream", F.col("table_name").alias("_via"), (F.col("hops") + 1).alias("hops"))
+            .join(edges.select(F.col("upstream").alias("_via"), "table_name"), "_via")
+            .select("table_name", "upstream", "hops")
             .distinct()
         )
-        new = step.join(found, ["table_name", "upstream"], "left_anti").withColumn("hops", F.lit(hops))
-        new = cut_lineage(new)
-        if new.isEmpty():
-            break
-        found = found.unionByName(new)
-        frontier = new
-    return found.select("table_name", F.col("upstream").alias("upstream_table"), F.col("hops").cast("int"))
+        frontier = cut_lineage(step.join(found, ["table_name", "upstream"], "left_anti"))
+        if frontier.isEmpty():
+            return found
+        found = found.unionByName(frontier)
+
+
+def stale_downstream_tables(steps: DataFrame, log: DataFrame) -> DataFrame:
+    """Tables out of date because a step that feeds them, over any number of steps, failed last.
+
+    ``hops`` is the fewest steps from a failed step's own target, ``n_broken`` the
+    number of failed steps the table depends on.  Failed steps are counted per
+    target first: each has one target, so the counts add up.
+    """
+    cur = current_steps(steps).select("step_id", clean_name("src_table").alias("upstream"), clean_name("dst_table").alias("table_name"))
+    cur = cur.where("table_name is not null")
+    last = log.groupBy("step_id").agg(F.max(F.struct("started_at", "log_id", "status")).alias("last"))
+    failed = last.where(F.upper(F.trim("last.status")) == "FAILED").select("step_id")
+    broken = cut_lineage(cur.join(failed, "step_id").groupBy(F.col("table_name").alias("upstream")).agg(F.count(F.lit(1)).alias("n")))
+    edges = cut_lineage(cur.where("upstream is not null").select("upstream", "table_name").distinct())
+    reached = _extend(broken.select(F.col("upstream").alias("table_name"), "upstream", F.lit(0).alias("hops")), edges)
+    return reached.join(broken, "upstream").groupBy("table_name").agg(F.min("hops").cast("int").alias("hops"), F.sum("n").alias("n_broken"))

@@ -46,3 +46,30 @@ def range_split_counts(df: DataFrame, column: str, lower: int, upper: int, n: in
         F.when(F.col("partition") < n, cut(F.col("partition") + 1)).cast("bigint").alias("upper"),
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
     )
+
+
+def balanced_ranges(df: DataFrame, column: str, n: int, keys: tuple[str, ...] = ("db_name", "table_name")) -> DataFrame:
+    """Per table, at most ``n`` ranges of ``column`` that hold about equally many rows.
+
+    Ranges are ``lower <= column < upper``; nulls are in the first, and none is
+    empty.  The cuts are approximate quantiles of the column, found in one pass with
+    small sketches; the rows of each range are then counted exactly.  Only a
+    value that repeats very often can make its range much larger than the others.
+    """
+    if n < 2:
+        raise ValueError("a parallel read needs at least two partitions")
+    c = F.col(column).cast("bigint")
+    shares = F.array(*(F.lit(i / n) for i in range(1, n)))
+    found = df.groupBy(*keys).agg(
+        F.percentile_approx(c, shares, F.lit(max(10_000, 50 * n))).alias("_q"), F.min(c).alias("_least"), F.count_if(c.isNull()).alias("_nulls")
+    )
+    # A cut at the least value would leave the first range empty, unless nulls are in it.
+    cuts = F.array_sort(F.array_distinct(F.coalesce("_q", F.array().cast("array<bigint>"))))
+    cuts = F.filter(cuts, lambda q: (q > F.col("_least")) | (F.col("_nulls") > 0))
+    cuts = found.select(*(F.col(k).alias(f"_{k}") for k in keys), cuts.alias("_cuts"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    below = F.when(c.isNull(), 0).otherwise(F.size(F.filter("_cuts", lambda q: q <= c)))
+    counts = df.join(cuts, same).groupBy(*keys, "_cuts", below.alias("_below")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.select(
+        *keys, (F.col("_below") + 1).alias("part"), F.get("_cuts", F.col("_below") - 1).alias("lower"), F.get("_cuts", F.col("_below")).alias("upper"), "n_rows"
+    )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stagehand.operators import ledger, runs, steps
 from stagehand.operators.catalog import shards
 from stagehand.plans import loads
-from stagehand.plans.transfer import Source, Step, read_step, results_frame, run_job
+from stagehand.plans.transfer import Source, Step, read_chain, read_step, results_frame, run_job
 from stagehand.session import read_table
 from stagehand.sinks.warehouse import write_table
 from stagehand.sources.engines import ExtractEngine, WarehouseEngine
@@ -32,8 +32,9 @@ from stagehand.streaming import jobs as streams
 
 WAREHOUSE_DB = "stagehand"
 
-# Example parameters; the family, one-time table and job exist at every data scale.
+# Example parameters; but for the second family, all of them exist at every data scale.
 MONTHLY_FAMILY = "ops_stage.orders_aaaa"
+SECOND_FAMILY = "fin_mart.chargebacks_aaac"
 ONE_TIME_TABLE = "fin_mart.transfers_aaab"
 RUN_DATE = "2025-01-15"
 EXAMPLE_JOB = "job_orders_aaaa_daily"
@@ -46,6 +47,15 @@ STATUS_TOTALS_SQL = (
     "select status, count(*) as n_rows, cast(sum(amount) as decimal(38,2)) as total, '{name}' as source from $table group by status"
 )
 
+ACCOUNT_ROWS_SQL = "select account_id, amount from $table where account_id is not null"
+# Each side is summed up by account first, so rows of one side never multiply those of the other.
+ACCOUNT_JOIN_SQL = """
+select account_id, coalesce(n_first, 0) as n_first, coalesce(n_second, 0) as n_second, total_first, total_second
+from (select account_id, count(*) as n_first, cast(sum(amount) as decimal(38,2)) as total_first from first_family group by account_id)
+full join (select account_id, count(*) as n_second, cast(sum(amount) as decimal(38,2)) as total_second from second_family group by account_id)
+using (account_id)
+"""
+
 ENTRY_OUTPUT = ["entry_id", "account_id", "amount", "txn_day", "posted_at", "status", "currency", "memo", "detail", "tags"]
 
 
@@ -239,6 +249,19 @@ def monthly_step_query(
     return read_step(step, {REMOTE_ENGINE: ExtractEngine(spark, extract_of(spark, data_dir), REMOTE_ENGINE)}, tables)
 
 
+def cross_database_join(
+    spark: SparkSession, data_dir: str, first: str = MONTHLY_FAMILY, second: str = SECOND_FAMILY, run_date: str = RUN_DATE
+) -> DataFrame:
+    """Rows and totals per account of two monthly families in different databases, for the reporting period."""
+    engine = ExtractEngine(spark, extract_of(spark, data_dir), REMOTE_ENGINE)
+    chain = []
+    for i, (name, family) in enumerate((("first_family", first), ("second_family", second))):
+        tables = loads.family_sources(spark, _listing(spark, data_dir), family, run_date)
+        chain.append((Step(i, i, name, Source(REMOTE_ENGINE, family, ACCOUNT_ROWS_SQL, "M")), tables))
+    chain.append((Step(2, 2, "joined_families", Source("hive", "", ACCOUNT_JOIN_SQL)), []))
+    return read_chain(chain, {REMOTE_ENGINE: engine, "hive": WarehouseEngine(spark)})
+
+
 def ingest_ledger_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw extract tidied and written by month; rows lacking amount or day quarantined."""
     target = scoped("ledger_ingested", data_dir)

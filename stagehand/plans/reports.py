@@ -15,7 +15,7 @@ from stagehand.functions.dates import shift_days as _shift_days
 from stagehand.functions.dates import shift_months as _shift_months
 from stagehand.functions.dates import strftime
 from stagehand.operators import catalog, coerce, ledger, lineage, reconcile, runs, steps
-from stagehand.operators.splits import range_split_counts
+from stagehand.operators.splits import balanced_ranges, range_split_counts
 from stagehand.session import read_table
 
 # Live table of a monthly family present at every data scale, used by the
@@ -331,3 +331,13 @@ def loaded_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_width_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text columns with values longer than the column a database target would get."""
     return reconcile.text_width_overflow(*(_t(spark, data_dir, n) for n in ("ledger_rows", "connections", "column_types")))
+
+
+def stale_downstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables out of date because a step that feeds them, directly or through others, failed last."""
+    return lineage.stale_downstream_tables(_t(spark, data_dir, "job_steps"), _t(spark, data_dir, "step_log"))
+
+
+def balanced_read_ranges(spark: SparkSession, data_dir: str, column: str = SPLIT_COLUMN, n: int = 3) -> DataFrame:
+    """Ranges that split a parallel read of each source table into about equal parts."""
+    return balanced_ranges(_t(spark, data_dir, "ledger_rows"), column, n)

@@ -158,6 +158,21 @@ def read_step(step: Step, engines: dict[str, Engine], reads: list[tuple[str, str
     return out
 
 
+def read_chain(steps: Iterable[tuple[Step, list[tuple[str, str]]]], engines: dict[str, Engine]) -> DataFrame:
+    """The rows of the last step; each step can read the results of those before it by their names.
+
+    Results are passed on as temporary views, so nothing is written between steps.
+    The first step that fails ends the chain.
+    """
+    out = None
+    for step, reads in steps:
+        out = read_step(step, engines, reads)
+        out.createOrReplaceTempView(step.name)
+    if out is None:
+        raise ValueError("a chain needs at least one step")
+    return out
+
+
 def write_step(df: DataFrame, step: Step, engines: dict[str, Engine], reads: Iterable[str] = ()) -> int | None:
     """Write a step's rows to its destination and return how many were written.
 

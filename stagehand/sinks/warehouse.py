@@ -19,6 +19,7 @@ from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stagehand.operators.coerce import hive_compatible
 
@@ -151,9 +152,9 @@ def write_table(
       Hive readers (decimals to double; dates to text for Hive < 1.2.0).
     * ``partition_by``: column name(s); an overwrite then replaces only the
       partitions present in ``df``.
-    * ``num_partitions``: number of writing tasks; each partition folder gets
-      at most that many files.  Rows are spread evenly, so one large month
-      does not land in a single task.
+    * ``num_partitions``: most writing tasks, and so files, of each partition
+      folder, or of the whole table without partitions.  Rows are spread evenly,
+      so one large month does not land in a single task.
     * ``drop_table``: drop and recreate the table, to change its definition.
     * ``keep_decimals``: write decimals as they are instead of as doubles;
       ``legacy_decimals`` also keeps them exact but in the older Parquet
@@ -173,7 +174,10 @@ def write_table(
         exists = False
     elif not exists and not drop_table and mode != "overwrite":
         exists = _register_files(out, table, table_format or "parquet", parts)
-    if num_partitions:
+    if num_partitions and parts:
+        # Each partition folder is written by up to this many tasks of its own.
+        out = out.withColumn("_writer", F.monotonically_increasing_id() % int(num_partitions)).repartition(*parts, "_writer").drop("_writer")
+    elif num_partitions:
         out = out.repartition(int(num_partitions))
     elif parts:
         # Rows of a partition meet in few tasks, so the number of files follows the data; large partitions are split.

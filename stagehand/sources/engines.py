@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagehand.sinks.jdbc import write_jdbc, write_options
 from stagehand.sinks.warehouse import write_table
 from stagehand.sources.extract import ExtractCatalog
-from stagehand.sources.jdbc import ConnectionProfile, derived_table, has_limit, read_options, read_query, replace_names, strip_statement
+from stagehand.sources.jdbc import ConnectionProfile, derived_table, read_options, read_query, replace_names, strip_statement
 
 
 class Engine(Protocol):
@@ -69,7 +69,8 @@ class JdbcEngine:
         return read_query(self.spark, self.profile, db, sql, options)
 
     def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> None:
-        write_jdbc(df, self.profile, table, mode, options.get("jdbc"))
+        jdbc = dict(options.get("jdbc") or {})
+        write_jdbc(df, self.profile, table, mode, jdbc, jdbc.pop("column_types", None))
 
 
 class ExtractEngine:
@@ -115,7 +116,7 @@ class ExtractEngine:
             # connection cap and the credential rule before anything runs.
             opts = read_options(self.profile, db or "", sql, options)
             options = {k: v for k, v in opts.items() if k in ("partitionColumn", "lowerBound", "upperBound", "numPartitions")}
-        elif options and has_limit(sql):
+        elif options and options.get("single_connection"):
             options = {}
         tables = [t.strip().lower() for t in tables]
         for t in tables:

@@ -13,7 +13,6 @@ joins and aggregates in it never leave the database.
 from __future__ import annotations
 
 import re
-import warnings
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
@@ -151,24 +150,15 @@ def jdbc_options(profile: ConnectionProfile, db: str, options: dict[str, Any]) -
     return opts
 
 
-_LIMIT = re.compile(r"\blimit\s+\d+", re.IGNORECASE)
-
-
-def has_limit(sql: str) -> bool:
-    """True when the query text has a ``LIMIT n`` clause."""
-    return bool(_LIMIT.search(sql))
-
-
 def read_options(profile: ConnectionProfile, db: str, sql: str, step_options: dict[str, Any] | None = None) -> dict[str, str]:
     """All options of a parallel JDBC read of ``sql`` in database ``db``.
 
-    A ranged read runs the query once per range, so a ``LIMIT`` in it would
-    apply to each range separately and different tasks could see different
-    rows; such a query is read over one connection instead.
+    A ranged read runs the query once per range.  A step whose query takes a fixed
+    number of rows (``LIMIT``, ``TOP`` or ``FETCH FIRST``) must set ``single_connection``,
+    or each range would return that many.
     """
     merged = merge_options(step_options, profile.reader, READER_FIELDS)
-    if merged.get("partition_column") and has_limit(sql):
-        warnings.warn("the query has a LIMIT, so it is read over one connection instead of in ranges", stacklevel=2)
+    if (step_options or {}).get("single_connection"):
         for key in ("partition_column", "lower_bound", "upper_bound", "num_partitions"):
             merged.pop(key, None)
     opts = jdbc_options(profile, db, merged)

@@ -7,6 +7,7 @@ from pyspark.sql import Row
 
 from stagehand.operators.splits import range_split_counts, stride
 from stagehand.sinks.jdbc import write_options
+from stagehand.sources.engines import JdbcEngine
 from stagehand.sources.jdbc import ConnectionProfile, OverCapError, derived_table, merge_options, read_options
 
 # Made-up connection profiles; hosts and passwords are placeholders.
@@ -89,14 +90,21 @@ def test_ranged_read_predicates_cover_every_row_once(spark):
     assert range_predicates({"partition_column": "", "num_partitions": 3}) == []
 
 
-def test_limited_queries_are_not_read_in_ranges():
-    with pytest.warns(UserWarning):
-        opts = read_options(TERADATA, "ops", "select * from t order by id limit 100", {"partition_column": "id", "num_partitions": 3})
+def test_only_the_step_decides_whether_a_read_is_split():
+    ranged = {"partition_column": "id", "num_partitions": 3}
+    opts = read_options(TERADATA, "ops", "select top 100 * from t order by id", {**ranged, "single_connection": True})
     assert "partitionColumn" not in opts and "numPartitions" not in opts
-    opts = read_options(TERADATA, "ops", "select * from t where note = 'unlimited'", {"partition_column": "id", "num_partitions": 3})
+    opts = read_options(TERADATA, "ops", "select * from t -- no limit 5 here", ranged)
     assert opts["partitionColumn"] == "id"
 
 
+def test_a_step_sets_the_column_types_of_its_target(monkeypatch):
+    sent = []
+    monkeypatch.setattr("stagehand.sources.engines.write_jdbc", lambda *args: sent.append(args))
+    JdbcEngine(None, TERADATA).write(None, "ops.t", "append", jdbc={"batchsize": 10, "column_types": {"memo": "VARCHAR(9000)"}})
+    assert sent[0][-2:] == ({"batchsize": 10}, {"memo": "VARCHAR(9000)"})
+
+
 def test_engines_from_profiles(spark):
     from stagehand.sources.engines import JdbcEngine, WarehouseEngine, engines_from_profiles
 
