@@ -49,8 +49,8 @@ class PieceCodec:
         self.scores = {p.piece: p.score for p in model.pieces if p.type == normal}
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == normal}
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == byte}
-        #: Every ending of a piece, and whether it is a piece itself.
-        self.tails = {p[i:]: p[i:] in self.ids for p in self.ids for i in range(len(p))}
+        #: Every beginning of a piece, and whether it is a piece itself.
+        self.heads = {p[:i]: p[:i] in self.ids for p in self.ids for i in range(1, len(p) + 1)}
         #: What each id is read as; control pieces are read as nothing.
         self.texts = [p.piece.replace(MARK, " ").encode() if p.type == normal else bytes([int(p.piece[1:-1], 16)]) if p.type == byte else b"" for p in model.pieces]
         # Where no piece has a mark after another character, every path passes the place before such a mark.
@@ -109,34 +109,48 @@ class PieceCodec:
                 start = right[j][1]
                 j += 1
 
+    def _ends(self, word: str, start: int) -> list[int]:
+        """Where the pieces that begin at ``start`` end, the longest last; a single character always counts."""
+        found, heads = [start + 1], self.heads
+        for end in range(start + 2, len(word) + 1):
+            whole = heads.get(word[start:end])
+            if whole is None:
+                break
+            if whole:
+                found.append(end)
+        return found
+
     def shortest_path(self, word: str) -> list[str]:
-        """The pieces of the cheapest path; unknown characters stand for themselves."""
-        last, links, tails = [""], self.links, self.tails
-        for end in range(1, len(word) + 1):
-            found = [word[end - 1]]
-            for start in range(end - 2, -1, -1):
-                piece = word[start:end]
-                whole = tails.get(piece)
-                if whole is None:
-                    break
-                if whole:
-                    found.append(piece)
-            # Each start of a word has one path of finite cost, so the first link without cost is the right one.
-            for piece in reversed(found):
-                link = last[end - len(piece)], piece
+        """The pieces of the cheapest path; unknown characters stand for themselves.
+
+        Each beginning of a word has one path of finite cost, and so has the whole
+        word.  The search follows links without cost, the longest piece first, and
+        never goes twice to a place from which the end cannot be reached.
+        """
+        links, size = self.links, len(word)
+        path, places, options, closed = [""], [0], [self._ends(word, 0)], set()
+        while places[-1] < size:
+            start, ends = places[-1], options[-1]
+            while ends:
+                end = ends.pop()
+                if end in closed:
+                    continue
+                link = path[-1], word[start:end]
                 cost = links.get(link)
                 if cost is None:
                     if len(links) > CACHED_LINKS:
                         links.clear()
                     cost = links[link] = self.link_cost(*link)
                 if not cost:
-                    last.append(piece)
+                    path.append(link[1])
+                    places.append(end)
+                    options.append(self._ends(word, end) if end < size else [])
                     break
-        path, at = [], len(word)
-        while at:
-            path.append(last[at])
-            at -= len(last[at])
-        return path[::-1]
+            else:
+                closed.add(start)
+                for stack in (path, places, options):
+                    stack.pop()
+        return path[1:]
 
     def word_ids(self, word: str) -> bytes:
         ids: list[int] = []
