@@ -1,20 +1,19 @@
 """Language-model scores from a weighted backoff automaton.
 
-Every word of the training texts is counted exactly.  The most frequent n-grams
-become states of an automaton: an arc reads a word at the cost of its discounted
-probability, and a failure arc falls back to the shorter history at the cost of
-the weight left over.  One walk from left to right scores a text.  The automaton
-has a fixed largest size, so every task can hold it.  Words beyond it always end at
-the root, where only their own counts matter; those are joined in from the full
-table of counts.
+Every n-gram of the training texts is counted exactly and is a state of the
+automaton: its arc costs its discounted probability, and a failure arc falls back to
+the shorter history at the cost of the weight left over.  The costs are pushed along
+the failure arcs: an n-gram weighs what it adds to the path without it, so a text's
+score is the sum of the weights of all its n-grams, and those never seen weigh
+nothing.  The states live in a table that grows with the texts.  Every task holds the
+most frequent ones; the weights of all others are joined in from the table.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import cached_property
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +24,12 @@ from pyspark.sql import functions as F
 from stagehand.llm.common import byte_texts, documents_of, pieces, stored
 
 ORDER = 3
-#: Most words and n-grams in the automaton, and most words that n-grams are made of.
-WORDS, NGRAMS, CONTEXT_WORDS = 1 << 17, 400_000, 1 << 13
+#: Most words and longer n-grams that every task holds; the others are joined in.
+WORDS, NGRAMS = 1 << 17, 400_000
 DISCOUNT = 0.5
 CACHED_WORDS = 400_000
+#: N-grams of each length that a task counts at a time.
+COUNTED = 2_000_000
 #: The token after the last word of a text.  No word is empty.
 END = b""
 
@@ -43,13 +44,94 @@ def word_hash(word: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+class _Hashes(dict):
+    """Hashes of words, remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        found = self[word] = word_hash(word)
+        return found
+
+    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the tokens of all texts one after another, with an end before the first; tokens of each text."""
+        words = [tokens(t) for t in texts]
+        sizes = np.array(list(map(len, words)), np.int64)
+        found = (self[w] for text in ([END], *words) for w in text)
+        return np.fromiter(found, np.int64, 1 + int(sizes.sum())), sizes
+
+
+def pair_hash(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """What Spark's xxhash64 gives for two longs."""
+    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turn = lambda x, n: x << np.uint64(n) | x >> np.uint64(64 - n)
+    value = np.full(len(a), 42, np.uint64)
+    for x in (a.view(np.uint64), b.view(np.uint64)):
+        value = value + p5 + np.uint64(8) ^ turn(x * p2, 31) * p1
+        value = turn(value, 27) * p1 + p4
+        value = (value ^ value >> np.uint64(33)) * p2
+        value = (value ^ value >> np.uint64(29)) * p3
+        value ^= value >> np.uint64(32)
+    return value.view(np.int64)
+
+
+def ngrams(words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(keys, mask) for each length up to ``order``: the n-gram that ends at each word, where there is one.
+
+    The key of a longer n-gram comes from the keys of its parts without the last and
+    without the first word.  Only pairs look back over the end of a text.
+    """
+    keys, whole = words, np.ones(len(words), bool)
+    yield keys, whole
+    inside = np.ones(len(words) - 1, bool)
+    for _ in range(order - 1):
+        keys = np.concatenate([[0], pair_hash(keys[:-1], keys[1:])])
+        whole = np.concatenate([[False], whole[:-1] & whole[1:] & inside])
+        yield keys, whole
+        inside = words[:-1] != word_hash(END)
+
+
+def count_ngrams(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """(size, before, tail, n): how often each n-gram occurs.
+
+    before and tail are the keys of its parts without the last and without the first
+    word.  A single word has its own key as tail.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, held, size = _Hashes(), [], 0
+        for batch in (p for b in batches for p in pieces(b)):
+            held.append(hashes.read(byte_texts(batch.column("text")))[0])
+            size += len(held[-1])
+            if size > COUNTED:
+                yield from rows(np.concatenate(held))
+                held, size = [], 0
+        if held:
+            yield from rows(np.concatenate(held))
+
+    def rows(words: np.ndarray) -> Iterator[pa.RecordBatch]:
+        shorter = None
+        for size, (keys, whole) in enumerate(ngrams(words, order), 1):
+            at = np.flatnonzero(whole)
+            if size == 1:
+                at = at[1:]
+            _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+            at = at[first]
+            before, tail = (np.zeros(len(at), np.int64), keys[at]) if shorter is None else (shorter[at - 1], shorter[at])
+            yield pa.record_batch([pa.array(np.full(len(at), size, np.int32)), pa.array(before), pa.array(tail), pa.array(n)], ["size", "before", "tail", "n"])
+            shorter = keys
+
+    found = documents_of(docs).mapInArrow(run, "size int, before long, tail long, n long")
+    return found.groupBy("size", "before", "tail").agg(F.sum("n").alias("n"))
+
+
 def _rank(n: str) -> Column:
     """Counts in steps of about one percent, so that few steps cover every count."""
     return F.floor(F.log2(n) * 64).cast("int")
 
 
-def most_frequent(counts: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """The rows of (key, n) from the highest count down as far as whole steps fit the limit, and the last step."""
+def last_step(counts: DataFrame, limit: int) -> int:
+    """The lowest step of n down to which all rows together fit the limit."""
     steps = counts.groupBy(_rank("n").alias("rank")).count().orderBy(F.desc("rank")).collect()
     total, last = 0, 1 << 30
     for r in steps:
@@ -57,235 +139,109 @@ def most_frequent(counts: DataFrame, limit: int) -> tuple[DataFrame, int]:
         if total > limit:
             break
         last = r["rank"]
-    return counts.where(_rank("n") >= last), last
+    return last
+
 
+def weigh(counts: DataFrame, unseen: int, order: int = ORDER) -> DataFrame:
+    """(key, size, n, weight) of every n-gram counted.  ``unseen``: one word never seen has the chance 1 / unseen.
 
-def _places(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted code is in a sorted array; -1 where it is not."""
-    if not len(codes):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
-    return np.where(codes[at] == wanted, at, -1)
+    Weights are log10 costs.  A word weighs what it is likelier than an unseen one, a longer n-gram
+    what it is likelier than by its tail after falling back; both also carry the cost
+    of falling back from them.
+    """
+    level = counts.where("size = 1").select(F.col("tail").alias("key"), "n", ((F.col("n") + 1) / unseen).alias("chance"), F.log10(F.col("n") + 1).alias("weight"))
+    levels = []
+    for size in range(2, order + 1):
+        longer = counts.where(F.col("size") == size)
+        # What the discount takes from the n-grams after a history is left for falling back.
+        after = longer.groupBy(F.col("before").alias("key")).agg(F.sum("n").alias("total"), (F.count("*") * DISCOUNT).alias("spare"))
+        level = stored(level.join(after, "key", "left"))
+        levels.append(level.select("key", F.lit(size - 1).alias("size"), "n", (F.col("weight") + F.coalesce(F.log10(F.col("spare") / F.col("total")), F.lit(0.0))).alias("weight")))
+        history, tail = level.select(F.col("key").alias("before"), "total", "spare"), level.select(F.col("key").alias("tail"), F.col("chance").alias("lower"))
+        own, lower = F.col("n") - DISCOUNT, F.col("spare") * F.col("lower")
+        level = longer.join(history, "before").join(tail, "tail").select(F.xxhash64("before", "tail").alias("key"), "n", ((own + lower) / F.col("total")).alias("chance"), F.log10(own / lower + 1).alias("weight"))
+    return reduce(DataFrame.unionByName, [*levels, level.select("key", F.lit(order).alias("size"), "n", "weight")])
 
 
 @dataclass
 class BackoffAutomaton:
-    """Words are numbered by falling count from 1; 0 is any other word.
+    """The most frequent states: their sorted keys, weights, and for words log10 of the count and one.
 
-    ``levels`` has for each order from 2 the sorted codes (number of the history, word)
-    of its n-grams and their counts.  An n-gram's place in its level is its number.
+    ``total`` and ``distinct`` count all words learned from.
     """
 
-    hashes: np.ndarray
-    counts: np.ndarray
+    keys: np.ndarray
+    weights: np.ndarray
+    base: np.ndarray
     total: int
     distinct: int
-    levels: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    @cached_property
-    def end(self) -> int:
-        return int(np.flatnonzero(self.hashes == word_hash(END))[0]) + 1
-
-    @cached_property
-    def base(self) -> np.ndarray:
-        """log10 probability of each word by its count alone, one added; 0 for other words."""
-        return np.concatenate([[0], np.log10((self.counts + 1) / (self.total + self.distinct + 1))])
-
-    @cached_property
-    def ids(self) -> _Numbers:
-        return _Numbers(self.hashes)
-
-    def read(self, text: bytes) -> tuple[list[bytes], list[int]]:
-        """The tokens of a text and their numbers."""
-        words = tokens(text)
-        return words, list(map(self.ids.__getitem__, words))
-
-    def longer(self, ids: np.ndarray) -> np.ndarray:
-        """Codes of the n-grams one order above the known levels, whose shorter parts are all known.
-
-        ``ids`` are texts one after another, with an end before the first; only single
-        words look back over an end.
-        """
-        at, closed = np.where((ids > 0) & ((ids <= CONTEXT_WORDS) | (ids == self.end)), ids, -1), np.zeros(len(ids), bool)
-        for codes, _ in [*self.levels, (None, None)]:
-            both = np.flatnonzero((at[:-1] >= 0) & ~closed[:-1] & (at[1:] >= 0))
-            found = at[both] << 32 | ids[both + 1]
-            if codes is None:
-                break
-            at, closed = np.full(len(ids), -1), ids == self.end
-            at[both + 1] = _places(codes, found)
-        return found
-
-    @cached_property
-    def arcs(self) -> tuple[dict[int, tuple[int, float]], list[int], list[float], list[int]]:
-        """(arcs by state and word, state behind each failure arc, its cost, state after each word at the root).
-
-        State 0 is the root, then come the words, then the n-grams of each level but the last.
-        """
-        size = len(self.hashes) + 1
-        starts = np.cumsum([0, size, *(len(c) for c, _ in self.levels)])
-        states = int(starts[-1]) if len(self.levels) < 2 else int(starts[-2])
-        fail, left, busy = np.zeros(states, np.int64), np.zeros(states), np.zeros(states, bool)
-        made, lower, seen = [], 10**self.base, np.concatenate([[1], self.counts])
-        for level, (codes, counts) in enumerate(self.levels):
-            before, word = codes >> 32, codes & 0xFFFFFFFF
-            # The n-gram without its first word: a word, or an n-gram of the level below.
-            tail = word if not level else _places(self.levels[level - 1][0], self._tails(level - 1)[before] << 32 | word)
-            chance = (counts - DISCOUNT) / seen[before]
-            sums = [np.bincount(before, x, len(seen)) for x in (chance, lower[tail])]
-            rest = np.log10(np.maximum(1 - sums[0], 1e-9) / np.maximum(1 - sums[1], 1e-9))
-            own = int(starts[level])
-            here = np.unique(before)
-            left[own + here], busy[own + here] = rest[here], True
-            after = own + tail
-            if level + 1 < len(self.levels):
-                fail[int(starts[level + 1]) : int(starts[level + 2])] = after
-                after = np.where(word == self.end, self.end, int(starts[level + 1]) + np.arange(len(codes)))
-            else:
-                after = np.where(word == self.end, self.end, after)
-            made.append((own + before, word, after, np.log10(chance)))
-            lower, seen = chance, counts
-        for _ in self.levels:  # states without arcs only pass on to the state behind them
-            fail = np.where(busy[fail], fail, fail[fail])
-        known: dict[int, tuple[int, float]] = {}
-        for state, word, after, cost in made:
-            for _ in self.levels:
-                after = np.where(busy[after], after, fail[after])
-            known.update(zip((state << 20 | word).tolist(), zip(after.tolist(), cost.tolist())))
-        root = np.where(busy[:size], np.arange(size), 0)
-        return known, fail.tolist(), left.tolist(), root.tolist()
-
-    def _tails(self, level: int) -> np.ndarray:
-        """For each n-gram of a level, the number of what is left without its first word."""
-        codes = self.levels[level][0]
-        word = codes & 0xFFFFFFFF
-        return word if not level else _places(self.levels[level - 1][0], self._tails(level - 1)[codes >> 32] << 32 | word)
-
-    def score(self, ids: list[int]) -> float:
-        """log10 probability of a text, without the share of unknown words."""
-        arcs, fail, left, root = self.arcs
-        base, state, total = self._costs, root[self.end], 0.0
-        for word in ids:
-            while state:
-                arc = arcs.get(state << 20 | word)
-                if arc:
-                    state = arc[0]
-                    total += arc[1]
-                    break
-                total += left[state]
-                state = fail[state]
-            else:
-                total += base[word]
-                state = root[word]
-        return total
-
-    @cached_property
-    def _costs(self) -> list[float]:
-        return self.base.tolist()
-
-
-class _Numbers(dict):
-    """Numbers of words, looked up by hash and remembered."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.by_hash = dict(zip(hashes.tolist(), range(1, len(hashes) + 1)))
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        found = self[word] = self.by_hash.get(word_hash(word), 0)
-        return found
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """(key, n): how often each token occurs, by its hash."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        for batch in (p for b in batches for p in pieces(b)):
-            for text in byte_texts(batch.column("text")):
-                found.update(tokens(text))
-            if len(found) > 500_000:
-                yield rows(found)
-                found = Counter()
-        yield rows(found)
-
-    def rows(found: Counter) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(list(map(word_hash, found)), pa.int64()), pa.array(list(found.values()), pa.int64())], ["key", "n"])
-
-    return documents_of(docs).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _count_longer(docs: DataFrame, automaton: BackoffAutomaton) -> DataFrame:
-    """(key, n) of the n-grams one order above those the automaton has."""
-    sent = docs.sparkSession.sparkContext.broadcast(automaton)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, held, size = sent.value, [], 0
-        for batch in (p for b in batches for p in pieces(b)):
-            ids = np.array([model.end] + [i for t in byte_texts(batch.column("text")) for i in model.read(t)[1]], np.int64)
-            held.append(model.longer(ids))
-            size += len(held[-1])
-            if size > 8_000_000:
-                yield rows(held)
-                held, size = [], 0
-        yield rows(held)
-
-    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
-        codes, counts = np.unique(np.concatenate([*held, np.zeros(0, np.int64)]), return_counts=True)
-        return pa.record_batch([pa.array(codes), pa.array(counts)], ["key", "n"])
-
-    return documents_of(docs).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _arrays(rows: DataFrame, by: str) -> tuple[np.ndarray, np.ndarray]:
-    table = rows.toArrow()
-    table = table.sort_by([(by, "descending" if by == "n" else "ascending"), ("key", "ascending")])
-    return table["key"].to_numpy().astype(np.int64), table["n"].to_numpy().astype(np.int64)
+    order: int = ORDER
+
+    @property
+    def unseen(self) -> float:
+        """log10 probability of a word never seen."""
+        return -float(np.log10(self.total + self.distinct + 1))
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is; -1 where it is not."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
+
+    def walk(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
+        """(known words, base score, score, keys of n-grams to join in) of each text, as read from ``_Hashes``."""
+        starts = np.cumsum(sizes) - sizes
+        known, base, score, keys, missing = np.zeros(len(sizes), np.int64), np.zeros(len(sizes)), np.zeros(len(sizes)), [], []
+        for size, (found, whole) in enumerate(ngrams(words, self.order), 1):
+            found, whole = found[1:], whole[1:]
+            at = self.places(found)
+            here = (at >= 0) & whole
+            score += np.add.reduceat(np.where(here, self.weights[at], 0.0) if len(self.keys) else np.zeros(len(at)), starts)
+            if size == 1 and len(self.keys):
+                known = np.add.reduceat(here.astype(np.int64), starts)
+                base = np.add.reduceat(np.where(here, self.base[at], 0.0), starts)
+            keys.append(found)
+            missing.append(whole & ~here)
+        left = np.stack(missing, axis=1)
+        ends = np.cumsum(np.add.reduceat(left.sum(axis=1), starts))
+        others = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(np.stack(keys, axis=1)[left]))
+        return known, base + sizes * self.unseen, score + sizes * self.unseen, others
 
 
 def fit_automaton(docs: DataFrame, order: int = ORDER) -> tuple[BackoffAutomaton, DataFrame]:
-    """The automaton learned from all texts of ``docs``, and (key, n) for every word that it leaves out."""
-    counts = stored(count_words(docs))
-    sums = counts.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
-    frequent, last = most_frequent(counts, WORDS)
-    end = word_hash(END)
-    hashes, numbers = _arrays(frequent.where(F.col("key") != end).unionByName(counts.where(F.col("key") == end)), "n")
-    if end not in hashes:
-        hashes, numbers = np.append(hashes, end), np.append(numbers, 0)
-    automaton = BackoffAutomaton(hashes, numbers, sums.total or 0, sums.distinct)
-    for _ in range(order - 1):
-        level = _arrays(most_frequent(stored(_count_longer(docs, automaton)), NGRAMS // (order - 1))[0], "key")
-        automaton = BackoffAutomaton(hashes, numbers, automaton.total, automaton.distinct, [*automaton.levels, level])
-    return automaton, counts.where((_rank("n") < last) & (F.col("key") != end))
+    """The automaton learned from all texts of ``docs``, and (key, size, n, weight) for every n-gram that it leaves out."""
+    counts = stored(count_ngrams(docs, order))
+    sums = counts.where("size = 1").agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
+    total = sums.total or 0
+    states = stored(weigh(counts, total + sums.distinct + 1, order))
+    words, longer = last_step(states.where("size = 1"), WORDS), last_step(states.where("size > 1"), NGRAMS)
+    frequent = _rank("n") >= F.when(F.col("size") == 1, words).otherwise(longer)
+    held = states.where(frequent).toArrow().sort_by("key")
+    n = np.where(held["size"].to_numpy() == 1, held["n"].to_numpy(), 0)
+    return BackoffAutomaton(held["key"].to_numpy(), held["weight"].to_numpy(), np.log10(n + 1), total, sums.distinct, order), states.where(~frequent)
 
 
 def text_scores(docs: DataFrame, automaton: BackoffAutomaton, others: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) of every text.
 
     Scores are log10 probabilities: base_score from single counts with one added,
-    score from the automaton.  The end of a text is a token, so a null, empty or blank
+    score from all n-grams.  The end of a text is a token, so a null, empty or blank
     text has one.  Rows keep their doc_id, null or repeated; other columns are ignored.
     """
     sent = docs.sparkSession.sparkContext.broadcast(automaton)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
+        model, hashes = sent.value, _Hashes()
         for batch in (p for b in batches for p in pieces(b)):
-            out = []
-            for text in byte_texts(batch.column("text")):
-                words, ids = model.read(text)
-                rare = [word_hash(w) for w, i in zip(words, ids) if not i] if 0 in ids else []
-                out.append((len(words), len(words) - len(rare) if model.total else 0, float(model.base[ids].sum()), model.score(ids), rare))
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-            yield pa.record_batch([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*out), types))], ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+            words, sizes = hashes.read(byte_texts(batch.column("text")))
+            known, base, score, keys = model.walk(words, sizes)
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), pa.array(known), pa.array(base), pa.array(score), keys], ["doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
+
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>"
     first = stored(documents_of(docs).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
-    seen = first.select("row", F.explode("rare").alias("key")).join(others, "key", "left")
-    cost = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(automaton.total + automaton.distinct + 1)))
-    rest = seen.groupBy("row").agg(F.sum(cost).alias("cost"), F.count("n").alias("known"))
-    more = F.coalesce("cost", F.lit(0.0))
-    return first.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score")
-    )
+    seen = first.select("row", F.explode("others").alias("key")).join(others, "key")
+    word = F.col("size") == 1
+    rest = seen.groupBy("row").agg(F.sum("weight").alias("weight"), F.count_if(word).alias("known"), F.sum(F.when(word, F.log10(F.col("n") + 1))).alias("base"))
+    more = lambda name, column: (F.col(name) + F.coalesce(column, F.lit(0))).alias(name)
+    return first.join(rest, "row", "left").select("doc_id", "n_tokens", more("n_known", "known"), more("base_score", "base"), more("score", "weight"))

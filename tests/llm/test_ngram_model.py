@@ -46,20 +46,45 @@ def test_counts_are_exact_and_the_model_is_better(spark, monkeypatch, limit):
         assert (r.n_tokens, r.n_known) == (len(ws), sum(w in seen for w in ws))
         assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (total + distinct + 1)) for w in ws))
     apart = [r for r in rows if r.doc_id % 3 == 0 and r.doc_id < 200]
-    if limit > 100:
-        assert sum(r.score for r in apart) > 0.75 * sum(r.base_score for r in apart)
-
-
-def test_probabilities_after_every_history_add_up_to_one(spark):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(made_up(50))], "doc_id long, text string")
-    automaton, _ = fit_automaton(df)
-    known = range(1, len(automaton.hashes) + 1)
-    unseen = 1 / (automaton.total + automaton.distinct + 1)
-    for history in ([], [1], [1, 2], [3, 1], [2, 2, 5], [len(automaton.hashes)]):
-        before = automaton.score(history)
-        sums = sum(10 ** (automaton.score([*history, w]) - before) for w in known)
-        # What is left is the chance of an unknown word, which its own count adds.
-        assert sums + 10 ** (automaton.score([*history, 0]) - before) * unseen == pytest.approx(1)
+    assert sum(r.score for r in apart) > 0.75 * sum(r.base_score for r in apart)
+
+
+def plain_chance(seen: Counter, after: dict, unseen: int, history: tuple, word: str) -> float:
+    """Probability of a word after a history of at most two words."""
+    if not history:
+        return (seen[(word,)] + 1) / unseen if (word,) in seen else 1 / unseen
+    lower = plain_chance(seen, after, unseen, history[1:], word)
+    if history not in after:
+        return lower
+    total, kinds = sum(after[history].values()), len(after[history])
+    return (max(after[history][word] - 0.5, 0) + 0.5 * kinds * lower) / total
+
+
+@pytest.mark.parametrize(("words_held", "ngrams_held"), [(1 << 17, 400_000), (12, 5), (0, 0)])
+def test_every_ngram_counts_however_few_a_task_holds(spark, monkeypatch, words_held, ngrams_held):
+    monkeypatch.setattr(ngram_model, "WORDS", words_held)
+    monkeypatch.setattr(ngram_model, "NGRAMS", ngrams_held)
+    learn, apart = made_up(60)[:50] + ["", None], [*made_up(70)[60:], None, "a", "Rare1 rare1 new a b", "new new"]
+    seen, after = Counter(), {}
+    for text in learn:
+        ws = ["", *words(text)]
+        seen.update((w,) for w in ws[1:])
+        for i in range(1, len(ws)):
+            for history in (tuple(ws[i - 1 : i]), tuple(ws[i - 2 : i]) if i > 1 else None):
+                if history:
+                    after.setdefault(history, Counter())[ws[i]] += 1
+    unseen = sum(seen.values()) + len(seen) + 1
+    for history in ((), ("",), ("a",), *list(after)[:40], ("new", "a")):
+        known = sum(plain_chance(seen, after, unseen, history, w) for (w,) in seen)
+        assert known + plain_chance(seen, after, unseen, history, "new") == pytest.approx(1)
+    automaton, others = fit_automaton(spark.createDataFrame(list(enumerate(learn)), "doc_id long, text string"))
+    texts = dict(enumerate([*learn, *apart]))
+    rows = text_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), automaton, others).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        ws = ["", *words(texts[r.doc_id])]
+        want = sum(math.log10(plain_chance(seen, after, unseen, tuple(ws[max(0, i - 2) : i]), ws[i])) for i in range(1, len(ws)))
+        assert r.score == pytest.approx(want)
 
 
 def test_nothing_to_learn_from(spark):
