@@ -6,7 +6,7 @@ it needs besides.  All stages but the last return documents with the same column
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.llm.common import stored
@@ -14,32 +14,52 @@ from stagehand.llm.contamination import contaminated
 from stagehand.llm.lines import without_repeated_lines
 from stagehand.llm.piece_codec import encode_pieces
 from stagehand.llm.queries import toxicity_of, tokenizer_file
-from stagehand.llm.simhash import near_duplicates
+from stagehand.llm.simhash import fingerprint_groups
 from stagehand.session import read_table
 
 
+def text_key() -> Column:
+    """Stands for a text where ids don't tell documents apart, because they are null or repeated."""
+    return F.xxhash64("text")
+
+
+def by_text(docs: DataFrame) -> DataFrame:
+    """The texts, with their keys as ids."""
+    return docs.select(text_key().alias("doc_id"), "text")
+
+
+def without_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents whose text is not among those found, which have keys as ids."""
+    return docs.withColumn("text_key", text_key()).join(found.select(F.col("doc_id").alias("text_key")), "text_key", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic."""
-    scores = toxicity_of(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(scores.where("predicted = 1"), "doc_id", "left_anti")
+    scores = toxicity_of(docs, read_table(spark, sf_dir, "labels"), by_text(docs))
+    return without_texts(docs, scores.where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that a document with a smaller id holds too."""
-    rest = docs.drop("text").join(without_repeated_lines(docs).select("doc_id", "text"), "doc_id")
+    whole = docs.withColumn("row", F.struct(*(c for c in docs.columns if c != "text")))
+    rest = without_repeated_lines(whole, more=("row",)).select("row.*", "text")
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rest.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("doc_id = component_id"), "doc_id", "left_semi")
+    """The document with the smallest id of each group of near duplicates, once, and all documents without an id."""
+    keyed = docs.withColumn("text_key", text_key())
+    groups = fingerprint_groups(keyed, more=("text_key",))
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
+    once = keyed.where("doc_id is not null").dropDuplicates(["doc_id", "text_key"])
+    return once.join(first, ["doc_id", "text_key"], "left_semi").unionByName(keyed.where("doc_id is null")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, not even with a few characters changed."""
-    return docs.join(contaminated(docs, read_table(spark, sf_dir, "benchmark")), "doc_id", "left_anti")
+    return without_texts(docs, contaminated(by_text(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

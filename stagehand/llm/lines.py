@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stagehand.llm.common import byte_texts, documents_of, stored
 from stagehand.llm.cuckoo import CuckooFilter
@@ -155,14 +156,15 @@ def repeated_lines(index: LineIndex, docs: DataFrame | None = None) -> DataFrame
     return maybe.join(exact, "key").where("doc_id != first_doc").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
-def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None, more: tuple[str, ...] = ()) -> DataFrame:
     """Documents with the lines dropped that a document with a smaller id holds too.
 
     Returns doc_id, text, n_lines, n_dropped and sha256 (of the remaining text).
     Lines are compared without case (A-Z) and outer ASCII white space; lines under
     10 characters always stay.  The smallest doc_id that holds a line keeps all its
     copies.  A null or empty text is one empty line; rows with a null doc_id stay as
-    they are; an empty table gives an empty result.  Other columns are ignored.
+    they are; an empty table gives an empty result.  Columns named in ``more`` follow
+    unchanged; others are ignored.
     """
     index = index or add_documents(empty_index(docs.sparkSession), docs)
 
@@ -180,8 +182,9 @@ def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> D
                 sizes.append(len(lines))
                 dropped.append(len(lines) - len(kept))
                 digests.append(hashlib.sha256(text).hexdigest())
-            columns = [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64()), pa.array(digests)]
-            yield pa.record_batch(columns, ["doc_id", "text", "n_lines", "n_dropped", "sha256"])
+            columns = [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64()), pa.array(digests, pa.string())]
+            yield pa.record_batch([*columns, *map(batch.column, more)], schema.names)
 
-    marked = documents_of(docs).join(repeated_lines(index), "doc_id", "left").select("doc_id", "text", "keys")
-    return marked.mapInArrow(rewrite, "doc_id long, text string, n_lines long, n_dropped long, sha256 string")
+    schema = StructType([*StructType.fromDDL("doc_id long, text string, n_lines long, n_dropped long, sha256 string"), *docs.select(*more).schema])
+    marked = documents_of(docs, *more).join(repeated_lines(index), "doc_id", "left").select("doc_id", "text", "keys", *more)
+    return marked.mapInArrow(rewrite, schema)

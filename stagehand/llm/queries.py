@@ -60,10 +60,10 @@ def judged(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Toxicity score of every document, learned from two thirds of the labelled ones."""
+def toxicity_of(docs: DataFrame, labels: DataFrame, judge: DataFrame | None = None) -> DataFrame:
+    """Toxicity score of every document, or of those in ``judge``, learned from two thirds of the labelled ones."""
     held_out = id_remainder(F.col("doc_id"), 3) == 1
-    return judged(toxicity_scores(docs, fit_toxicity(docs, labels, ~held_out)), held_out)
+    return judged(toxicity_scores(docs if judge is None else judge, fit_toxicity(docs, labels, ~held_out)), held_out)
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stagehand.llm.common import byte_texts, documents_of, hex_digits, pieces, stored
 from stagehand.llm.components import component_ids
@@ -46,15 +47,16 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits): the fingerprint of each document as a signed long."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, more: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, bits) and the columns named in ``more``: the fingerprint of each document as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (p for b in batches for p in pieces(b)):
             found = np.array([fingerprint(t, shingle) for t in byte_texts(batch.column("text"))], np.uint64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64)), *map(batch.column, more)], schema.names)
 
-    return documents_of(docs).where("doc_id is not null").mapInArrow(run, "doc_id long, bits long")
+    schema = StructType([*StructType.fromDDL("doc_id long, bits long"), *docs.select(*more).schema])
+    return documents_of(docs, *more).where("doc_id is not null").mapInArrow(run, schema)
 
 
 def blocks(budget: int) -> list[tuple[int, int]]:
@@ -179,11 +181,19 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, budget: int =
     shingle; null, empty and blank texts have fingerprint zero and are linked like
     others.  Rows with a null doc_id are left out; other columns are ignored.
     """
-    marked = stored(fingerprints(docs, shingle))
+    return fingerprint_groups(docs, shingle, budget).select("doc_id", hex_digits(F.col("bits")).alias("fingerprint"), "component_id")
+
+
+def fingerprint_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, budget: int = MAX_BITS, more: tuple[str, ...] = ()) -> DataFrame:
+    """(bits, doc_id, component, component_id) and the columns named in ``more``, as for ``near_duplicates``.
+
+    Groups differ in component even where they share their smallest doc_id.
+    """
+    marked = stored(fingerprints(docs, shingle, more))
     prints = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc")))
     groups = component_ids(near_links(prints.select("bits"), budget))
     named = prints.join(groups.withColumnRenamed("node", "bits"), "bits", "left")
     # The smallest doc_id over all fingerprints of a group; a fingerprint without links is its own group.
     smallest = named.where("component is not null").groupBy("component").agg(F.min("first_doc").alias("smallest"))
-    members = named.join(smallest, "component", "left").select("bits", F.coalesce("smallest", "first_doc").alias("component_id"))
-    return marked.join(members, "bits").select("doc_id", hex_digits(F.col("bits")).alias("fingerprint"), "component_id")
+    members = named.join(smallest, "component", "left").select("bits", F.coalesce("component", "bits").alias("component"), F.coalesce("smallest", "first_doc").alias("component_id"))
+    return marked.join(members, "bits")
