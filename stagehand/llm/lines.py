@@ -95,10 +95,12 @@ def _update(key: tuple, stored: pd.DataFrame, changes: pd.DataFrame) -> pd.DataF
     """One shard's filters with some keys taken out and others added; a full filter gets a larger one beside it."""
     filters = [CuckooFilter.from_bytes(x) for x in stored["data"]]
     add, gone = _low(changes["key"][changes["shared"]]), _low(changes["key"][~changes["shared"]])
-    for f in filters:
-        here = f.contains(gone)
-        f.delete(gone[here])
-        gone = gone[~here]
+    # Where several filters may hold a key, its entry stays: taking out another line's would lose that line,
+    # while one too many only costs a look at the exact tables.
+    held = np.array([f.contains(gone) for f in filters]).reshape(len(filters), len(gone))
+    sure = held.sum(axis=0) == 1
+    for f, here in zip(filters, held):
+        f.delete(gone[here & sure])
     if filters and filters[-1].has_room(len(add)):
         filters[-1].insert(add)
     elif len(add):

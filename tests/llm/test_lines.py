@@ -6,9 +6,10 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 
 from stagehand.llm.cuckoo import CuckooFilter
-from stagehand.llm.lines import add_documents, empty_index, remove_documents, without_repeated_lines
+from stagehand.llm.lines import _update, add_documents, empty_index, remove_documents, without_repeated_lines
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -60,6 +61,18 @@ def test_documents_can_be_added_and_removed(spark):
     assert rows(without_repeated_lines(frame(spark, late), index)) == plain(late)
 
 
+def test_a_line_that_leaves_takes_no_other_line_out_of_the_filters():
+    rng = np.random.default_rng(6)
+    keys, others = rng.integers(0, 1 << 63, 5_000, np.uint64), rng.integers(0, 1 << 63, 200_000, np.uint64)
+    first = CuckooFilter(keys)
+    mistaken = others[first.contains(others)]
+    assert len(mistaken)
+    held = pd.DataFrame({"shard": 0, "data": [first.to_bytes(), CuckooFilter(others).to_bytes()]})
+    changes = pd.DataFrame({"key": [k.tobytes() + bytes(8) for k in mistaken], "shared": False})
+    left = [CuckooFilter.from_bytes(x) for x in _update((0,), held, changes)["data"]]
+    assert left[0].contains(keys).all()
+
+
 def test_cuckoo_filter_holds_what_was_put_in():
     rng = np.random.default_rng(5)
     keys = rng.integers(0, 1 << 63, 50_000, np.uint64)
