@@ -58,8 +58,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item, not even with a few characters changed."""
-    return without_texts(docs, contaminated(by_text(docs), read_table(spark, sf_dir, "benchmark")))
+    """Documents that hold no benchmark item, not even with a few characters changed.
+
+    Short items don't count here: they may be everyday phrases.
+    """
+    return without_texts(docs, contaminated(by_text(docs), read_table(spark, sf_dir, "benchmark")).where("not short"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from stagehand.llm.common import documents_of
 
 #: Errors allowed per character of an item.
 ERROR_RATE = 0.07
-#: Items with fewer characters are everyday phrases, which many clean documents hold.
+#: Items with fewer characters may be everyday phrases, which many clean documents hold: only exact copies count.
 MIN_CHARS = 30
 #: Characters of items searched for in one pass over the documents.
 BLOCK_CHARS = 2 << 20
@@ -56,7 +56,7 @@ class ItemFinder:
     """All items of a block, ready to be looked for in normalised texts."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(i, text, int(len(text) * error_rate)) for i, text in items]
+        self.items = [((i, short := len(text) < MIN_CHARS), text, 0 if short else int(len(text) * error_rate)) for i, text in items]
         hits: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             edges = [len(text) * j // (budget + 1) for j in range(budget + 2)]
@@ -67,17 +67,21 @@ class ItemFinder:
             self.pieces.add_word(piece, (len(piece), where))
         self.pieces.make_automaton()
 
-    def find(self, text: str) -> dict[int, int]:
-        """Errors of the best match of each item that the text holds."""
+    def find(self, text: str) -> dict[tuple[int, bool], int]:
+        """Errors of the best match of each item that the text holds, by its id and whether it is short."""
         starts: dict[int, set[int]] = {}
         for end, (size, where) in self.pieces.iter(text):
             for n, offset in where:
                 starts.setdefault(n, set()).add(end + 1 - size - offset)
-        found: dict[int, int] = {}
+        found: dict[tuple[int, bool], int] = {}
         for n, places in starts.items():
-            item_id, item, budget = self.items[n]
+            name, item, budget = self.items[n]
+            if name[1]:
+                if any(text[max(0, p - 1) : p].strip() == text[p + len(item) : p + len(item) + 1].strip() == "" for p in places):
+                    found[name] = 0
+                continue
             if any(p >= 0 and text.startswith(item, p) for p in places):
-                found[item_id] = 0
+                found[name] = 0
                 continue
             done = -len(text)
             for p in sorted(places):
@@ -85,16 +89,17 @@ class ItemFinder:
                     done = p
                     match = best_match(item, text[max(0, p - budget) : p + len(item) + 2 * budget], budget)
                     if match:
-                        found[item_id] = min(match[0], found.get(item_id, budget))
+                        found[name] = min(match[0], found.get(name, budget))
         return found
 
 
 def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """(doc_id, item_id, errors): each benchmark item that a document holds, with the errors of its best copy.
+    """(doc_id, item_id, errors, short): each benchmark item that a document holds, with the errors of its best copy.
 
     Texts are compared as lower-case words; punctuation and white space do not
-    count.  Null, empty and very short items (under 30 characters) are not looked
-    for, and null or empty documents hold nothing.  Rows with a null id are left
+    count.  Of short items (under 30 characters) only exact copies between whole words
+    are found, and marked, since clean documents may hold them too.  Null and empty
+    items are not looked for, and null or empty documents hold nothing.  Rows with a null id are left
     out; repeated items with different ids are reported for each id.  Items are
     read in blocks of bounded size, with one pass over the documents per block.
     """
@@ -104,16 +109,16 @@ def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RA
 
     def search(block: int) -> DataFrame:
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        wanted = [(r.item_id, p) for r in rows if len(p := plain(r.text)) >= MIN_CHARS]
+        wanted = [(r.item_id, p) for r in rows if (p := plain(r.text))]
         sent = docs.sparkSession.sparkContext.broadcast(wanted)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             finder = ItemFinder(sent.value, error_rate) if sent.value else None
             for batch in batches if finder else ():
-                found = [(d, i, e) for d, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()) for i, e in finder.find(plain(t)).items()]
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], []))], ["doc_id", "item_id", "errors"])
+                found = [(d, i, e, int(short)) for d, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()) for (i, short), e in finder.find(plain(t)).items()]
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], [], []))], ["doc_id", "item_id", "errors", "short"])
 
-        return texts.mapInArrow(run, "doc_id long, item_id long, errors long")
+        return texts.mapInArrow(run, "doc_id long, item_id long, errors long, short long")
 
     found = reduce(DataFrame.unionByName, [search(b) for b in range(blocks)])
-    return found.groupBy("doc_id", "item_id").agg(F.min("errors").alias("errors"))
+    return found.groupBy("doc_id", "item_id").agg(F.min("errors").alias("errors"), (F.min("short") == 1).alias("short"))

@@ -42,3 +42,10 @@ def test_edited_items_are_found_and_others_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == want
     assert all(r.errors <= r.item_id % 5 for r in rows)
     assert contaminated(df, table.limit(0)).count() == contaminated(df.limit(0), table).count() == 0
+
+
+def test_short_items_are_found_as_whole_words_and_marked(spark):
+    texts = ["He asked: what is the capital of FRANCE?", "What is the capital of Frances", "what is the capitol of france", "see 4 2", "x4 2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "4 2"), (3, "?!")], "item_id long, text string")
+    assert {tuple(r) for r in contaminated(docs, items).collect()} == {(0, 1, 0, True), (3, 2, 0, True)}
