@@ -227,20 +227,39 @@ def latest_versions(rows: DataFrame, keys: Sequence[str] = ("entry_id",)) -> Dat
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def entry_history(ledger: DataFrame) -> DataFrame:
+def entry_history(ledger: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Every version of each entry with the time it held: from its posting to the next one's.
 
     Rows of one entry posted at the same time are one version, chosen as in
     :func:`latest_versions`, so the current versions are those of :func:`latest_entries`.
+    ``more`` names further columns to keep.
     """
     versions = latest_versions(ledger, ["entry_id", "posted_at"])
     following = F.lead("posted_at").over(Window.partitionBy("entry_id").orderBy("posted_at"))
     values = [c for c in ENTRY_COLUMNS if c != "posted_at"]
-    return versions.select(*values, F.col("posted_at").alias("valid_from"), following.alias("valid_to")).withColumn(
+    return versions.select(*more, *values, F.col("posted_at").alias("valid_from"), following.alias("valid_to")).withColumn(
         "is_current", F.col("valid_to").isNull()
     )
 
 
+def restated_month_totals(ledger: DataFrame, lag_days: int = 2) -> DataFrame:
+    """Per transaction month: entries and total when it was reported, and now.
+
+    A month is reported until ``lag_days`` into the next one; the versions valid right
+    after that are its reported ones.  A side without entries has 0 of them and no total.
+    """
+    month = F.trunc("txn_day", "month")
+    reported_at = F.date_add(F.add_months(month, 1), lag_days).cast("timestamp_ntz")
+    then = (F.col("valid_from") <= reported_at) & (F.col("is_current") | (F.col("valid_to") > reported_at))
+    sides = entry_history(ledger).where("txn_day is not null").select(yyyymm(F.col("txn_day")).alias("yyyymm"), "amount", then.alias("then"), F.col("is_current").alias("now"))
+    return sides.where(F.col("then") | F.col("now")).groupBy("yyyymm").agg(
+        F.count_if("then").alias("n_reported"),
+        F.sum(F.when(F.col("then"), F.col("amount"))).cast(EXACT_TOTAL).alias("total_reported"),
+        F.count_if("now").alias("n_now"),
+        F.sum(F.when(F.col("now"), F.col("amount"))).cast(EXACT_TOTAL).alias("total_now"),
+    )
+
+
 def latest_entries(ledger: DataFrame) -> DataFrame:
     """One row per ``entry_id``: its latest version across all tables (see :func:`latest_versions`)."""
     return latest_versions(ledger).select(*ENTRY_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagehand.functions.names import clean_name, shard_family, shard_period
@@ -46,6 +46,35 @@ def loaded_row_diff(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
     return sides.groupBy(*ROW).agg(F.sum("s").alias("n_source"), F.sum("l").alias("n_loaded")).where("n_source != n_loaded")
 
 
+def month_fingerprints(rows: DataFrame) -> DataFrame:
+    """Per (db, family, month): the number of rows and sums of two hashes of them, in no particular order.
+
+    Two months have the same fingerprint when they hold the same rows equally often;
+    that others share one is as good as impossible.  Each task sends on one row a month.
+    """
+    values = [c for c in ROW if c not in MONTH]
+    nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in values))  # hashes pass over nulls
+
+    def sums(seed: int) -> list[Column]:
+        h = F.xxhash64(F.lit(seed), nulls, *values)
+        # Halves of the hash add up without an overflow for two billion rows a month.
+        return [F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(h, 32))]
+
+    return rows.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("n_rows"), F.array(*sums(1), *sums(2)).alias("sums"))
+
+
+def changed_months(source: DataFrame, loaded: DataFrame) -> DataFrame:
+    """How each month stands, from the fingerprints of the source now and of what was loaded.
+
+    ``change`` is never_loaded, not_in_source, changed or unchanged.
+    """
+    both = source.withColumn("s", F.struct("n_rows", "sums")).select(*MONTH, "s").join(
+        loaded.withColumn("l", F.struct("n_rows", "sums")).select(*MONTH, "l"), MONTH, "full"
+    )
+    change = F.when(F.col("l").isNull(), "never_loaded").when(F.col("s").isNull(), "not_in_source").when(F.col("s") == F.col("l"), "unchanged")
+    return both.select(*MONTH, change.otherwise("changed").alias("change"))
+
+
 def text_widths(connections: DataFrame, column_types: DataFrame) -> DataFrame:
     """(engine, column_name, max_width) of the text columns that have a largest width on a database engine."""
     width = F.regexp_extract(F.upper(F.trim("column_type")), r"^(?:VAR)?CHAR\s*\(\s*([0-9]+)\s*\)$", 1)

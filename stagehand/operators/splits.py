@@ -73,3 +73,13 @@ def balanced_ranges(df: DataFrame, column: str, n: int, keys: tuple[str, ...] =
     return counts.select(
         *keys, (F.col("_below") + 1).alias("part"), F.get("_cuts", F.col("_below") - 1).alias("lower"), F.get("_cuts", F.col("_below")).alias("upper"), "n_rows"
     )
+
+
+def range_cuts(df: DataFrame, column: str, n: int) -> list[int]:
+    """At most ``n - 1`` values of ``column`` that part the rows of one table about evenly.
+
+    ``df`` may be an earlier copy of a database table; a read cut at these values covers
+    every row of the table as it is now.
+    """
+    ranges = balanced_ranges(df.withColumn("_table", F.lit(0)), column, n, keys=("_table",))
+    return sorted(r["upper"] for r in ranges.where("upper is not null").select("upper").collect())

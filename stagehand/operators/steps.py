@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagehand.functions.names import clean_name
+from stagehand.functions.sql_text import tables_in
 from stagehand.functions.variables import unknown_names
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
@@ -177,3 +178,42 @@ def jdbc_connection_urls(steps: DataFrame, connections: DataFrame) -> DataFrame:
         "driver",
         creds.alias("with_credentials"),
     )
+
+
+def overwritten_step_results(steps: DataFrame) -> DataFrame:
+    """Steps whose result a later step of their job erases before any step has read it.
+
+    An overwrite erases its target, except that on the warehouse one with partitions
+    keeps the others; dropping a warehouse table always erases it.
+    """
+    hive, mode = clean_name("dst_engine") == "hive", F.coalesce(clean_name("dst_mode"), F.lit("error"))
+    by_month = hive & (F.coalesce(F.size("dst_partition_by"), F.lit(0)) > 0)
+    current = current_steps(steps).select(
+        "step_id", "job_name", "step_no",
+        clean_name("src_engine").alias("src_engine"), clean_name("src_table").alias("src_table"),
+        clean_name("dst_engine").alias("target_engine"), clean_name("dst_table").alias("target_table"),
+        ((hive & F.coalesce("dst_drop_table", F.lit(False))) | ((mode == "overwrite") & ~by_month)).alias("erases"),
+    )
+    target = ["job_name", "target_engine", "target_table"]
+    results = current.select("step_id", *target, "step_no")
+    erasing = current.where("erases").select(*target, F.col("step_no").alias("erased_at"), F.col("step_id").alias("eraser"))
+    first = results.join(erasing, target).where("erased_at > step_no").groupBy("step_id", *target, "step_no").agg(
+        F.min(F.struct("erased_at", "eraser")).alias("by")
+    )
+    readers = current.select("job_name", F.col("src_engine").alias("target_engine"), F.col("src_table").alias("target_table"), F.col("step_no").alias("read_at"))
+    read = first.join(readers, target).where("read_at > step_no and read_at <= by.erased_at").select("step_id")
+    return first.join(read, "step_id", "left_anti").select("step_id", *target, F.col("by.eraser").alias("erased_by"))
+
+
+def step_sql_table_refs(rendered: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per run and step, each table its SQL reads and whether the catalog lists it exactly once.
+
+    ``rendered`` has the texts of each run's steps.  A table without a database belongs
+    to that of the step's source table.
+    """
+    texts = rendered.where("src_sql is not null").withColumn("t", F.explode(tables_in(F.col("src_sql"))))
+    db = F.coalesce("t.db", F.lower(F.trim(F.substring_index("src_table", ".", 1))))
+    refs = texts.select("run_id", "step_id", F.concat_ws(".", db, "t.name").alias("table_ref")).distinct()
+    listed = listing.groupBy(F.concat_ws(".", clean_name("db_name"), clean_name("table_name")).alias("table_ref")).agg(F.count(F.lit(1)).alias("n"))
+    n = F.coalesce("n", F.lit(0))
+    return refs.join(listed, "table_ref", "left").select("run_id", "step_id", "table_ref", n.alias("n_matches"), (n == 1).alias("listed"))

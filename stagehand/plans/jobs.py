@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from stagehand.operators import ledger, runs, steps
 from stagehand.operators.catalog import shards
+from stagehand.operators.reconcile import changed_months, month_fingerprints, shard_rows
 from stagehand.plans import loads
-from stagehand.plans.transfer import Source, Step, read_chain, read_step, results_frame, run_job
+from stagehand.plans.journal import RunJournal
+from stagehand.plans.publishing import run_and_publish
+from stagehand.plans.transfer import Destination, Source, Step, read_chain, read_step, results_frame, run_job, run_steps
 from stagehand.session import read_table
 from stagehand.sinks.warehouse import write_table
-from stagehand.sources.engines import ExtractEngine, WarehouseEngine
+from stagehand.sources.engines import ExtractEngine, WarehouseEngine, quoted_name
 from stagehand.sources.extract import ExtractCatalog
 from stagehand.functions.variables import bind_variables, render, unknown_variable
 from stagehand.sources.jdbc import load_profiles
@@ -56,6 +59,20 @@ full join (select account_id, count(*) as n_second, cast(sum(amount) as decimal(
 using (account_id)
 """
 
+BOUND_SQL = """
+select entry_id, account_id, amount, txn_day, status, cast(:status as string) as label
+from identifier(:table) where txn_day >= :day and status <> :status
+"""
+MONTH_SUMS_SQL = """
+select db_name, family, yyyymm, count(*) as n_rows, cast(sum(amount) as decimal(38,2)) as total
+from ledger_shards where yyyymm <= :last group by db_name, family, yyyymm
+"""
+FAMILY_SUMS_SQL = """
+select db_name, family, 'all' as yyyymm, sum(n_rows) as n_rows, cast(sum(total) as decimal(38,2)) as total
+from {months} group by db_name, family
+"""
+
+GATHERED = ["entry_id", "db_name", "table_name", "account_id", "amount", "txn_day", "posted_at", "status"]
 ENTRY_OUTPUT = ["entry_id", "account_id", "amount", "txn_day", "posted_at", "status", "currency", "memo", "detail", "tags"]
 
 
@@ -187,10 +204,9 @@ def staged_monthly_report(
     """
     staging = scoped("staged_rows", data_dir)
     report = scoped("monthly_report", data_dir)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
     not_reversed = F.col("status").isNotNull() & (F.col("status") != "REVERSED")
     loads.load_monthly_family(
-        extract_of(spark, data_dir), _listing(spark, data_dir), family, run_date, staging, backfill, row_filter=not_reversed
+        extract_of(spark, data_dir), _listing(spark, data_dir), family, run_date, staging, backfill, row_filter=not_reversed, drop_table=True
     )
     d = dt.date.fromisoformat(run_date)
     month = (d.replace(day=1) - dt.timedelta(days=1)).strftime("%Y%m")
@@ -226,8 +242,7 @@ def shard_copy_last_month(spark: SparkSession, data_dir: str, family: str = MONT
 def upsert_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ledger extracts merged into an empty table keyed by entry_id, latest version kept."""
     target = scoped("ledger_entries", data_dir)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    loads.merge_latest_entries(read_table(spark, data_dir, "ledger_rows"), target, scoped("ledger_entries_merge", data_dir))
+    loads.merge_latest_entries(read_table(spark, data_dir, "ledger_rows"), target, scoped("ledger_entries_merge", data_dir), start_empty=True)
     return spark.table(target).select(*ENTRY_OUTPUT[:-2])
 
 
@@ -239,6 +254,82 @@ def ledger_entry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(target)
 
 
+def incremental_entry_history(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """The history of ledger entries, taken in a group of source tables at a time instead of rebuilt."""
+    target, rows = scoped("entry_history_by_month", data_dir), read_table(spark, data_dir, "ledger_rows")
+    for i in range(batches):
+        batch = rows.where(F.pmod(F.xxhash64("db_name", "table_name"), F.lit(batches)) == i)
+        loads.update_entry_history(batch, target, scoped("entry_history_merge", data_dir), start_empty=i == 0)
+    return spark.table(target).drop("db_name", "table_name", "posted_month")
+
+
+def changed_source_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which loaded months have changed at the source since, also where row count and total still agree."""
+    table = scoped("month_fingerprints", data_dir)
+    loads.record_fingerprints(read_table(spark, data_dir, "loaded_rows"), table, start_empty=True)
+    now = month_fingerprints(shard_rows(read_table(spark, data_dir, "ledger_rows")))
+    return changed_months(now, loads.loaded_fingerprints(spark, table))
+
+
+def bound_parameter_query(
+    spark: SparkSession, data_dir: str, table: str | None = None, day: str = "2021-01-01", status: str | None = 'it\'s $DAY; -- "x"'
+) -> DataFrame:
+    """Rows of a warehouse table from a day on, except those with a status; all three are parameters of the SQL.
+
+    ``status`` may hold anything, such as quotes or SQL: it is only compared.
+    """
+    rows = read_table(spark, data_dir, "ledger_rows")
+    if table is None:
+        first = rows.agg(F.min(F.struct("db_name", "table_name")).alias("t")).first()["t"]
+        table = ".".join(first or ("", ""))
+    db, _, name = table.partition(".")
+    view = quoted_name(table)
+    rows.where((F.col("db_name") == db) & (F.col("table_name") == name)).createOrReplaceTempView(view)
+    args = {"table": view, "day": dt.date.fromisoformat(day), "status": status}
+    return WarehouseEngine(spark).query(BOUND_SQL, args=args)
+
+
+def gather_databases(spark: SparkSession, data_dir: str, run: str, stop_after: int | None = None) -> DataFrame:
+    """The ledger rows of all databases in one warehouse table, one appending step per database.
+
+    ``run`` names this run of the job.  Called again for the same run, in any session, the
+    job goes on with its first unfinished step; a finished one adds nothing.
+    ``stop_after`` ends it after so many steps.
+    """
+    target, journal = scoped("gathered_rows", data_dir), RunJournal(spark, "gather_databases", os.path.abspath(data_dir), run)
+    rows = read_table(spark, data_dir, "ledger_rows")
+    if not journal.entries():
+        write_table(rows.select(*GATHERED).limit(0), target, mode="overwrite", drop_table=True, keep_decimals=True)
+    rows.createOrReplaceTempView("ledger_extract")
+    names = [r[0] for r in rows.select("db_name").distinct().orderBy("db_name").collect()]  # one per source database
+    sql = f"select {', '.join(GATHERED)} from ledger_extract where db_name = :db"
+    steps = [
+        Step(i, i, f"database {i}", Source("hive", "ledger_extract", sql, args={"db": db}), Destination("hive", target, "append", keep_decimals=True))
+        for i, db in enumerate(names, 1)
+    ]
+    for result in run_steps(steps[:stop_after], {"hive": WarehouseEngine(spark)}, journal):
+        if result.error:
+            raise RuntimeError(f"step {result.name} failed: {result.error}")
+    spark.catalog.refreshTable(target)  # another session may have written the last steps
+    return spark.table(target)
+
+
+def publish_family_totals(spark: SparkSession, data_dir: str, last_month: str = "999999", engine: WarehouseEngine | None = None) -> DataFrame:
+    """Totals of each family by month, then over all months, shown through one view once both are done.
+
+    Months after ``last_month`` are left out.  If a step fails, the view shows the results of the run before.
+    """
+    shard_rows(read_table(spark, data_dir, "ledger_rows")).createOrReplaceTempView("ledger_shards")
+    months, families, view = (scoped(n, data_dir) for n in ("family_months", "family_sums", "family_totals"))
+    steps = [
+        Step(1, 1, "months", Source("hive", "ledger_shards", MONTH_SUMS_SQL, args={"last": last_month}), Destination("hive", months, keep_decimals=True)),
+        Step(2, 2, "families", Source("hive", months, FAMILY_SUMS_SQL.format(months=months)), Destination("hive", families, keep_decimals=True)),
+    ]
+    both = f"select * from {months} union all select * from {families}"
+    run_and_publish(spark, steps, {"hive": engine or WarehouseEngine(spark)}, view, both)
+    return spark.table(view)
+
+
 def monthly_step_query(
     spark: SparkSession, data_dir: str, family: str = MONTHLY_FAMILY, run_date: str = RUN_DATE, backfill: bool = True
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stagehand.functions.dates import shift_days as _shift_days
 from stagehand.functions.dates import shift_months as _shift_months
 from stagehand.functions.dates import strftime
-from stagehand.operators import catalog, coerce, ledger, lineage, reconcile, runs, steps
+from stagehand.operators import catalog, coerce, columns, ledger, lineage, reconcile, runs, steps
 from stagehand.operators.splits import balanced_ranges, range_split_counts
 from stagehand.session import read_table
 
@@ -341,3 +341,23 @@ def stale_downstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_read_ranges(spark: SparkSession, data_dir: str, column: str = SPLIT_COLUMN, n: int = 3) -> DataFrame:
     """Ranges that split a parallel read of each source table into about equal parts."""
     return balanced_ranges(_t(spark, data_dir, "ledger_rows"), column, n)
+
+
+def restated_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's ledger total when it was reported, and now, after late rows and corrections."""
+    return ledger.restated_month_totals(_t(spark, data_dir, "ledger_rows"))
+
+
+def shard_column_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the columns of each table of a monthly family fit into one table."""
+    return columns.shard_column_plan(_t(spark, data_dir, "catalog_listing"), _t(spark, data_dir, "catalog_columns"))
+
+
+def overwritten_step_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps whose result is erased within their job before any step has read it."""
+    return steps.overwritten_step_results(_t(spark, data_dir, "job_steps"))
+
+
+def step_sql_table_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that each run's step SQL reads, checked against the catalog listing."""
+    return steps.step_sql_table_refs(render_step_sql(spark, data_dir), _t(spark, data_dir, "catalog_listing"))

@@ -20,26 +20,35 @@ import datetime as dt
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from typing import Any
+from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stagehand.functions.sql_text import table_refs
+from stagehand.operators.columns import family_columns, with_common_types
 from stagehand.operators.runs import render_step_sql, resolve_step_sources
 from stagehand.sinks.warehouse import SelfOverwriteError
 from stagehand.sources.engines import Engine
 from stagehand.sources.jdbc import replace_names
 
+if TYPE_CHECKING:
+    from stagehand.plans.journal import RunJournal
+
 
 @dataclass(frozen=True)
 class Source:
-    """Where a step reads: ``table`` is ``db.table`` and names the database."""
+    """Where a step reads: ``table`` is ``db.table`` and names the database.
+
+    ``args`` are the values of ``:name`` markers in warehouse SQL.
+    """
 
     engine: str
     table: str
     sql: str
     table_type: str = "X"
     jdbc: dict[str, Any] = field(default_factory=dict)
+    args: dict[str, Any] | None = None
 
 
 @dataclass(frozen=True)
@@ -55,6 +64,7 @@ class Destination:
     drop_table: bool = False
     hive_version: str | None = None
     jdbc: dict[str, Any] = field(default_factory=dict)
+    keep_decimals: bool = False
 
 
 @dataclass(frozen=True)
@@ -122,19 +132,31 @@ def point_sql_at(sql: str, family: str, table: str) -> str:
     """Make a monthly step's SQL read ``table`` instead of its family's name.
 
     With ``$table`` in the SQL, that alone is replaced.  Otherwise the family name
-    is, where it stands as a whole identifier: as a table, qualified or not, or
-    before a column.  Longer names, literals and comments are left alone.
+    is: as a table, qualified or not, or before a column.  Longer names, literals and
+    comments are left alone.
     """
     if SOURCE_TABLE.search(sql):
         return SOURCE_TABLE.sub(lambda _: table, sql)
+    return rename_table(sql, family, table)
+
+
+def rename_table(sql: str, family: str, table: str) -> str:
+    """``sql`` with ``table`` in the place of ``family``, both ``db.name``, wherever that stands as a whole name."""
     db, _, name = family.partition(".")
     _, _, tname = table.partition(".")
     whole = rf"(?<![\w$.])(?P<db>{re.escape(db)}\.)?{re.escape(name)}(?![\w$])"
     return replace_names(sql, whole, lambda m: table if m["db"] else tname)
 
 
-def read_step(step: Step, engines: dict[str, Engine], reads: list[tuple[str, str]] | None = None) -> DataFrame:
-    """The step's source rows; monthly steps read each resolved table and stamp its period."""
+def read_step(
+    step: Step, engines: dict[str, Engine], reads: list[tuple[str, str]] | None = None, columns: dict[str, str] | None = None
+) -> DataFrame:
+    """The step's source rows; monthly steps read each resolved table and stamp its period.
+
+    The tables of a monthly step must give the same columns, unless ``columns`` has the
+    common type of each (see :func:`stagehand.operators.columns.family_columns`): then a
+    column that a table lacks is filled with nulls.
+    """
     src = step.source
     if src.table_type not in ("M", "X"):
         raise ValueError(f"step {step.name}: unknown table type {src.table_type!r}; expected M or X")
@@ -144,17 +166,18 @@ def read_step(step: Step, engines: dict[str, Engine], reads: list[tuple[str, str
     db = src.table.partition(".")[0] or None
     if src.table_type != "M":
         sql = SOURCE_TABLE.sub(lambda _: src.table, src.sql)
-        return engine.query(sql, db=db, tables=[src.table], options=src.jdbc)
+        return engine.query(sql, db=db, tables=[src.table], options=src.jdbc, args=src.args)
     if not reads:
         raise RuntimeError(f"step {step.name}: no table resolved for its period")
     parts = []
     for table, period in reads:
         full = table if "." in table else f"{db}.{table}"
         sql = point_sql_at(src.sql, src.table, full)
-        parts.append(engine.query(sql, db=db, tables=[full], options=src.jdbc).withColumn("yyyymm", F.lit(period)))
+        rows = engine.query(sql, db=db, tables=[full], options=src.jdbc, args=src.args)
+        parts.append((rows if columns is None else with_common_types(rows, columns)).withColumn("yyyymm", F.lit(period)))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=columns is not None)
     return out
 
 
@@ -173,10 +196,22 @@ def read_chain(steps: Iterable[tuple[Step, list[tuple[str, str]]]], engines: dic
     return out
 
 
+def tables_read(step: Step, reads: Iterable[str] = ()) -> set[str]:
+    """Every name, in lower case, by which a step's SQL or its resolved monthly tables may mean a table to write to."""
+    db = step.source.table.partition(".")[0]
+    names = {step.source.table, *(t if "." in t else f"{db}.{t}" for t in reads)}
+    for own, name in table_refs(SOURCE_TABLE.sub(lambda _: step.source.table, step.source.sql)):
+        names.add(f"{own or db}.{name}")
+        if own:  # a schema of the step's own database
+            names.add(f"{db}.{own}.{name}")
+    return {n.lower() for n in names}
+
+
 def write_step(df: DataFrame, step: Step, engines: dict[str, Engine], reads: Iterable[str] = ()) -> int | None:
     """Write a step's rows to its destination and return how many were written.
 
-    ``reads`` names the tables a monthly step resolved to; none of them may be replaced.
+    A table that the step reads, by its SQL or as one of the resolved tables in
+    ``reads``, is never replaced: a database would empty it before it is read.
     """
     dst = step.destination
     if dst is None:
@@ -184,13 +219,11 @@ def write_step(df: DataFrame, step: Step, engines: dict[str, Engine], reads: Ite
     if dst.engine not in engines:
         raise ValueError(f"step {step.name}: unknown engine {dst.engine!r}")
     replacing = dst.drop_table or (dst.mode or "").strip().lower() == "overwrite"
-    db = step.source.table.partition(".")[0]
-    sources = {step.source.table, *(t if "." in t else f"{db}.{t}" for t in reads)}
-    if replacing and dst.engine == step.source.engine and dst.table in sources:
+    if replacing and dst.engine == step.source.engine and dst.table.lower() in tables_read(step, reads):
         raise SelfOverwriteError(f"step {step.name} would overwrite {dst.table}, which it reads")
     obs = Observation(f"step_{step.step_id}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    engines[dst.engine].write(
+    written = engines[dst.engine].write(
         observed,
         dst.table,
         dst.mode,
@@ -199,12 +232,47 @@ def write_step(df: DataFrame, step: Step, engines: dict[str, Engine], reads: Ite
         num_partitions=dst.num_partitions,
         drop_table=dst.drop_table,
         hive_version=dst.hive_version,
+        keep_decimals=dst.keep_decimals,
         jdbc=dst.jdbc,
     )
+    # Without a write there is no count to wait for.
+    return int(obs.get["rows"]) if written else 0
+
+
+def run_step(
+    step: Step, engines: dict[str, Engine], reads: list[tuple[str, str]], preview: int = 0, columns: dict[str, str] | None = None
+) -> StepResult:
+    """Read and write one step; an error becomes a FAILED result."""
+    started = dt.datetime.now()
+    tables = [t for t, _ in reads]
+    result = StepResult(step.step_id, step.step_no, step.name, "FAILED", tables, None, started_at=started)
     try:
-        return int(obs.get["rows"])
-    except Exception:
-        return None
+        df = read_step(step, engines, reads, columns)
+        result.preview = df.limit(preview).collect() if preview > 0 else []
+        result.rows_written = write_step(df, step, engines, tables)
+        result.status, result.tables_read = "SUCCEEDED", tables or [step.source.table]
+    except Exception as exc:
+        result.error = f"{type(exc).__name__}: {exc}"
+    result.ended_at = dt.datetime.now()
+    return result
+
+
+def run_steps(steps: Iterable[Step], engines: dict[str, Engine], journal: RunJournal | None = None) -> list[StepResult]:
+    """Run steps in order until one fails; one result per step attempted.
+
+    With a ``journal`` of the run, steps that it has as done are not run again, so a run
+    that stopped goes on with its first unfinished step.
+    """
+    results: list[StepResult] = []
+    for step in steps:
+        if journal is not None and not journal.begin(step, engines):
+            continue
+        results.append(run_step(step, engines, []))
+        if results[-1].status != "SUCCEEDED":
+            break
+        if journal is not None:
+            journal.end(step, results[-1].rows_written)
+    return results
 
 
 def run_job(
@@ -214,6 +282,8 @@ def run_job(
     listing: DataFrame,
     engines: dict[str, Engine],
     preview: int = 0,
+    journal: RunJournal | None = None,
+    catalog_columns: DataFrame | None = None,
 ) -> list[StepResult]:
     """Run every current step of the requested job, in ``step_no`` order.
 
@@ -221,7 +291,9 @@ def run_job(
     backfill, requested_at``).  Returns one result per step attempted; the
     first failure ends the job.  With ``preview`` > 0 each result also keeps
     up to that many rows of the step's extract for a quick look; this reads
-    the source once more and does not change what is written.
+    the source once more and does not change what is written.  With a ``journal``
+    the run goes on after the steps it has as done.  With ``catalog_columns``, the
+    columns of each listed table, monthly tables with drifted columns are united.
     """
     marked = steps.withColumn("src_sql", F.regexp_replace("src_sql", r"\$table\b", TABLE_MARK))
     rendered = {r["step_id"]: r for r in render_step_sql(request, marked).collect()}
@@ -237,29 +309,20 @@ def run_job(
     results: list[StepResult] = []
     for sid in sorted(current, key=lambda s: (current[s]["step_no"], s)):
         row, text = current[sid], rendered[sid]
-        name = row["step_name"]
-        started = dt.datetime.now()
         if text["error"]:
-            results.append(StepResult(sid, row["step_no"], name, "FAILED", [], None, text["error"], started_at=started, ended_at=dt.datetime.now()))
+            now = dt.datetime.now()
+            results.append(StepResult(sid, row["step_no"], row["step_name"], "FAILED", [], None, text["error"], started_at=now, ended_at=now))
             break
-        step = step_from_row(row, text)
-        reads = sources.get(sid, [])
-        try:
-            df = read_step(step, engines, reads)
-            sample = df.limit(preview).collect() if preview > 0 else []
-            written = write_step(df, step, engines, [t for t, _ in reads])
-            tables = [t for t, _ in reads] or [step.source.table]
-            results.append(
-                StepResult(sid, step.step_no, name, "SUCCEEDED", tables, written, preview=sample, started_at=started, ended_at=dt.datetime.now())
-            )
-        except Exception as exc:
-            results.append(
-                StepResult(
-                    sid, step.step_no, name, "FAILED", [t for t, _ in reads], None, f"{type(exc).__name__}: {exc}",
-                    started_at=started, ended_at=dt.datetime.now(),
-                )
-            )
+        step, reads = step_from_row(row, text), sources.get(sid, [])
+        if journal is not None and not journal.begin(step, engines):
+            continue
+        monthly = catalog_columns is not None and len(reads) > 1
+        columns = family_columns(listing, catalog_columns, step.source.table) if monthly else None
+        results.append(run_step(step, engines, reads, preview, columns))
+        if results[-1].status != "SUCCEEDED":
             break
+        if journal is not None:
+            journal.end(step, results[-1].rows_written)
     return results
 
 

@@ -14,6 +14,7 @@ written with ``insertInto`` after aligning columns by name.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 
@@ -144,14 +145,15 @@ def write_table(
     hive_version: str | None = None,
     keep_decimals: bool = False,
     legacy_decimals: bool = False,
-) -> str:
-    """Write ``df`` to warehouse table ``table`` and return the table name.
+) -> bool:
+    """Write ``df`` to warehouse table ``table``; False if mode ``ignore`` found the table and wrote nothing.
 
     * ``mode``: ``append``, ``overwrite``, ``ignore`` or ``error`` (default).
     * ``table_format``: storage format; Parquet output is made readable for
       Hive readers (decimals to double; dates to text for Hive < 1.2.0).
     * ``partition_by``: column name(s); an overwrite then replaces only the
-      partitions present in ``df``.
+      partitions present in ``df``, also of a table that the catalog has forgotten.
+      Partitions that ``df`` has no rows for are emptied with :func:`clear_partitions`.
     * ``num_partitions``: most writing tasks, and so files, of each partition
       folder, or of the whole table without partitions.  Rows are spread evenly,
       so one large month does not land in a single task.
@@ -166,14 +168,15 @@ def write_table(
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
     out = hive_compatible(df, table_format, hive_version, keep_decimals or legacy_decimals)
-    exists = spark.catalog.tableExists(table)
+    if drop_table or (mode == "overwrite" and not parts):
+        exists = spark.catalog.tableExists(table)
+    else:
+        exists = find_table(out, table, table_format or "parquet", parts)
     if exists and (drop_table or mode == "overwrite") and reads_table(out, table):
         raise SelfOverwriteError(f"refusing to overwrite or drop {table}: the data being written reads it")
     if exists and drop_table:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         exists = False
-    elif not exists and not drop_table and mode != "overwrite":
-        exists = _register_files(out, table, table_format or "parquet", parts)
     if num_partitions and parts:
         # Each partition folder is written by up to this many tasks of its own.
         out = out.withColumn("_writer", F.monotonically_increasing_id() % int(num_partitions)).repartition(*parts, "_writer").drop("_writer")
@@ -186,20 +189,27 @@ def write_table(
         return _write(out, spark, table, mode, table_format, parts, exists)
 
 
-def _register_files(df: DataFrame, table: str, table_format: str, parts: list[str]) -> bool:
-    """List ``table`` in the catalog again if its folder still holds files; whether it did.
+def find_table(df: DataFrame, table: str, table_format: str = "parquet", partition_by: str | Sequence[str] | None = None) -> bool:
+    """Whether ``table`` exists, listing it in the catalog again if only its files are left.
 
-    Only ``overwrite`` and ``drop_table`` may replace files, also those of a table
-    that the catalog has forgotten.
+    A catalog that lives in memory forgets its tables between sessions; their files
+    stay.  ``df`` has the columns that the table is expected to have.  Only an overwrite
+    of a whole table and ``drop_table`` may replace such files.
     """
-    spark, location = df.sparkSession, default_location(df.sparkSession, table)
+    spark, parts = df.sparkSession, _partition_list(partition_by)
+    if spark.catalog.tableExists(table):
+        return True
+    location = default_location(spark, table)
     try:
-        spark.read.format(table_format).load(location)
+        stored = spark.read.format(table_format).load(location).schema
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    # Only these formats keep the types of their columns; those of partition columns are guessed from folder names.
+    own = [f for f in (stored if table_format in ("parquet", "orc") else df.schema).fields if f.name not in parts]
+    fields = own + [df.schema[p] for p in parts]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     by = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
     spark.sql(f"CREATE TABLE {table} ({columns}) USING {table_format} {by} LOCATION '{location}'")
     if parts:
@@ -207,7 +217,31 @@ def _register_files(df: DataFrame, table: str, table_format: str, parts: list[st
     return True
 
 
-def _write(out: DataFrame, spark: SparkSession, table: str, mode: str, table_format: str, parts: list[str], exists: bool) -> str:
+def clear_partitions(table: str, stale: DataFrame) -> None:
+    """Empty those partitions of ``table`` whose values are rows of ``stale``, which has the partition columns."""
+    spark, parts = stale.sparkSession, stale.columns
+    held = spark.table(table)
+    found = held.join(stale, parts, "left_semi").select(*parts).distinct().collect()
+    if not found:
+        return
+    view = f"_stagehand_no_rows_{uuid.uuid4().hex}"
+    spark.createDataFrame([], held.drop(*parts).schema).createOrReplaceTempView(view)
+    try:
+        for row in found:
+            values = ", ".join(f"`{p}` = {_literal(row[p])}" for p in parts)
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({values}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def _literal(value: object) -> str:
+    """A partition value as SQL."""
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _write(out: DataFrame, spark: SparkSession, table: str, mode: str, table_format: str, parts: list[str], exists: bool) -> bool:
     if not exists:
         # Created at an explicit location, so that an overwrite also replaces the
         # files of a table that the catalog has forgotten, partitions included.
@@ -216,18 +250,18 @@ def _write(out: DataFrame, spark: SparkSession, table: str, mode: str, table_for
             writer = writer.partitionBy(*parts)
         with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
             writer.saveAsTable(table)
-        return table
+        return True
     if mode == "error":
         raise TableExistsError(f"table {table} already exists")
     if mode == "ignore":
-        return table
+        return False
     aligned = _aligned(out, spark, table)
     if mode == "overwrite":
         with dynamic_partition_overwrite(spark):
             aligned.write.insertInto(table, overwrite=True)
     else:
         aligned.write.insertInto(table, overwrite=False)
-    return table
+    return True
 
 
 def publish_view(spark: SparkSession, table: str, view: str) -> str:

@@ -3,7 +3,8 @@
 Each step names an engine: ``hive`` is the Spark session catalog, and any
 other name is a JDBC database described by a connection profile.  An engine
 runs a step's SQL (inside the database, as a derived table) and writes a
-DataFrame to one of its tables.  :class:`ExtractEngine` serves reads from a
+DataFrame to one of its tables; ``write`` returns False if the save mode kept an
+existing table as it was.  :class:`ExtractEngine` serves reads from a
 combined extract instead of a live database, with the same interface, for
 archived extracts or when the database cannot be reached.
 """
@@ -14,10 +15,12 @@ import re
 from collections.abc import Iterable
 from typing import Any, Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from stagehand.sinks.jdbc import write_jdbc, write_options
-from stagehand.sinks.warehouse import write_table
+from stagehand.sinks.jdbc import split_target, write_jdbc, write_options
+from stagehand.sinks.warehouse import validate_mode, write_table
 from stagehand.sources.extract import ExtractCatalog
 from stagehand.sources.jdbc import ConnectionProfile, derived_table, read_options, read_query, replace_names, strip_statement
 
@@ -25,9 +28,13 @@ from stagehand.sources.jdbc import ConnectionProfile, derived_table, read_option
 class Engine(Protocol):
     name: str
 
-    def query(self, sql: str, db: str | None = None, tables: Iterable[str] = (), options: dict[str, Any] | None = None) -> DataFrame: ...
+    def query(
+        self, sql: str, db: str | None = None, tables: Iterable[str] = (), options: dict[str, Any] | None = None, args: dict[str, Any] | None = None
+    ) -> DataFrame: ...
 
-    def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> None: ...
+    def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> bool: ...
+
+    def row_count(self, table: str) -> int: ...
 
 
 class WarehouseEngine:
@@ -38,11 +45,25 @@ class WarehouseEngine:
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
-    def query(self, sql: str, db: str | None = None, tables: Iterable[str] = (), options: dict[str, Any] | None = None) -> DataFrame:
-        return self.spark.sql(strip_statement(sql))
-
-    def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> None:
-        write_table(
+    def query(
+        self, sql: str, db: str | None = None, tables: Iterable[str] = (), options: dict[str, Any] | None = None, args: dict[str, Any] | None = None
+    ) -> DataFrame:
+        """Run SQL over warehouse tables.
+
+        ``args`` are the values of its ``:name`` markers.  They are never read as SQL, so they
+        may hold anything; ``IDENTIFIER(:name)`` takes the name of a table (see :func:`quoted_name`).
+        """
+        return self.spark.sql(strip_statement(sql), args=args)
+
+    def row_count(self, table: str) -> int:
+        """Rows of a table now, those written by other sessions included; 0 without such a table."""
+        if not self.spark.catalog.tableExists(table):
+            return 0
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table).count()
+
+    def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> bool:
+        return write_table(
             df,
             table,
             mode=mode,
@@ -63,14 +84,35 @@ class JdbcEngine:
         self.profile = profile
         self.name = profile.engine
 
-    def query(self, sql: str, db: str | None = None, tables: Iterable[str] = (), options: dict[str, Any] | None = None) -> DataFrame:
+    def query(
+        self, sql: str, db: str | None = None, tables: Iterable[str] = (), options: dict[str, Any] | None = None, args: dict[str, Any] | None = None
+    ) -> DataFrame:
         if not db:
             raise ValueError("a JDBC query needs the database name")
+        _refuse_args(args)
         return read_query(self.spark, self.profile, db, sql, options)
 
-    def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> None:
+    def has_table(self, table: str) -> bool:
+        """Whether the database can read ``db.table``."""
+        db, name = split_target(table)
+        try:
+            read_query(self.spark, self.profile, db, f"select 1 as found from {name} where 1 = 0", {"single_connection": True})
+        except (Py4JJavaError, PySparkException):
+            return False  # each database has an error of its own for this; a lost connection shows again in the write
+        return True
+
+    def row_count(self, table: str) -> int:
+        db, name = split_target(table)
+        if not self.has_table(table):
+            return 0
+        return int(read_query(self.spark, self.profile, db, f"select count(*) as n from {name}", {"single_connection": True}).first()[0])
+
+    def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> bool:
+        if validate_mode(mode) == "ignore" and self.has_table(table):
+            return False
         jdbc = dict(options.get("jdbc") or {})
         write_jdbc(df, self.profile, table, mode, jdbc, jdbc.pop("column_types", None))
+        return True
 
 
 class ExtractEngine:
@@ -110,7 +152,13 @@ class ExtractEngine:
         """Rows of this engine's table ``db.table`` (one a step wrote, or a mounted source)."""
         return self.spark.table(self.resolve(table))
 
-    def query(self, sql: str, db: str | None = None, tables: Iterable[str] = (), options: dict[str, Any] | None = None) -> DataFrame:
+    def row_count(self, table: str) -> int:
+        return self.table(table).count() if self.spark.catalog.tableExists(self.resolve(table)) else 0
+
+    def query(
+        self, sql: str, db: str | None = None, tables: Iterable[str] = (), options: dict[str, Any] | None = None, args: dict[str, Any] | None = None
+    ) -> DataFrame:
+        _refuse_args(args)
         if self.profile is not None:
             # The options a live read of this engine would use; this enforces the
             # connection cap and the credential rule before anything runs.
@@ -132,19 +180,15 @@ class ExtractEngine:
         if db:
             self.spark.catalog.setCurrentDatabase(self.namespace(db))
         try:
-            ranges = range_predicates(options or {})
-            if not ranges:
-                return self.spark.sql(f"SELECT * FROM {derived_table(text)}")
-            # One derived-table query per range, as a ranged JDBC read sends them.
-            parts = [self.spark.sql(f"SELECT * FROM {derived_table(text)} WHERE {cond}") for cond in ranges]
+            rows = self.spark.sql(f"SELECT * FROM {derived_table(text)}")
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        # The query runs once; a ranged read then leaves each task one range of the column.
+        split = {k.lower().replace("_", ""): v for k, v in (options or {}).items() if v not in (None, "")}
+        column, n = split.get("partitioncolumn"), int(split.get("numpartitions") or 1)
+        return rows.repartitionByRange(n, column) if column and n > 1 else rows
 
-    def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> None:
+    def write(self, df: DataFrame, table: str, mode: str | None, **options: Any) -> bool:
         target = self.resolve(table)
         jdbc = dict(options.get("jdbc") or {})
         if self.profile is not None:
@@ -152,29 +196,17 @@ class ExtractEngine:
             jdbc = {"num_partitions": opts.get("numPartitions"), "batchsize": opts.get("batchsize")}
         writers = jdbc.get("num_partitions")
         out = df.repartition(int(writers)) if writers else df
-        write_table(out, target, mode=mode, keep_decimals=True, drop_table=bool(options.get("drop_table")))
+        return write_table(out, target, mode=mode, keep_decimals=True, drop_table=bool(options.get("drop_table")))
 
 
-def range_predicates(options: dict[str, Any]) -> list[str]:
-    """WHERE clauses of a ranged parallel read, one per task, as Spark's JDBC source cuts them.
+def _refuse_args(args: dict[str, Any] | None) -> None:
+    if args:
+        raise ValueError("a database query takes no parameters; fill run-date variables into its text instead")
 
-    Keys below the first cut and null keys go to the first range and keys
-    above the last cut to the last, so every row is read exactly once.
-    """
-    opts = {k.lower().replace("_", ""): v for k, v in options.items() if v not in (None, "")}
-    column, n = opts.get("partitioncolumn"), int(opts.get("numpartitions") or 1)
-    if not column or n < 2 or "lowerbound" not in opts or "upperbound" not in opts:
-        return []
-    lower, upper = int(opts["lowerbound"]), int(opts["upperbound"])
-    stride = upper // n - lower // n
-    if stride <= 0:
-        return []
-    cuts = [lower + i * stride for i in range(1, n)]
-    col = f"`{column}`"
-    preds = [f"{col} < {cuts[0]} OR {col} IS NULL"]
-    preds += [f"{col} >= {cuts[i - 1]} AND {col} < {cuts[i]}" for i in range(1, n - 1)]
-    preds.append(f"{col} >= {cuts[-1]}")
-    return preds
+
+def quoted_name(*parts: str) -> str:
+    """A table name for ``IDENTIFIER(:name)`` that names just this table, whatever characters it holds."""
+    return ".".join("`" + p.replace("`", "``") + "`" for p in parts)
 
 
 def _is_table(spark: SparkSession, table: str) -> bool:

@@ -13,12 +13,14 @@ joins and aggregates in it never leave the database.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stagehand.functions.sql_text import takes_fixed_rows
+
 # Spark's JDBC option names for the step and profile fields.
 OPTION_NAMES = {
     "num_partitions": "numPartitions",
@@ -153,12 +155,12 @@ def jdbc_options(profile: ConnectionProfile, db: str, options: dict[str, Any]) -
 def read_options(profile: ConnectionProfile, db: str, sql: str, step_options: dict[str, Any] | None = None) -> dict[str, str]:
     """All options of a parallel JDBC read of ``sql`` in database ``db``.
 
-    A ranged read runs the query once per range.  A step whose query takes a fixed
-    number of rows (``LIMIT``, ``TOP`` or ``FETCH FIRST``) must set ``single_connection``,
-    or each range would return that many.
+    A ranged read runs the query once per range.  A query that takes a fixed number of
+    rows (``LIMIT``, ``TOP`` or ``FETCH FIRST``) might pick others each time, so it uses one
+    connection, as does a step that sets ``single_connection``.
     """
     merged = merge_options(step_options, profile.reader, READER_FIELDS)
-    if (step_options or {}).get("single_connection"):
+    if (step_options or {}).get("single_connection") or takes_fixed_rows(sql):
         for key in ("partition_column", "lower_bound", "upper_bound", "num_partitions"):
             merged.pop(key, None)
     opts = jdbc_options(profile, db, merged)
@@ -166,6 +168,13 @@ def read_options(profile: ConnectionProfile, db: str, sql: str, step_options: di
     return opts
 
 
+def cut_predicates(column: str, cuts: Iterable[int]) -> list[str]:
+    """Conditions that part all rows at the given values of a column; each row, also one with a null, meets just one."""
+    at = sorted(set(cuts))
+    inner = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(at, at[1:])]
+    return [f"{column} < {at[0]} OR {column} IS NULL", *inner, f"{column} >= {at[-1]}"]
+
+
 def read_query(
     spark: SparkSession, profile: ConnectionProfile, db: str, sql: str, step_options: dict[str, Any] | None = None
 ) -> DataFrame:
@@ -173,9 +182,19 @@ def read_query(
 
     With a partition column, each of ``num_partitions`` tasks reads one range
     of it; the bounds only place the cut points, so no row is lost (rows below
-    the first cut or with a null key go to the first range).
+    the first cut or with a null key go to the first range).  ``partition_cuts`` in the
+    step options names the cut points themselves, such as those that
+    :func:`stagehand.operators.splits.range_cuts` finds for a skewed column.
     """
     opts = read_options(profile, db, sql, step_options)
+    cuts = (step_options or {}).get("partition_cuts")
+    if cuts and "partitionColumn" in opts:
+        cap = profile.reader.get("num_partitions")
+        if not _blank(cap) and 0 < int(cap) <= len(cuts):
+            raise OverCapError(f"{len(cuts) + 1} ranges exceed the connection cap {cap}")
+        column = opts["partitionColumn"]
+        plain = {k: v for k, v in opts.items() if k not in ("url", "dbtable", "partitionColumn", "numPartitions", "lowerBound", "upperBound")}
+        return spark.read.jdbc(opts["url"], opts["dbtable"], predicates=cut_predicates(column, cuts), properties=plain)
     if "partitionColumn" in opts and ("lowerBound" not in opts or "upperBound" not in opts):
         bounds = (
             spark.read.format("jdbc")

@@ -8,7 +8,7 @@ from pyspark.sql import Row
 from stagehand.operators.splits import range_split_counts, stride
 from stagehand.sinks.jdbc import write_options
 from stagehand.sources.engines import JdbcEngine
-from stagehand.sources.jdbc import ConnectionProfile, OverCapError, derived_table, merge_options, read_options
+from stagehand.sources.jdbc import ConnectionProfile, OverCapError, derived_table, merge_options, read_options, read_query
 
 # Made-up connection profiles; hosts and passwords are placeholders.
 TERADATA = ConnectionProfile(
@@ -77,27 +77,58 @@ def test_range_split_counts_against_brute_force(spark):
     assert got == want and sum(got.values()) == len(keys)
 
 
-def test_ranged_read_predicates_cover_every_row_once(spark):
-    from stagehand.sources.engines import range_predicates
-
-    keys = [None, -3, 0, 1, 166, 167, 333, 334, 499, 500, 501, 10**15]
-    spark.createDataFrame([(k,) for k in keys], "entry_id bigint").createOrReplaceTempView("ranged_keys")
-    preds = range_predicates({"partition_column": "entry_id", "lower_bound": 1, "upper_bound": 500, "num_partitions": 3})
-    assert len(preds) == 3
-    parts = [spark.sql(f"select entry_id from ranged_keys where {p}").collect() for p in preds]
-    seen = sorted((r.entry_id is None, r.entry_id or 0) for part in parts for r in part)
-    assert seen == sorted((k is None, k or 0) for k in keys)
-    assert range_predicates({"partition_column": "", "num_partitions": 3}) == []
+def test_a_read_is_cut_where_the_rows_are(spark, monkeypatch):
+    from pyspark.sql import DataFrameReader
+
+    from stagehand.operators.splits import range_cuts
+
+    keys = [None, -3, 0, 1, 2, 3, 4, 5, 10**15, 10**15]
+    rows = spark.createDataFrame([(k,) for k in keys], "entry_id bigint")
+    rows.createOrReplaceTempView("skewed_keys")
+    cuts = range_cuts(rows, "entry_id", 4)
+    sent = {}
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda self, url, table, **more: sent.update(more, url=url, table=table))
+    read_query(spark, TERADATA, "ops", "select entry_id from t;", {"partition_column": "entry_id", "partition_cuts": cuts})
+    assert "DATABASE=ops" in sent["url"] and sent["table"].startswith("(select entry_id from t") and "partitionColumn" not in sent["properties"]
+    assert sent["properties"]["driver"] == TERADATA.driver and 2 <= len(sent["predicates"]) <= 4
+    # Also keys that came after the cuts were made are read exactly once.
+    later = rows.union(spark.createDataFrame([(-(10**17),), (10**17,), (7,)], "entry_id bigint"))
+    later.createOrReplaceTempView("skewed_keys")
+    parts = [[r.entry_id for r in spark.sql(f"select entry_id from skewed_keys where {p}").collect()] for p in sent["predicates"]]
+    assert sorted(map(str, sum(parts, []))) == sorted(str(r.entry_id) for r in later.collect())
+    with pytest.raises(OverCapError):
+        read_query(spark, TERADATA, "ops", "select 1", {"partition_column": "entry_id", "partition_cuts": list(range(100))})
 
 
-def test_only_the_step_decides_whether_a_read_is_split():
-    ranged = {"partition_column": "id", "num_partitions": 3}
-    opts = read_options(TERADATA, "ops", "select top 100 * from t order by id", {**ranged, "single_connection": True})
-    assert "partitionColumn" not in opts and "numPartitions" not in opts
+def test_a_query_that_takes_some_rows_is_not_split():
+    ranged = {"partition_column": "id", "num_partitions": 2}
+    for sql, more in (("select id, name from t limit 100", {}), ("select * from t", {"single_connection": True})):
+        opts = read_options(TERADATA, "ops", sql, {**ranged, **more})
+        assert "partitionColumn" not in opts and "numPartitions" not in opts
     opts = read_options(TERADATA, "ops", "select * from t -- no limit 5 here", ranged)
     assert opts["partitionColumn"] == "id"
 
 
+def test_ignoring_an_existing_table_writes_nothing(monkeypatch):
+    monkeypatch.setattr(JdbcEngine, "has_table", lambda self, table: table == "ops.there")
+    sent = []
+    monkeypatch.setattr("stagehand.sources.engines.write_jdbc", lambda df, profile, table, *more: sent.append(table))
+    assert not JdbcEngine(None, TERADATA).write(None, "ops.there", " Ignore")
+    assert JdbcEngine(None, TERADATA).write(None, "ops.new", "ignore") and sent == ["ops.new"]
+
+
+def test_a_database_table_that_the_sql_reads_is_not_replaced(spark, monkeypatch):
+    from stagehand.plans.transfer import Destination, Source, Step, write_step
+    from stagehand.sinks.warehouse import SelfOverwriteError
+
+    monkeypatch.setattr("stagehand.sources.engines.write_jdbc", lambda *args: pytest.fail("rows were sent"))
+    engines = {"teradata": JdbcEngine(spark, TERADATA)}
+    for sql in ("select * from a join T on true", "select * from (select 1 from ops.t) x", "with w as (select * from t) select * from w", "select * from $table"):
+        source = Source("teradata", "ops.t" if "$" in sql else "ops.a", sql)
+        with pytest.raises(SelfOverwriteError):
+            write_step(spark.range(1), Step(1, 1, "s", source, Destination("teradata", "ops.t", "overwrite")), engines)
+
+
 def test_a_step_sets_the_column_types_of_its_target(monkeypatch):
     sent = []
     monkeypatch.setattr("stagehand.sources.engines.write_jdbc", lambda *args: sent.append(args))
