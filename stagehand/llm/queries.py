@@ -8,10 +8,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm.common import id_remainder
+from stagehand.llm.common import documents_of, id_remainder
 from stagehand.llm.contamination import contaminated
 from stagehand.llm.hash_forest import nearest
 from stagehand.llm.lines import without_repeated_lines
+from stagehand.llm.minhash import as_text, likeness, with_fingerprint, with_following
 from stagehand.llm.ngram_model import fit_automaton, text_scores
 from stagehand.llm.piece_codec import encode_pieces
 from stagehand.llm.quality import fit_quality, quality_scores
@@ -95,3 +96,18 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in long repeated strings, and a digest of what is left."""
     cut = without_repeats(read_table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited one, whose second half is taken from the next document."""
+    docs = documents_of(read_table(spark, sf_dir, "documents")).withColumn("text", F.coalesce("text", F.lit("")))
+    docs = with_following(with_fingerprint(docs, "text", "own"), "doc_id", ["text", "own"])
+    n = F.length("text")
+    half = F.floor(n / 2).cast("int")
+    docs = docs.withColumn("n_chars", n.cast("long")).withColumn("edited", F.concat(F.substr("text", F.lit(1), n - half), F.substr("next_text", F.lit(1), half)))
+    docs = with_fingerprint(docs.drop("text", "next_text"), "edited", "changed")
+    return docs.select(
+        "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+        as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
+        likeness("own", "changed").alias("near_edited"), likeness("own", "next_own").alias("near_next"),
+    )
