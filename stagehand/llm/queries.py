@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagehand.llm.alignment import aligned_tokens
 from stagehand.llm.common import documents_of, id_remainder
 from stagehand.llm.contamination import contaminated
 from stagehand.llm.hash_forest import nearest
@@ -111,3 +112,9 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
         likeness("own", "changed").alias("near_edited"), likeness("own", "next_own").alias("near_next"),
     )
+
+
+def linked_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document line up."""
+    docs = read_table(spark, sf_dir, "documents")
+    return aligned_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
