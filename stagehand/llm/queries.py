@@ -14,6 +14,7 @@ from stagehand.llm.contamination import contaminated
 from stagehand.llm.hash_forest import nearest
 from stagehand.llm.lines import without_repeated_lines
 from stagehand.llm.minhash import as_text, likeness, with_fingerprint, with_following
+from stagehand.llm.negatives import hard_negatives
 from stagehand.llm.ngram_model import fit_automaton, text_scores
 from stagehand.llm.piece_codec import encode_pieces
 from stagehand.llm.quality import fit_quality, quality_scores
@@ -118,3 +119,21 @@ def linked_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the byte-level and the SentencePiece tokens of every document line up."""
     docs = read_table(spark, sf_dir, "documents")
     return aligned_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def in_steps(vector: Column, per_unit: int) -> Column:
+    """A vector in whole steps, rounded down; components that are null or not finite become null."""
+
+    def steps(x: Column) -> Column:
+        x = F.greatest(F.least(x * per_unit, F.lit(1.7e308)), F.lit(-1.7e308))
+        return F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)  # greater doubles are whole
+
+    return F.transform(vector.cast("array<double>"), lambda x: F.when(~F.isnan(x) & (F.abs(x) != float("inf")), steps(x)))
+
+
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with components in steps of 1/256; a seventh of the rows get the next label."""
+    rows = read_table(spark, sf_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = rows.select("vec_id", label.alias("label"), in_steps(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives(rows, rows.where("vec_id % 100 = 0"))
