@@ -10,6 +10,7 @@ Spark: tasks deal with a chunk of documents at a time, so each chunk sends on ev
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 from stagehand.llm.common import documents_of, pieces, stored
 from stagehand.llm.token_files import WordEncoder
 
-#: Bytes of text in a chunk, and windows that a process remembers.
-CHUNK_BYTES, KNOWN_WINDOWS = 8 << 20, 400_000
+#: Bytes of text in a chunk; words and windows that a process remembers at least until there are so many.
+CHUNK_BYTES, KNOWN = 4 << 20, 200_000
+#: A run of spaces and what follows up to the next one.
+WORD = re.compile(" +[^ ]*")
+B_MARK = 1 << 31
 _CHUNK = (
     "chunk long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, sha256 array<string>, "
     "groups array<string>, pairs array<long>, holders array<long>, ends binary, refs binary, times binary"
@@ -36,58 +40,89 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
+class PieceWords:
+    """Encodes texts with a SentencePiece model, each different word once as long as it is remembered."""
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_file=path)
+        self.pieces = self.model.id_to_piece(list(range(self.model.get_piece_size())))
+        # If no piece goes on with a space after another character, words don't affect each other.
+        self.apart = all("▁" not in p.lstrip("▁") for p in self.pieces)
+        is_byte = self.model.is_byte
+        self.bytes = [bytes([int(p[3:5], 16)]) if is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(self.pieces)]
+        self.known: dict[str, bytes] = {}
+        self.changed: set[str] = set()  # known words of which the model changes a byte
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text, which starts with a space; none if the model changes a byte of it."""
+        words = [WORD.findall(t) for t in texts] if self.apart else [[t] for t in texts]
+        if len(self.known) > KNOWN:
+            self.known.clear()
+            self.changed.clear()
+        new = list(set().union(*words).difference(self.known))
+        for word, ids in zip(new, self.model.encode([w[1:] for w in new], num_threads=1)):  # the model puts a space before each
+            ids = ids if word != " " else [self.model.piece_to_id("▁")]
+            self.known[word] = np.array(ids, "<u4").tobytes()
+            if b"".join([self.bytes[i] for i in ids]) != word.encode():
+                self.changed.add(word)
+        get = self.known.__getitem__
+        return [b"".join(map(get, w)) if self.changed.isdisjoint(w) else b"" for w in words]
+
+
 class Aligner:
     """Encodes texts with a byte-level tokenizer file (A) and a SentencePiece model (B) and aligns their tokens."""
 
     def __init__(self, a_path: str, b_path: str):
-        from sentencepiece import SentencePieceProcessor
-
-        self.a = WordEncoder(a_path)
+        self.a, self.b = WordEncoder(a_path), PieceWords(b_path)
         self.a.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
-        self.b = SentencePieceProcessor(model_file=b_path)
         alphabet, vocabulary = byte_alphabet(), self.a.tokenizer.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
-        ids = range(self.b.get_piece_size())
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(ids, self.b.id_to_piece(list(ids)))]
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
-        self.a_spaced, self.b_spaced = (np.array([t[:1] == b" " for t in table]) for table in (self.a_bytes, self.b_bytes))
-        self.windows: dict[tuple[bytes, bytes], tuple[str, list[int]]] = {}
+            a_bytes[i] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (a_bytes, self.b.bytes))
+        self.a_spaced, self.b_spaced = (np.array([t[:1] == b" " for t in table]) for table in (a_bytes, self.b.bytes))
+        #: Groups as text and linked pairs of ids as longs, by the ids of A and B in a window.
+        self.windows: dict[bytes, tuple[str, bytes]] = {}
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         """Ids of A and B for each text after a space, as unsigned 32-bit integers; none if either loses a byte of it."""
         asked = [n for n, t in enumerate(texts) if t]
         spaced = [" " + texts[n] for n in asked]
         a, b = [b""] * len(texts), [b""] * len(texts)
-        for n, text, x, y in zip(asked, spaced, self.a.encode(spaced), self.b.encode([texts[n] for n in asked], num_threads=1)):
-            whole = text.encode()
-            if b"".join(map(self.b_bytes.__getitem__, y)) == whole and b"".join(map(self.a_bytes.__getitem__, np.frombuffer(x, "<u4").tolist())) == whole:
-                a[n], b[n] = x, np.array(y, "<u4").tobytes()
+        for n, text, x, y in zip(asked, spaced, self.a.encode(spaced), self.b.encode(spaced)):
+            # Byte-level tokens can only lose bytes, not change them.
+            if y and self.a_sizes[np.frombuffer(x, "<u4")].sum() == len(text.encode()):
+                a[n], b[n] = x, y
         return a, b
 
-    def window(self, key: tuple[bytes, bytes]) -> tuple[str, list[int]]:
-        """The groups of a window as text, and its linked pairs of ids, each as one number."""
-        found = self.windows.get(key)
-        if found is None:
-            a, b = (np.frombuffer(k, "<u4").tolist() for k in key)
-            groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-            a_end, b_end = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
-            while True:
-                links.append(a[i] << 32 | b[j])
-                a_first, b_first = a_end <= b_end, b_end <= a_end
-                i, j = i + a_first, j + b_first
-                if a_first and b_first:
-                    groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-                    first_i, first_j = i, j
-                    if i == len(a):
-                        break
-                if a_first:
-                    a_end += len(self.a_bytes[a[i]])
-                if b_first:
-                    b_end += len(self.b_bytes[b[j]])
-            found = self.windows[key] = ";".join(groups), links
-        return found
+    def learn(self, keys: list[bytes]) -> None:
+        """Align windows that are new, all at once.
+
+        In a window's key, the ids of B follow those of A with their highest bit set.
+        """
+        if not keys:
+            return
+        ids, window = np.frombuffer(b"".join(keys), "<u4"), np.repeat(np.arange(len(keys)), [len(k) // 4 for k in keys])
+        of_b = ids >= B_MARK
+        a, b = ids[~of_b], ids[of_b] & (B_MARK - 1)
+        a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
+        # Each stretch between two ends, of whichever tokenizer, lies in one token of both.
+        stretches = np.union1d(a_ends, b_ends)
+        in_a, in_b = np.searchsorted(a_ends, stretches), np.searchsorted(b_ends, stretches)
+        links = (a[in_a].astype(np.int64) << 32 | b[in_b]).astype("<i8").tobytes()
+        until = np.searchsorted(window[~of_b][in_a], np.arange(len(keys)), "right").tolist()
+        # Groups end where both do; their tokens are written in order, those of A first.
+        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_last, b_last = np.isin(a_ends, shared, assume_unique=True), np.isin(b_ends, shared, assume_unique=True)
+        window_last = np.append(np.diff(window[of_b]) > 0, True)
+        after = np.concatenate([np.where(a_last, "|", ","), np.where(window_last, "\n", np.where(b_last, ";", ","))])
+        group = np.concatenate([2 * np.searchsorted(shared, a_ends), 2 * np.searchsorted(shared, b_ends) + 1])
+        order = np.argsort(group, kind="stable")
+        text = "".join([f"{i}{sign}" for i, sign in zip(np.concatenate([a, b])[order].tolist(), after[order].tolist())])
+        for key, groups, start, end in zip(keys, text.split("\n"), [0, *until], until):
+            self.windows[key] = groups, links[8 * start : 8 * end]
 
     def align(self, texts: list[str], keep_groups: bool) -> dict[str, list | np.ndarray | bytes]:
         """All documents of a chunk aligned: a value per document, and the chunk's linked pairs of ids.
@@ -97,36 +132,39 @@ class Aligner:
         """
         a_codes, b_codes = self.encode(texts)
         n_a, n_b = (np.array([len(c) // 4 for c in codes]) for codes in (a_codes, b_codes))
-        a_data, b_data = b"".join(a_codes), b"".join(b_codes)
-        a, b = np.frombuffer(a_data, "<u4"), np.frombuffer(b_data, "<u4")
+        a, b = np.frombuffer(b"".join(a_codes), "<u4"), np.frombuffer(b"".join(b_codes), "<u4")
+        until = np.append(0, n_a.cumsum())
         # Both tokenizers keep every byte, so ends can be compared across the whole chunk.
-        a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
-        _, at_a, at_b = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        last = np.isin(at_a + 1, n_a.cumsum())
+        _, at_a, at_b = np.intersect1d(self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum(), assume_unique=True, return_indices=True)
         after_a, after_b = np.minimum(at_a + 1, len(a) - 1), np.minimum(at_b + 1, len(b) - 1)
-        anchor = last | (self.a_spaced[a[after_a]] & self.b_spaced[b[after_b]])
-        cut_a, cut_b = at_a[anchor] + 1, at_b[anchor] + 1
-        x, y = [0, *(4 * cut_a).tolist()], [0, *(4 * cut_b).tolist()]
-        if len(self.windows) > KNOWN_WINDOWS:
+        anchor = np.isin(at_a + 1, until) | (self.a_spaced[a[after_a]] & self.b_spaced[b[after_b]])
+        cut_a, cut_b = np.append(0, at_a[anchor] + 1), np.append(0, at_b[anchor] + 1)
+        # The tokens of each window side by side, so that its key is one slice.
+        both = np.empty(len(a) + len(b), "<u4")
+        both[np.arange(len(a)) + np.repeat(cut_b[:-1], np.diff(cut_a))] = a
+        both[np.arange(len(b)) + np.repeat(cut_a[1:], np.diff(cut_b))] = b | B_MARK
+        data, cuts = both.tobytes(), (4 * (cut_a + cut_b)).tolist()
+        keys = [data[i:j] for i, j in zip(cuts, cuts[1:])]
+        own = {key: i for i, key in enumerate(dict.fromkeys(keys))}
+        used = list(map(own.__getitem__, keys))
+        if len(self.windows) > KNOWN:
             self.windows.clear()
-        own: dict[tuple[bytes, bytes], int] = {}
-        used = [own.setdefault((a_data[i:k], b_data[j:m]), len(own)) for i, k, j, m in zip(x, x[1:], y, y[1:])]
-        known = [self.window(key) for key in own]
+        self.learn([key for key in own if key not in self.windows])
+        known = [self.windows[key] for key in own]
         # Windows of each document, and the links of each window.
-        bounds = np.searchsorted(cut_a, np.append(0, n_a.cumsum()), "right")
-        sizes = np.array([len(links) for _, links in known], np.int64)
-        pairs, of_link = np.unique(np.array([p for _, links in known for p in links], np.int64), return_inverse=True)
-        starts, w = sizes.cumsum() - sizes, np.array(used, np.int64)
-        per_window = sizes[w]
-        first = np.repeat(starts[w] - (per_window.cumsum() - per_window), per_window)
-        linked = of_link[first + np.arange(len(first))]
+        bounds = np.searchsorted(cut_a[1:], until, "right")
+        pairs, of_link = np.unique(np.frombuffer(b"".join([links for _, links in known]), "<i8"), return_inverse=True)
+        sizes, w = np.array([len(links) // 8 for _, links in known], np.int64), np.array(used, np.int64)
+        starts, per_window = sizes.cumsum() - sizes, sizes[w]
+        linked = of_link[np.repeat(starts[w] - (per_window.cumsum() - per_window), per_window) + np.arange(per_window.sum())]
         doc = np.repeat(np.repeat(np.arange(len(texts)), np.diff(bounds)), per_window)
         held, times = np.unique(doc * max(len(pairs), 1) + linked, return_counts=True)
-        doc_held, refs = held // max(len(pairs), 1), held % max(len(pairs), 1)
-        groups = [";".join(known[i][0] for i in used[s:e]) for s, e in zip(bounds.tolist(), bounds[1:].tolist())]
+        doc_held, refs = np.divmod(held, max(len(pairs), 1))
+        written = [groups for groups, _ in known].__getitem__
+        groups = [";".join(map(written, used[s:e])) for s, e in zip(bounds.tolist(), bounds[1:].tolist())]
         return {
             "n_a": n_a, "n_b": n_b,
-            "n_groups": np.diff(np.searchsorted(at_a + 1, np.append(0, n_a.cumsum()), "right")),
+            "n_groups": np.diff(np.searchsorted(at_a + 1, until, "right")),
             "n_links": np.bincount(doc, minlength=len(texts)),
             "sha256": [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups],
             "groups": groups if keep_groups else None,

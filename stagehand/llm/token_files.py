@@ -47,7 +47,7 @@ class WordEncoder:
         if not words:
             return
         line_feed = self.tokenizer.encode("a\nb", add_special_tokens=False).ids[1]
-        ids = np.array(self.tokenizer.encode("\n".join(words), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.append(np.flatnonzero(ids == line_feed), len(ids)).tolist()
         data = ids.tobytes()
         self.known.update(zip(words, (data[4 * a : 4 * b] for a, b in zip([0] + [e + 1 for e in ends], ends)), strict=False))
