@@ -23,7 +23,7 @@ from stagehand.llm.common import documents_of, pieces, stored
 from stagehand.llm.token_files import WordEncoder
 
 #: Bytes of text in a chunk; words and windows that a process remembers at least until there are so many.
-CHUNK_BYTES, KNOWN = 4 << 20, 200_000
+CHUNK_BYTES, KNOWN = 2 << 20, 120_000
 #: A run of spaces and what follows up to the next one.
 WORD = re.compile(" +[^ ]*")
 B_MARK = 1 << 31
@@ -91,6 +91,8 @@ class Aligner:
         asked = [n for n, t in enumerate(texts) if t]
         spaced = [" " + texts[n] for n in asked]
         a, b = [b""] * len(texts), [b""] * len(texts)
+        if len(self.a.known) > KNOWN:
+            self.a.known.clear()
         for n, text, x, y in zip(asked, spaced, self.a.encode(spaced), self.b.encode(spaced)):
             # Byte-level tokens can only lose bytes, not change them.
             if y and self.a_sizes[np.frombuffer(x, "<u4")].sum() == len(text.encode()):

@@ -47,3 +47,12 @@ def test_texts_are_judged_whatever_their_id(spark, sf001, stage):
     left = stage(spark, docs.unionByName(more), sf001)
     assert [r.source for r in left.where("source in ('good', 'bad')").collect()] == ["good"]
     assert left.where(left["doc_id"] == good.doc_id).count() == 1
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_leaks])
+def test_columns_named_like_helpers_stay_as_they_are(spark, sf001, stage):
+    a, b = map(passage, (7, 8))
+    docs = spark.createDataFrame([(1, a, "own", 5, "row"), (2, b, None, 6, "row")], "doc_id long, text string, text_key string, Text_Key_ int, row string")
+    kept = stage(spark, docs, sf001)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
+    assert stage(spark, docs.limit(0), sf001).collect() == []
