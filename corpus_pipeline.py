@@ -28,9 +28,18 @@ def by_text(docs: DataFrame) -> DataFrame:
     return docs.select(text_key().alias("doc_id"), "text")
 
 
+def new_column(docs: DataFrame) -> str:
+    """A name that no column of the documents has, in any case."""
+    taken, name = {c.lower() for c in docs.columns}, "text_key"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def without_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Documents whose text is not among those found, which have keys as ids."""
-    return docs.withColumn("text_key", text_key()).join(found.select(F.col("doc_id").alias("text_key")), "text_key", "left_anti").select(docs.columns)
+    key = new_column(docs)
+    return docs.withColumn(key, text_key()).join(found.select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +59,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, once, and all documents without an id."""
-    keyed = docs.withColumn("text_key", text_key())
-    groups = fingerprint_groups(keyed, more=("text_key",))
-    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
-    once = keyed.where("doc_id is not null").dropDuplicates(["doc_id", "text_key"])
-    return once.join(first, ["doc_id", "text_key"], "left_semi").unionByName(keyed.where("doc_id is null")).select(docs.columns)
+    key = new_column(docs)
+    keyed = docs.withColumn(key, text_key())
+    groups = fingerprint_groups(keyed, more=(key,))
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", key)).alias("first")).select("first.*")
+    once = keyed.where("doc_id is not null").dropDuplicates(["doc_id", key])
+    return once.join(first, ["doc_id", key], "left_semi").unionByName(keyed.where("doc_id is null")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
