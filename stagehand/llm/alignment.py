@@ -23,7 +23,7 @@ from stagehand.llm.common import documents_of, pieces, stored
 from stagehand.llm.token_files import WordEncoder
 
 #: Bytes of text in a chunk; words and windows that a process remembers at least until there are so many.
-CHUNK_BYTES, KNOWN = 2 << 20, 120_000
+CHUNK_BYTES, KNOWN = 2 << 20, 200_000
 #: A run of spaces and what follows up to the next one.
 WORD = re.compile(" +[^ ]*")
 B_MARK = 1 << 31
