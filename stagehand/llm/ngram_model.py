@@ -1,19 +1,19 @@
-"""Language-model scores from a weighted backoff automaton.
-
-Every n-gram of the training texts is counted exactly and is a state of the
-automaton: its arc costs its discounted probability, and a failure arc falls back to
-the shorter history at the cost of the weight left over.  The costs are pushed along
-the failure arcs: an n-gram weighs what it adds to the path without it, so a text's
-score is the sum of the weights of all its n-grams, and those never seen weigh
-nothing.  The states live in a table that grows with the texts.  Every task holds the
-most frequent ones; the weights of all others are joined in from the table.
+"""Language-model scores from a weighted backoff automaton that grows with the corpus.
+
+Every n-gram of the texts learned from is a state.  It falls back to the state without its
+first word, at a cost that shrinks the more often the state was seen; the chance of a word
+mixes what each state on this path has counted.  So a state is just its count, and a text
+needs the counts of its own n-grams only.
+
+Tasks deal with a chunk of documents at a time.  A chunk sends each of its n-grams once, as
+sorted and packed hashes, to the part of all hashes it belongs to; the counts of the whole
+corpus come back in the same order.  No task holds more than its chunk or its part, and no
+n-gram is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from stagehand.llm.common import byte_texts, documents_of, pieces, stored
 
 ORDER = 3
-#: Most words and longer n-grams that every task holds; the others are joined in.
-WORDS, NGRAMS = 1 << 17, 400_000
-DISCOUNT = 0.5
-CACHED_WORDS = 400_000
-#: N-grams of each length that a task counts at a time.
-COUNTED = 2_000_000
+#: Falling back from a history of one and of two words weighs as much as this many sightings of it,
+#: times the root of how often it was seen: the more often, the more words are known to follow.
+FALLBACK = (12.0, 8.0)
+CACHED_WORDS = 200_000
+#: Bytes of text in a chunk, and tokens of the corpus for each part of the hashes.
+CHUNK_BYTES, PART_TOKENS = 8 << 20, 2_000_000
 #: The token after the last word of a text.  No word is empty.
 END = b""
 
@@ -54,194 +54,169 @@ class _Hashes(dict):
         return found
 
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the tokens of all texts one after another, with an end before the first; tokens of each text."""
-        words = [tokens(t) for t in texts]
-        sizes = np.array(list(map(len, words)), np.int64)
-        found = (self[w] for text in ([END], *words) for w in text)
-        return np.fromiter(found, np.int64, 1 + int(sizes.sum())), sizes
+        """Hashes of the tokens of all texts one after another, and how many each text has."""
+        found, sizes = [], []
+        for text in texts:
+            words = tokens(text)
+            sizes.append(len(words))
+            found.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
+        return np.concatenate(found), np.array(sizes, np.int64)
 
 
 def pair_hash(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """What Spark's xxhash64 gives for two longs."""
-    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
-    turn = lambda x, n: x << np.uint64(n) | x >> np.uint64(64 - n)
-    value = np.full(len(a), 42, np.uint64)
-    for x in (a.view(np.uint64), b.view(np.uint64)):
-        value = value + p5 + np.uint64(8) ^ turn(x * p2, 31) * p1
-        value = turn(value, 27) * p1 + p4
-        value = (value ^ value >> np.uint64(33)) * p2
-        value = (value ^ value >> np.uint64(29)) * p3
-        value ^= value >> np.uint64(32)
-    return value.view(np.int64)
-
-
-def ngrams(words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(keys, mask) for each length up to ``order``: the n-gram that ends at each word, where there is one.
-
-    The key of a longer n-gram comes from the keys of its parts without the last and
-    without the first word.  Only pairs look back over the end of a text.
+    """A hash of two hashes in this order."""
+    mixed = (a.view(np.uint64) * np.uint64(0x9E3779B185EBCA87)) ^ (b.view(np.uint64) + np.uint64(0x165667B19E3779F9))
+    for factor in (0xC2B2AE3D27D4EB4F, 0x9E3779B185EBCA87):
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(factor)
+    return (mixed ^ mixed >> np.uint64(29)).view(np.int64)
+
+
+def ngrams(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(keys, mask) for each length up to ``ORDER``: the n-gram that ends at each word, where there is one.
+
+    ``words`` starts with an end.  Only pairs look back over the end of a text.
     """
     keys, whole = words, np.ones(len(words), bool)
-    yield keys, whole
-    inside = np.ones(len(words) - 1, bool)
-    for _ in range(order - 1):
-        keys = np.concatenate([[0], pair_hash(keys[:-1], keys[1:])])
-        whole = np.concatenate([[False], whole[:-1] & whole[1:] & inside])
-        yield keys, whole
+    inside = whole[1:]
+    for _ in range(ORDER):
+        yield keys, np.append(False, whole[1:])
+        keys = np.append(0, pair_hash(keys[:-1], keys[1:]))
+        whole = np.append(False, whole[:-1] & inside)
         inside = words[:-1] != word_hash(END)
 
 
-def count_ngrams(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """(size, before, tail, n): how often each n-gram occurs.
+def packed(values: np.ndarray) -> bytes:
+    """Integers compressed byte plane by byte plane, since most have few high digits."""
+    size = values.dtype.itemsize
+    return pa.compress(values.view(np.uint8).reshape(-1, size).T.tobytes(), "zstd", asbytes=True)
 
-    before and tail are the keys of its parts without the last and without the first
-    word.  A single word has its own key as tail.
-    """
+
+def unpacked(data: bytes, count: int, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(data, count * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, count).T).view(dtype).ravel()
+
+
+_CHUNK = "chunk long, doc_ids array<long>, learn array<boolean>, sizes array<long>, n_tokens long, vocabulary binary, places binary"
+
+
+def _read_chunks(chunk_bytes: int):
+    """Chunks of documents as places in a vocabulary of word hashes, the most frequent first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, size = _Hashes(), [], 0
-        for batch in (p for b in batches for p in pieces(b)):
-            held.append(hashes.read(byte_texts(batch.column("text")))[0])
-            size += len(held[-1])
-            if size > COUNTED:
-                yield from rows(np.concatenate(held))
-                held, size = [], 0
-        if held:
-            yield from rows(np.concatenate(held))
-
-    def rows(words: np.ndarray) -> Iterator[pa.RecordBatch]:
-        shorter = None
-        for size, (keys, whole) in enumerate(ngrams(words, order), 1):
-            at = np.flatnonzero(whole)
-            if size == 1:
-                at = at[1:]
-            _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
-            at = at[first]
-            before, tail = (np.zeros(len(at), np.int64), keys[at]) if shorter is None else (shorter[at - 1], shorter[at])
-            yield pa.record_batch([pa.array(np.full(len(at), size, np.int32)), pa.array(before), pa.array(tail), pa.array(n)], ["size", "before", "tail", "n"])
-            shorter = keys
-
-    found = documents_of(docs).mapInArrow(run, "size int, before long, tail long, n long")
-    return found.groupBy("size", "before", "tail").agg(F.sum("n").alias("n"))
-
-
-def _rank(n: str) -> Column:
-    """Counts in steps of about one percent, so that few steps cover every count."""
-    return F.floor(F.log2(n) * 64).cast("int")
-
-
-def last_step(counts: DataFrame, limit: int) -> int:
-    """The lowest step of n down to which all rows together fit the limit."""
-    steps = counts.groupBy(_rank("n").alias("rank")).count().orderBy(F.desc("rank")).collect()
-    total, last = 0, 1 << 30
-    for r in steps:
-        total += r["count"]
-        if total > limit:
-            break
-        last = r["rank"]
-    return last
-
-
-def weigh(counts: DataFrame, unseen: int, order: int = ORDER) -> DataFrame:
-    """(key, size, n, weight) of every n-gram counted.  ``unseen``: one word never seen has the chance 1 / unseen.
-
-    Weights are log10 costs.  A word weighs what it is likelier than an unseen one, a longer n-gram
-    what it is likelier than by its tail after falling back; both also carry the cost
-    of falling back from them.
-    """
-    level = counts.where("size = 1").select(F.col("tail").alias("key"), "n", ((F.col("n") + 1) / unseen).alias("chance"), F.log10(F.col("n") + 1).alias("weight"))
-    levels = []
-    for size in range(2, order + 1):
-        longer = counts.where(F.col("size") == size)
-        # What the discount takes from the n-grams after a history is left for falling back.
-        after = longer.groupBy(F.col("before").alias("key")).agg(F.sum("n").alias("total"), (F.count("*") * DISCOUNT).alias("spare"))
-        level = stored(level.join(after, "key", "left"))
-        levels.append(level.select("key", F.lit(size - 1).alias("size"), "n", (F.col("weight") + F.coalesce(F.log10(F.col("spare") / F.col("total")), F.lit(0.0))).alias("weight")))
-        history, tail = level.select(F.col("key").alias("before"), "total", "spare"), level.select(F.col("key").alias("tail"), F.col("chance").alias("lower"))
-        own, lower = F.col("n") - DISCOUNT, F.col("spare") * F.col("lower")
-        level = longer.join(history, "before").join(tail, "tail").select(F.xxhash64("before", "tail").alias("key"), "n", ((own + lower) / F.col("total")).alias("chance"), F.log10(own / lower + 1).alias("weight"))
-    return reduce(DataFrame.unionByName, [*levels, level.select("key", F.lit(order).alias("size"), "n", "weight")])
-
-
-@dataclass
-class BackoffAutomaton:
-    """The most frequent states: their sorted keys, weights, and for words log10 of the count and one.
-
-    ``total`` and ``distinct`` count all words learned from.
-    """
+        from pyspark import TaskContext
 
-    keys: np.ndarray
-    weights: np.ndarray
-    base: np.ndarray
-    total: int
-    distinct: int
-    order: int = ORDER
-
-    @property
-    def unseen(self) -> float:
-        """log10 probability of a word never seen."""
-        return -float(np.log10(self.total + self.distinct + 1))
-
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        """Where each key is; -1 where it is not."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
-
-    def walk(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
-        """(known words, base score, score, keys of n-grams to join in) of each text, as read from ``_Hashes``."""
-        starts = np.cumsum(sizes) - sizes
-        known, base, score, keys, missing = np.zeros(len(sizes), np.int64), np.zeros(len(sizes)), np.zeros(len(sizes)), [], []
-        for size, (found, whole) in enumerate(ngrams(words, self.order), 1):
-            found, whole = found[1:], whole[1:]
-            at = self.places(found)
-            here = (at >= 0) & whole
-            score += np.add.reduceat(np.where(here, self.weights[at], 0.0) if len(self.keys) else np.zeros(len(at)), starts)
-            if size == 1 and len(self.keys):
-                known = np.add.reduceat(here.astype(np.int64), starts)
-                base = np.add.reduceat(np.where(here, self.base[at], 0.0), starts)
-            keys.append(found)
-            missing.append(whole & ~here)
-        left = np.stack(missing, axis=1)
-        ends = np.cumsum(np.add.reduceat(left.sum(axis=1), starts))
-        others = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(np.stack(keys, axis=1)[left]))
-        return known, base + sizes * self.unseen, score + sizes * self.unseen, others
-
-
-def fit_automaton(docs: DataFrame, order: int = ORDER) -> tuple[BackoffAutomaton, DataFrame]:
-    """The automaton learned from all texts of ``docs``, and (key, size, n, weight) for every n-gram that it leaves out."""
-    counts = stored(count_ngrams(docs, order))
-    sums = counts.where("size = 1").agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
-    total = sums.total or 0
-    states = stored(weigh(counts, total + sums.distinct + 1, order))
-    words, longer = last_step(states.where("size = 1"), WORDS), last_step(states.where("size > 1"), NGRAMS)
-    frequent = _rank("n") >= F.when(F.col("size") == 1, words).otherwise(longer)
-    held = states.where(frequent).toArrow().sort_by("key")
-    n = np.where(held["size"].to_numpy() == 1, held["n"].to_numpy(), 0)
-    return BackoffAutomaton(held["key"].to_numpy(), held["weight"].to_numpy(), np.log10(n + 1), total, sums.distinct, order), states.where(~frequent)
-
-
-def text_scores(docs: DataFrame, automaton: BackoffAutomaton, others: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, n_known, base_score, score) of every text.
-
-    Scores are log10 probabilities: base_score from single counts with one added,
-    score from all n-grams.  The end of a text is a token, so a null, empty or blank
-    text has one.  Rows keep their doc_id, null or repeated; other columns are ignored.
+        chunk, hashes = TaskContext.get().partitionId() << 32, _Hashes()
+        for batch in (p for b in batches for p in pieces(b, limit=chunk_bytes)):
+            words, sizes = hashes.read(byte_texts(batch.column("text")))
+            vocabulary, places, n = np.unique(words, return_inverse=True, return_counts=True)
+            order = np.argsort(-n, kind="stable")
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
+            row = {
+                "chunk": pa.array([chunk]),
+                "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                "learn": pa.array([batch.column("learn").to_pylist()], pa.list_(pa.bool_())),
+                "sizes": pa.array([sizes]), "n_tokens": pa.array([len(words)]),
+                "vocabulary": pa.array([vocabulary[order].tobytes()]), "places": pa.array([packed(rank[places])]),
+            }
+            yield pa.record_batch(list(row.values()), list(row))
+            chunk += 1
+
+    return run
+
+
+def _chunk_words(row: pa.RecordBatch) -> np.ndarray:
+    """Word hashes of a chunk, with an end before the first."""
+    vocabulary = np.frombuffer(row.column("vocabulary")[0].as_py(), np.int64)
+    return np.append(word_hash(END), vocabulary[unpacked(row.column("places")[0].as_py(), row.column("n_tokens")[0].as_py(), np.int32)])
+
+
+def _part_keys(parts: int):
+    """Sends the n-grams of each chunk, and how often it counts them, to the parts of the hashes they belong to."""
+    # Part by part, hashes read as unsigned numbers go up.
+    borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
+            chunk, out = row.column("chunk")[0].as_py(), []
+            learn = np.append(False, np.repeat(row.column("learn").flatten().to_numpy(zero_copy_only=False), row.column("sizes").flatten().to_numpy()))
+            for size, (keys, whole) in enumerate(ngrams(_chunk_words(row)), 1):
+                found, at = np.unique(keys[whole].view(np.uint64), return_inverse=True)
+                n = np.bincount(at, weights=learn[whole], minlength=len(found)).astype(np.int32)
+                cuts = [0, *np.searchsorted(found, borders).tolist(), len(found)]
+                for part, (i, j) in enumerate(zip(cuts, cuts[1:])):
+                    if i < j:
+                        out.append((size, part, chunk, j - i, packed(np.diff(found[i:j], prepend=np.uint64(0))), packed(n[i:j])))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), _KEY_TYPES)], ["size", "part", "chunk", "n_keys", "keys", "counts"])
+
+    return run
+
+
+_KEY_TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+
+
+def _add_up(group: pa.Table) -> pa.Table:
+    """The counts of all chunks together for each key that a chunk has sent, in the chunk's order.
+
+    The first row also has the sum of all counts and the number of keys counted at all.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(automaton)
+    rows = group.select(["n_keys", "keys", "counts"]).to_pylist()
+    keys = np.concatenate([unpacked(r["keys"], r["n_keys"], np.uint64).cumsum(dtype=np.uint64) for r in rows])
+    found, at = np.unique(keys, return_inverse=True)
+    sums = np.bincount(at, weights=np.concatenate([unpacked(r["counts"], r["n_keys"], np.int32) for r in rows]), minlength=len(found)).astype(np.int64)
+    ends = np.cumsum([r["n_keys"] for r in rows])
+    back = [packed(sums[at[e - r["n_keys"] : e]]) for r, e in zip(rows, ends)]
+    once = lambda value: pa.array([int(value)] + [0] * (len(rows) - 1), pa.int64())
+    kept = group.select(["size", "part", "chunk", "n_keys"])
+    return kept.append_column("counts", pa.array(back, pa.binary())).append_column("total", once(sums.sum())).append_column("distinct", once((sums > 0).sum()))
+
+
+def _walk(total: int, distinct: int, fallback: tuple[float, ...]):
+    """Scores the documents of chunks, given the counts of their n-grams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, hashes = sent.value, _Hashes()
-        for batch in (p for b in batches for p in pieces(b)):
-            words, sizes = hashes.read(byte_texts(batch.column("text")))
-            known, base, score, keys = model.walk(words, sizes)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), pa.array(known), pa.array(base), pa.array(score), keys], ["doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
-
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>"
-    first = stored(documents_of(docs).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
-    seen = first.select("row", F.explode("others").alias("key")).join(others, "key")
-    word = F.col("size") == 1
-    rest = seen.groupBy("row").agg(F.sum("weight").alias("weight"), F.count_if(word).alias("known"), F.sum(F.when(word, F.log10(F.col("n") + 1))).alias("base"))
-    more = lambda name, column: (F.col(name) + F.coalesce(column, F.lit(0))).alias(name)
-    return first.join(rest, "row", "left").select("doc_id", "n_tokens", more("n_known", "known"), more("base_score", "base"), more("score", "weight"))
+        for row in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
+            sizes, counts = row.column("sizes").flatten().to_numpy(), [[] for _ in range(ORDER)]
+            for part in row.column("counted")[0].as_py():
+                counts[part["size"] - 1].append(unpacked(part["counts"], part["n_keys"], np.int64))
+            starts, history = np.cumsum(sizes) - sizes, None
+            for size, (keys, whole) in enumerate(ngrams(_chunk_words(row)), 1):
+                _, at = np.unique(keys[whole].view(np.uint64), return_inverse=True)
+                n = np.zeros(len(keys))
+                n[whole] = np.concatenate(counts[size - 1])[at] if len(at) else 0
+                if size == 1:
+                    chance = (n + 1) / (total + distinct + 1)
+                    known, base = np.add.reduceat((n > 0)[1:].astype(np.int64), starts), np.add.reduceat(np.log10(chance)[1:], starts)
+                    # The chunk's first text follows an end as well, and every text has one.
+                    n[0] = n[-1]
+                else:
+                    seen = np.append(0, history[:-1])
+                    back = fallback[size - 2] * np.sqrt(seen + 1)
+                    chance[whole] = ((n + back * chance) / (seen + back))[whole]
+                history = n
+            score = np.add.reduceat(np.log10(chance)[1:], starts)
+            columns = [row.column("doc_ids").flatten(), row.column("learn").flatten(), *map(pa.array, (sizes, known, base, score))]
+            yield pa.record_batch(columns, ["doc_id", "learn", "n_tokens", "n_known", "base_score", "score"])
+
+    return run
+
+
+def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
+    """(doc_id, learn, n_tokens, n_known, train_tokens, base_score, score) of every text.
+
+    The model learns from the rows for which ``learn`` is true.  Scores are log10
+    probabilities: base_score from single counts with one added, score from all n-grams.
+    The end of a text is a token, so a null, empty or blank text has one.  Rows keep their
+    doc_id, null or repeated; other columns are ignored.  An empty table gives no rows.
+    """
+    read = documents_of(docs, F.coalesce(learn, F.lit(False)).alias("learn"))
+    chunks = stored(read.mapInArrow(_read_chunks(CHUNK_BYTES), _CHUNK))
+    parts = -(-(chunks.agg(F.sum("n_tokens")).first()[0] or 1) // PART_TOKENS)
+    keys = chunks.mapInArrow(_part_keys(parts), "size int, part int, chunk long, n_keys long, keys binary, counts binary")
+    counted = stored(keys.groupBy("size", "part").applyInArrow(_add_up, "size int, part int, chunk long, n_keys long, counts binary, total long, distinct long"))
+    sums = counted.where("size = 1").agg(F.sum("total").alias("total"), F.sum("distinct").alias("distinct")).first()
+    total, distinct = sums.total or 0, sums.distinct or 0
+    by_chunk = counted.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("size", "part", "n_keys", "counts"))).alias("counted"))
+    scores = chunks.join(by_chunk, "chunk").mapInArrow(_walk(total, distinct, FALLBACK), "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double")
+    return scores.select("doc_id", "learn", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

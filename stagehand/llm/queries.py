@@ -15,7 +15,7 @@ from stagehand.llm.hash_forest import nearest
 from stagehand.llm.lines import without_repeated_lines
 from stagehand.llm.minhash import as_text, likeness, with_fingerprint, with_following
 from stagehand.llm.negatives import hard_negatives
-from stagehand.llm.ngram_model import fit_automaton, text_scores
+from stagehand.llm.ngram_model import text_scores
 from stagehand.llm.piece_codec import encode_pieces
 from stagehand.llm.quality import fit_quality, quality_scores
 from stagehand.llm.repeats import without_repeats
@@ -82,10 +82,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language-model score of every document, learned from six sevenths of them."""
-    docs, held_out = read_table(spark, sf_dir, "documents"), id_remainder(F.col("doc_id"), 7) == 2
-    automaton, others = fit_automaton(docs.where(~held_out))
-    scores = text_scores(docs, automaton, others)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(automaton.total).cast("long").alias("train_tokens"), "base_score", "score")
+    held_out = id_remainder(F.col("doc_id"), 7) == 2
+    scores = text_scores(read_table(spark, sf_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from stagehand.llm import ngram_model
-from stagehand.llm.ngram_model import fit_automaton, text_scores
+from stagehand.llm.ngram_model import FALLBACK, text_scores
 
 
 def words(text: str | None) -> list[str]:
@@ -29,21 +31,20 @@ def made_up(n: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("limit", [12, 1 << 17])
-def test_counts_are_exact_and_the_model_is_better(spark, monkeypatch, limit):
-    monkeypatch.setattr(ngram_model, "WORDS", limit)
+@pytest.mark.parametrize("part_tokens", [500, 2_000_000])
+def test_counts_are_exact_and_the_model_is_better(spark, monkeypatch, part_tokens):
+    monkeypatch.setattr(ngram_model, "PART_TOKENS", part_tokens)
     texts = made_up(200)
     docs = dict(enumerate([*texts, None, "", "Éa éA\xa0x " * 3000, "unseen"]))
     df = spark.createDataFrame([(i, t, 1) for i, t in docs.items()], "doc_id long, text string, n int")
     learn = [i for i in docs if i % 3]
     seen = Counter(w for i in learn for w in words(docs[i]))
     total, distinct = sum(seen.values()), len(seen)
-    automaton, others = fit_automaton(df.where("doc_id % 3 != 0"))
-    rows = text_scores(df, automaton, others).collect()
-    assert (automaton.total, len(rows)) == (total, len(docs))
+    rows = text_scores(df, F.col("doc_id") % 3 != 0).collect()
+    assert len(rows) == len(docs)
     for r in rows:
         ws = words(docs[r.doc_id])
-        assert (r.n_tokens, r.n_known) == (len(ws), sum(w in seen for w in ws))
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(ws), sum(w in seen for w in ws), total)
         assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (total + distinct + 1)) for w in ws))
     apart = [r for r in rows if r.doc_id % 3 == 0 and r.doc_id < 200]
     assert sum(r.score for r in apart) > 0.75 * sum(r.base_score for r in apart)
@@ -53,17 +54,16 @@ def plain_chance(seen: Counter, after: dict, unseen: int, history: tuple, word:
     """Probability of a word after a history of at most two words."""
     if not history:
         return (seen[(word,)] + 1) / unseen if (word,) in seen else 1 / unseen
-    lower = plain_chance(seen, after, unseen, history[1:], word)
-    if history not in after:
-        return lower
-    total, kinds = sum(after[history].values()), len(after[history])
-    return (max(after[history][word] - 0.5, 0) + 0.5 * kinds * lower) / total
+    lower, followers = plain_chance(seen, after, unseen, history[1:], word), after.get(history, Counter())
+    total = sum(followers.values())
+    back = FALLBACK[len(history) - 1] * math.sqrt(total + 1)
+    return (followers[word] + back * lower) / (total + back)
 
 
-@pytest.mark.parametrize(("words_held", "ngrams_held"), [(1 << 17, 400_000), (12, 5), (0, 0)])
-def test_every_ngram_counts_however_few_a_task_holds(spark, monkeypatch, words_held, ngrams_held):
-    monkeypatch.setattr(ngram_model, "WORDS", words_held)
-    monkeypatch.setattr(ngram_model, "NGRAMS", ngrams_held)
+@pytest.mark.parametrize(("chunk_bytes", "part_tokens"), [(8 << 20, 2_000_000), (300, 40), (1, 3000)])
+def test_every_ngram_counts_however_the_work_is_cut(spark, monkeypatch, chunk_bytes, part_tokens):
+    monkeypatch.setattr(ngram_model, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(ngram_model, "PART_TOKENS", part_tokens)
     learn, apart = made_up(60)[:50] + ["", None], [*made_up(70)[60:], None, "a", "Rare1 rare1 new a b", "new new"]
     seen, after = Counter(), {}
     for text in learn:
@@ -77,9 +77,9 @@ def test_every_ngram_counts_however_few_a_task_holds(spark, monkeypatch, words_h
     for history in ((), ("",), ("a",), *list(after)[:40], ("new", "a")):
         known = sum(plain_chance(seen, after, unseen, history, w) for (w,) in seen)
         assert known + plain_chance(seen, after, unseen, history, "new") == pytest.approx(1)
-    automaton, others = fit_automaton(spark.createDataFrame(list(enumerate(learn)), "doc_id long, text string"))
     texts = dict(enumerate([*learn, *apart]))
-    rows = text_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), automaton, others).collect()
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = text_scores(df, F.col("doc_id") < len(learn)).collect()
     assert len(rows) == len(texts)
     for r in rows:
         ws = ["", *words(texts[r.doc_id])]
@@ -88,6 +88,7 @@ def test_every_ngram_counts_however_few_a_task_holds(spark, monkeypatch, words_h
 
 
 def test_nothing_to_learn_from(spark):
-    df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    automaton, others = fit_automaton(df.limit(0))
-    assert [tuple(r) for r in text_scores(df, automaton, others).collect()] == [(1, 3, 0, 0.0, 0.0)]
+    df = spark.createDataFrame([(1, "a b"), (None, None), (None, None)], "doc_id long, text string")
+    rows = text_scores(df, F.lit(None).cast("boolean")).collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, False, 3, 0, 0, 0.0, 0.0), *[(None, False, 1, 0, 0, 0.0, 0.0)] * 2]
+    assert text_scores(df.limit(0), F.lit(True)).collect() == []
