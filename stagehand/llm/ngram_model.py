@@ -30,6 +30,7 @@ FALLBACK = (12.0, 8.0)
 CACHED_WORDS = 200_000
 #: Bytes of text in a chunk, and tokens of the corpus for each part of the hashes.
 CHUNK_BYTES, PART_TOKENS = 8 << 20, 2_000_000
+KEY_BITS = 60
 #: The token after the last word of a text.  No word is empty.
 END = b""
 
@@ -85,6 +86,11 @@ def ngrams(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         inside = words[:-1] != word_hash(END)
 
 
+def sent_keys(keys: np.ndarray) -> np.ndarray:
+    """Keys as chunks exchange them: the first 60 bits, of which ten billion n-grams share one in a hundred million."""
+    return keys.view(np.uint64) >> np.uint64(64 - KEY_BITS)
+
+
 def packed(values: np.ndarray) -> bytes:
     """Integers compressed byte plane by byte plane, since most have few high digits."""
     size = values.dtype.itemsize
@@ -135,14 +141,14 @@ def _chunk_words(row: pa.RecordBatch) -> np.ndarray:
 def _part_keys(parts: int):
     """Sends the n-grams of each chunk, and how often it counts them, to the parts of the hashes they belong to."""
     # Part by part, hashes read as unsigned numbers go up.
-    borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    borders = np.array([(i << KEY_BITS) // parts for i in range(1, parts)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
             chunk, out = row.column("chunk")[0].as_py(), []
             learn = np.append(False, np.repeat(row.column("learn").flatten().to_numpy(zero_copy_only=False), row.column("sizes").flatten().to_numpy()))
             for size, (keys, whole) in enumerate(ngrams(_chunk_words(row)), 1):
-                found, at = np.unique(keys[whole].view(np.uint64), return_inverse=True)
+                found, at = np.unique(sent_keys(keys[whole]), return_inverse=True)
                 n = np.bincount(at, weights=learn[whole], minlength=len(found)).astype(np.int32)
                 cuts = [0, *np.searchsorted(found, borders).tolist(), len(found)]
                 for part, (i, j) in enumerate(zip(cuts, cuts[1:])):
@@ -182,7 +188,7 @@ def _walk(total: int, distinct: int, fallback: tuple[float, ...]):
                 counts[part["size"] - 1].append(unpacked(part["counts"], part["n_keys"], np.int64))
             starts, history = np.cumsum(sizes) - sizes, None
             for size, (keys, whole) in enumerate(ngrams(_chunk_words(row)), 1):
-                _, at = np.unique(keys[whole].view(np.uint64), return_inverse=True)
+                _, at = np.unique(sent_keys(keys[whole]), return_inverse=True)
                 n = np.zeros(len(keys))
                 n[whole] = np.concatenate(counts[size - 1])[at] if len(at) else 0
                 if size == 1:
