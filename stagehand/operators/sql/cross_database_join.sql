@@ -1,11 +1,23 @@
 -- Rows and totals per account of two families in January 2025, or in their live tables where no shard is listed.
-WITH picked AS (
+-- They are ops_stage.orders_aaaa and fin_mart.chargebacks_aaac; in the place of a missing one stands the first by name
+-- with rows in its live table and last two shards, the second in another database than the first.
+WITH held AS (
+    SELECT DISTINCT db_name AS db, table_name AS t, regexp_replace(table_name, '^(.+)[0-9]{6}$', '\1') AS family FROM ledger_rows
+), families AS (
+    SELECT db, family FROM held WHERE t IN (family, family || '202411', family || '202412')
+        AND (db, family) IN (SELECT (lower(trim(db_name)), regexp_extract(lower(trim(table_name)), '^(.+)[0-9]{6}$', 1)) FROM catalog_listing
+            GROUP BY 1 HAVING max(right(trim(table_name), 6)) = '202412')
+    GROUP BY db, family HAVING count(*) = 3
+), first_family AS (
+    SELECT 1 AS side, * FROM families ORDER BY (db, family) <> ('ops_stage', 'orders_aaaa'), db, family LIMIT 1
+), second_family AS (
+    SELECT 2 AS side, * FROM families WHERE db <> (SELECT db FROM first_family)
+    ORDER BY (db, family) <> ('fin_mart', 'chargebacks_aaac'), db, family LIMIT 1
+), picked AS (
     SELECT lower(trim(db_name)) AS db, lower(trim(table_name)) AS t FROM catalog_listing
-), wanted(side, db, family) AS (
-    VALUES (1, 'ops_stage', 'orders_aaaa'), (2, 'fin_mart', 'chargebacks_aaac')
 ), source AS (
     SELECT side, db, CASE WHEN EXISTS (SELECT 1 FROM picked p WHERE p.db = w.db AND p.t = w.family || '202501')
-        THEN family || '202501' ELSE family END AS t FROM wanted w
+        THEN family || '202501' ELSE family END AS t FROM (FROM first_family UNION ALL FROM second_family) w
 ), rows AS (
     SELECT side, account_id, amount FROM ledger_rows l JOIN source s ON l.db_name = s.db AND l.table_name = s.t WHERE account_id IS NOT NULL
 )

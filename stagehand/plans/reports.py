@@ -16,11 +16,9 @@ from stagehand.functions.dates import shift_months as _shift_months
 from stagehand.functions.dates import strftime
 from stagehand.operators import catalog, coerce, columns, ledger, lineage, reconcile, runs, steps
 from stagehand.operators.splits import balanced_ranges, range_split_counts
+from stagehand.plans.examples import example_family
 from stagehand.session import read_table
 
-# Live table of a monthly family present at every data scale, used by the
-# reports that look at one table.
-EXAMPLE_LIVE_TABLE = ("ops_stage", "orders_aaaa")
 # Fixed bounds of the example ranged read (entry ids start near 5 * 10**15).
 SPLIT_COLUMN = "entry_id"
 SPLIT_LOWER = 5_000_000_000_000_000
@@ -182,14 +180,14 @@ def dates_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_range_split_counts(
     spark: SparkSession,
     data_dir: str,
-    table: tuple[str, str] = EXAMPLE_LIVE_TABLE,
+    table: tuple[str, str] | None = None,
     column: str = SPLIT_COLUMN,
     lower: int = SPLIT_LOWER,
     upper: int = SPLIT_UPPER,
     n: int = SPLIT_PARTITIONS,
 ) -> DataFrame:
     """Rows each task of a ranged parallel read of one ledger table would fetch."""
-    db, name = table
+    db, name = table or example_family(spark, data_dir).split(".")
     rows = _t(spark, data_dir, "ledger_rows").where((F.col("db_name") == db) & (F.col("table_name") == name))
     return range_split_counts(rows, column, lower, upper, n)
 
