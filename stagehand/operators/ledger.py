@@ -219,6 +219,8 @@ def latest_versions(rows: DataFrame, keys: Sequence[str] = ("entry_id",)) -> Dat
     in column order, sort first with nulls first.  Rows equal in every column
     are one version, so repeated rows and reruns change nothing.  ``rank <= 1``
     lets Catalyst keep one row per entry inside each task before the shuffle.
+    Where most rows are kept, deal them out by ``entry_id`` first: then no task
+    has to sort a whole input split.
     """
     order = [F.col("posted_at").desc(), F.col("db_name").asc(), F.col("table_name").asc()] + [
         F.col(c).asc_nulls_first() for c in ENTRY_COLUMNS
@@ -234,7 +236,8 @@ def entry_history(ledger: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     :func:`latest_versions`, so the current versions are those of :func:`latest_entries`.
     ``more`` names further columns to keep.
     """
-    versions = latest_versions(ledger, ["entry_id", "posted_at"])
+    # Dealt out by entry once, for both windows.
+    versions = latest_versions(ledger.repartition("entry_id"), ["entry_id", "posted_at"])
     following = F.lead("posted_at").over(Window.partitionBy("entry_id").orderBy("posted_at"))
     values = [c for c in ENTRY_COLUMNS if c != "posted_at"]
     return versions.select(*more, *values, F.col("posted_at").alias("valid_from"), following.alias("valid_to")).withColumn(

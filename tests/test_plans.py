@@ -109,3 +109,11 @@ def test_duplicate_counting_shuffles_narrow_rows(rows):
     for body in hashed:
         inputs = body.split("Input", 1)[1].split("\n", 1)[0]
         assert "memo" not in inputs and "detail" not in inputs
+
+
+def test_entries_are_shuffled_once_and_sorted_only_after_that(rows):
+    for df in (ledger.entry_history(rows),):
+        nodes = blocks(plan(df))
+        exchanges = [n for n, op, body in nodes if op == "Exchange" and "entry_id" in body.partition("hashpartitioning(")[2].partition(")")[0]]
+        assert len(exchanges) == 1
+        assert min(n for n, op, _ in nodes if op == "Sort") > exchanges[0]
