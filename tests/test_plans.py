@@ -112,7 +112,7 @@ def test_duplicate_counting_shuffles_narrow_rows(rows):
 
 
 def test_entries_are_shuffled_once_and_sorted_only_after_that(rows):
-    for df in (ledger.entry_history(rows),):
+    for df in (ledger.entry_history(rows), ledger.restated_month_totals(rows)):
         nodes = blocks(plan(df))
         exchanges = [n for n, op, body in nodes if op == "Exchange" and "entry_id" in body.partition("hashpartitioning(")[2].partition(")")[0]]
         assert len(exchanges) == 1
