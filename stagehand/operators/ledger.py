@@ -25,6 +25,8 @@ EXACT_TOTAL = "decimal(38,2)"
 
 # Columns of one ledger row as stored in its source table, in order.
 ENTRY_COLUMNS = ["entry_id", "account_id", "amount", "txn_day", "posted_at", "status", "currency", "memo"]
+#: Rows that one task sorts at most, about: they take some hundred MB of its memory.
+ROWS_SORTED = 1_000_000
 
 
 def with_family(ledger: DataFrame) -> DataFrame:
@@ -217,29 +219,45 @@ def latest_versions(rows: DataFrame, keys: Sequence[str] = ("entry_id",)) -> Dat
     The latest version has the greatest ``posted_at``; ties go to the row whose
     ``db_name`` then ``table_name`` sort first, then to the row whose values,
     in column order, sort first with nulls first.  Rows equal in every column
-    are one version, so repeated rows and reruns change nothing.  ``rank <= 1``
+    are one version, so repeated rows and reruns change nothing.  ``rows`` may lack the
+    last of ``ENTRY_COLUMNS``: the others come out the same without them.  ``rank <= 1``
     lets Catalyst keep one row per entry inside each task before the shuffle.
-    Where most rows are kept, deal them out by ``entry_id`` first: then no task
+    Where most rows are kept, deal them out with :func:`dealt_by_entry` first: then no task
     has to sort a whole input split.
     """
     order = [F.col("posted_at").desc(), F.col("db_name").asc(), F.col("table_name").asc()] + [
-        F.col(c).asc_nulls_first() for c in ENTRY_COLUMNS
+        F.col(c).asc_nulls_first() for c in ENTRY_COLUMNS if c in rows.columns
     ]
     ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def entry_history(ledger: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+def sorting_tasks(rows: DataFrame, most: int = ROWS_SORTED) -> int | None:
+    """Into how many tasks to deal ``rows`` so that each sorts about ``most``; None if the session's number will do.
+
+    Counts the rows, which is cheap for those read straight from files.
+    """
+    needed = -(-rows.count() // most)
+    return needed if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def dealt_by_entry(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``rows`` dealt out by ``entry_id`` to so many tasks, or to the session's number of them."""
+    return rows.repartition(tasks, "entry_id") if tasks else rows.repartition("entry_id")
+
+
+def entry_history(ledger: DataFrame, more: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Every version of each entry with the time it held: from its posting to the next one's.
 
     Rows of one entry posted at the same time are one version, chosen as in
     :func:`latest_versions`, so the current versions are those of :func:`latest_entries`.
-    ``more`` names further columns to keep.
+    ``more`` names further columns to keep; ``tasks`` is how many tasks sort the rows
+    (see :func:`sorting_tasks`), the session's number if None.
     """
     # Dealt out by entry once, for both windows.
-    versions = latest_versions(ledger.repartition("entry_id"), ["entry_id", "posted_at"])
+    versions = latest_versions(dealt_by_entry(ledger, tasks), ["entry_id", "posted_at"])
     following = F.lead("posted_at").over(Window.partitionBy("entry_id").orderBy("posted_at"))
-    values = [c for c in ENTRY_COLUMNS if c != "posted_at"]
+    values = [c for c in ENTRY_COLUMNS if c != "posted_at" and c in ledger.columns]
     return versions.select(*more, *values, F.col("posted_at").alias("valid_from"), following.alias("valid_to")).withColumn(
         "is_current", F.col("valid_to").isNull()
     )
@@ -254,7 +272,9 @@ def restated_month_totals(ledger: DataFrame, lag_days: int = 2) -> DataFrame:
     month = F.trunc("txn_day", "month")
     reported_at = F.date_add(F.add_months(month, 1), lag_days).cast("timestamp_ntz")
     then = (F.col("valid_from") <= reported_at) & (F.col("is_current") | (F.col("valid_to") > reported_at))
-    sides = entry_history(ledger).where("txn_day is not null").select(yyyymm(F.col("txn_day")).alias("yyyymm"), "amount", then.alias("then"), F.col("is_current").alias("now"))
+    # Versions are chosen by these columns before any other, so tasks need not sort the long ones.
+    slim = ledger.select("db_name", "table_name", *ENTRY_COLUMNS[: ENTRY_COLUMNS.index("posted_at") + 1])
+    sides = entry_history(slim, tasks=sorting_tasks(slim)).where("txn_day is not null").select(yyyymm(F.col("txn_day")).alias("yyyymm"), "amount", then.alias("then"), F.col("is_current").alias("now"))
     return sides.where(F.col("then") | F.col("now")).groupBy("yyyymm").agg(
         F.count_if("then").alias("n_reported"),
         F.sum(F.when(F.col("then"), F.col("amount"))).cast(EXACT_TOTAL).alias("total_reported"),

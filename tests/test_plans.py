@@ -117,3 +117,16 @@ def test_entries_are_shuffled_once_and_sorted_only_after_that(rows):
         exchanges = [n for n, op, body in nodes if op == "Exchange" and "entry_id" in body.partition("hashpartitioning(")[2].partition(")")[0]]
         assert len(exchanges) == 1
         assert min(n for n, op, _ in nodes if op == "Sort") > exchanges[0]
+
+
+def test_restated_totals_sort_no_long_columns(rows):
+    text = plan(ledger.restated_month_totals(rows))
+    assert not any(c in text.partition("Sort")[2] for c in ("memo", "currency", "status", "detail", "tags"))
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, rows):
+    n, held = rows.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ledger.sorting_tasks(rows) is None
+    tasks = ledger.sorting_tasks(rows, n // (3 * held))
+    assert tasks >= 3 * held
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan(ledger.entry_history(rows, tasks=tasks))
