@@ -7,7 +7,6 @@ A listing has one row per object: ``db_name``, ``table_name`` and ``table_kind``
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +19,13 @@ LISTING_SCHEMA = "db_name string, table_name string, table_kind string"
 
 def session_listing(spark: SparkSession, databases: Iterable[str]) -> DataFrame:
     """The tables and persistent views of some databases of the session catalog, as they are now."""
-    parts = [spark.createDataFrame([], LISTING_SCHEMA)]
+    rows = []
     for db in sorted(set(databases)):
-        tables = spark.sql(f"SHOW TABLES IN `{db}`").where("not isTemporary")
-        views = spark.sql(f"SHOW VIEWS IN `{db}`").where("not isTemporary").select(F.col("viewName").alias("tableName"), F.lit("V").alias("kind"))
-        parts.append(tables.join(views, "tableName", "left").select(F.lit(db.lower()), F.lower("tableName"), F.coalesce("kind", F.lit("T"))))
-    return reduce(DataFrame.union, parts)
+        # The catalog's names lie in the driver already; a union of the answers would grow a plan with the number of databases.
+        views = {v.viewName for v in spark.sql(f"SHOW VIEWS IN `{db}`").collect() if not v.isTemporary}
+        tables = spark.sql(f"SHOW TABLES IN `{db}`").collect()
+        rows += [(db.lower(), t.tableName.lower(), "V" if t.tableName in views else "T") for t in tables if not t.isTemporary]
+    return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
 def teradata_listing_sql(databases: Iterable[str]) -> str:

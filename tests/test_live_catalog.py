@@ -22,6 +22,18 @@ def test_a_monthly_load_finds_its_shard_in_the_live_catalog(spark):
     assert session_listing(spark, ["live_ops"]).count() == 3
 
 
+def test_the_plan_of_a_listing_does_not_grow_with_the_databases(spark, capsys):
+    databases = [f"many_{i}" for i in range(3)]
+    for db in databases:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        spark.sql(f"CREATE VIEW {db}.seen AS SELECT 1 AS id")
+    listing = session_listing(spark, databases)
+    listing.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Union" not in plan
+    assert {tuple(r) for r in listing.collect()} == {(db, "seen", "V") for db in databases}
+
+
 def test_no_databases_give_an_empty_listing(spark):
     assert session_listing(spark, []).collect() == []
 
