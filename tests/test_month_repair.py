@@ -8,9 +8,9 @@ from collections import Counter
 import pytest
 
 from stagehand.operators.lineage import stale_downstream_tables
-from stagehand.operators.reconcile import MONTH
+from stagehand.operators.reconcile import MONTH, ROW, shard_rows
 from stagehand.operators.splits import balanced_ranges
-from stagehand.plans.loads import reload_partial_months
+from stagehand.plans.loads import LOAD, latest_loads, reload_partial_months
 from stagehand.sinks.warehouse import write_table
 
 DAY = dt.date(2024, 5, 1)
@@ -35,6 +35,26 @@ def test_only_months_that_differ_are_reloaded(spark):
     assert reload_partial_months(ledger, "repair.months") == 0
 
 
+def test_many_months_are_reloaded_into_one_folder(spark):
+    def ledger(n: int):
+        rows = spark.range(n).selectExpr("id entry_id", "'d' db_name", "concat('t', id % 5, '2024', lpad(id % 12 + 1, 2, '0')) table_name")
+        return rows.selectExpr("*", "entry_id account_id", "cast(1 as decimal(19,2)) amount", "date'2024-05-01' txn_day", "'BOOKED' status")
+
+    def held() -> Counter:
+        return Counter(r.entry_id for r in latest_loads(spark.table("repair.loads")).collect())
+
+    loaded = shard_rows(ledger(120)).where("entry_id >= 40").selectExpr(*ROW, "timestamp_ntz'2024-06-01 00:00:00' loaded_at", f"0 {LOAD}")
+    write_table(loaded, "repair.loads", mode="overwrite", drop_table=True, partition_by=LOAD, keep_decimals=True)
+    first = set(spark.table("repair.loads").inputFiles())
+    assert reload_partial_months(ledger(120), "repair.loads") == 40  # of 60
+    assert held() == Counter(range(120))
+    assert reload_partial_months(ledger(120), "repair.loads") == 0
+    assert reload_partial_months(ledger(123), "repair.loads") == 3
+    assert held() == Counter(range(123))
+    assert first < set(spark.table("repair.loads").inputFiles())
+    assert spark.sql("SHOW PARTITIONS repair.loads").count() == 3
+
+
 @pytest.mark.parametrize("values", [[None] * 4, [5] * 9, [1, 1, 1, 2, 3], [None, 1, 2, 3, 4, 5], list(range(1000)) + [3] * 500, [-(2**63), 0, 2**63 - 1]])
 def test_balanced_ranges_hold_each_row_once(spark, values):
     rows = spark.createDataFrame([("d", None, v) for v in values], "db_name string, table_name string, c long")
