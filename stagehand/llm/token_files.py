@@ -34,33 +34,41 @@ CACHED_WORDS = 400_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer file, each different word once as long as it is remembered."""
+    """Encodes texts with a byte-level tokenizer file, each different word once as long as it is among the ``most`` remembered."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.most = Tokenizer.from_file(path), {}, most
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token starts with a space or a line feed, as byte-level vocabularies write them.
+        self.starts = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts[[i for token, i in vocabulary.items() if token[:1] in ("Ġ", "Ċ")]] = True
 
-    def _learn_lines(self, words: list[str]) -> None:
-        """Encode words of letters in one go, as lines of one text; the line feeds part their ids again."""
+    def _learn_letters(self, words: list[str], before: str = "") -> None:
+        """Encode words of letters in one go, as one text; the space or line feed that each starts with parts their ids again.
+
+        Words that start with neither get a line feed ``before`` them, whose id is dropped.
+        """
         if not words:
             return
-        line_feed = self.tokenizer.encode("a\nb", add_special_tokens=False).ids[1]
-        ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.append(np.flatnonzero(ids == line_feed), len(ids)).tolist()
-        data = ids.tobytes()
-        self.known.update(zip(words, (data[4 * a : 4 * b] for a, b in zip([0] + [e + 1 for e in ends], ends)), strict=False))
+        ids = np.array(self.tokenizer.encode_batch_fast([before + before.join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts, data, skip = (4 * np.append(np.flatnonzero(self.starts[ids]), len(ids))).tolist(), ids.tobytes(), 4 * len(before)
+        self.known.update(zip(words, [data[a + skip : b] for a, b in zip(cuts, cuts[1:])], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         words = [WORDS.findall(t) for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = set().union(*words).difference(self.known)
-        plain = [w for w in new if w.isalpha() or w[0] == " " and w[1:].isalpha()]
-        self._learn_lines(plain)
-        rest = list(new.difference(plain))
+        seen = set().union(*words)
+        if len(self.known) > self.most:
+            # Words that come up again are likely to be frequent ones.
+            self.known = {w: self.known[w] for w in seen.intersection(self.known)}
+        new = seen.difference(self.known)
+        spaced, bare = [w for w in new if w[0] in " \n" and w[1:].isalpha()], [w for w in new if w.isalpha()]
+        self._learn_letters(spaced)
+        self._learn_letters(bare, "\n")
+        rest = list(new.difference(spaced, bare))
         for word, code in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[word] = np.array(code.ids, "<u4").tobytes()
         get = self.known.__getitem__

@@ -44,8 +44,8 @@ class WaveletMatrix:
             one, before = self._bits(level), out
             out = np.empty_like(before)
             zeros = self.zeros[level]
-            np.place(out, ~one, before[:zeros])
-            np.place(out, one, before[zeros:] | out.dtype.type(1 << (levels - 1 - level)))
+            out[~one] = before[:zeros]
+            out[one] = before[zeros:] | out.dtype.type(1 << (levels - 1 - level))
         return out.astype(np.uint32)
 
     def _ones(self, level: int, end: int) -> int:

@@ -29,6 +29,14 @@ def test_words_are_encoded_as_in_their_text(tokenizer):
     assert [np.frombuffer(x, "<u4").tolist() for x in words.encode(texts)] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_words_that_come_up_again_stay_known(tokenizer):
+    encoder = WordEncoder(tokenizer, most=2)
+    encoder.encode(["one two three"])
+    code = encoder.known[" two"]
+    encoder.encode(["five two"])
+    assert set(encoder.known) == {"five", " two"} and encoder.known[" two"] is code
+
+
 def test_files_give_back_the_ids_in_order(spark, scratch_dir, tokenizer):
     from tokenizers import Tokenizer
 
