@@ -58,10 +58,11 @@ class PieceWords:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, which starts with a space; none if the model changes a byte of it."""
         words = [WORD.findall(t) for t in texts] if self.apart else [[t] for t in texts]
+        seen = set().union(*words)
         if len(self.known) > KNOWN:
-            self.known.clear()
-            self.changed.clear()
-        new = list(set().union(*words).difference(self.known))
+            self.known = {w: self.known[w] for w in seen.intersection(self.known)}
+            self.changed.intersection_update(self.known)
+        new = list(seen.difference(self.known))
         for word, ids in zip(new, self.model.encode([w[1:] for w in new], num_threads=1)):  # the model puts a space before each
             ids = ids if word != " " else [self.model.piece_to_id("▁")]
             self.known[word] = np.array(ids, "<u4").tobytes()
@@ -75,7 +76,7 @@ class Aligner:
     """Encodes texts with a byte-level tokenizer file (A) and a SentencePiece model (B) and aligns their tokens."""
 
     def __init__(self, a_path: str, b_path: str):
-        self.a, self.b = WordEncoder(a_path), PieceWords(b_path)
+        self.a, self.b = WordEncoder(a_path, KNOWN), PieceWords(b_path)
         self.a.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
         alphabet, vocabulary = byte_alphabet(), self.a.tokenizer.get_vocab()
         a_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -91,8 +92,6 @@ class Aligner:
         asked = [n for n, t in enumerate(texts) if t]
         spaced = [" " + texts[n] for n in asked]
         a, b = [b""] * len(texts), [b""] * len(texts)
-        if len(self.a.known) > KNOWN:
-            self.a.known.clear()
         for n, text, x, y in zip(asked, spaced, self.a.encode(spaced), self.b.encode(spaced)):
             # Byte-level tokens can only lose bytes, not change them.
             if y and self.a_sizes[np.frombuffer(x, "<u4")].sum() == len(text.encode()):
@@ -150,7 +149,7 @@ class Aligner:
         own = {key: i for i, key in enumerate(dict.fromkeys(keys))}
         used = list(map(own.__getitem__, keys))
         if len(self.windows) > KNOWN:
-            self.windows.clear()
+            self.windows = {key: self.windows[key] for key in own if key in self.windows}
         self.learn([key for key in own if key not in self.windows])
         known = [self.windows[key] for key in own]
         # Windows of each document, and the links of each window.

@@ -71,3 +71,13 @@ def test_repeated_ids_and_empty_tables(spark, files):
     assert sorted((r.doc_id or 0, r.count_sum) for r in rows) == [(0, 6), (1, 6), (1, 6), (2, 0)]
     assert aligned_tokens(docs.limit(0), *files).collect() == []
     assert aligned_tokens(docs.where("doc_id = 2"), *files).first().groups_sha256 == ""
+
+
+def test_words_that_come_up_again_stay_known(files, monkeypatch):
+    monkeypatch.setattr(alignment, "KNOWN", 2)
+    aligner = alignment.Aligner(*files)
+    aligner.align(["one two three"], False)
+    code = aligner.b.known[" two"]
+    aligner.align(["five two"], False)
+    assert set(aligner.a.known) == set(aligner.b.known) == {" five", " two"}
+    assert aligner.b.known[" two"] is code and len(aligner.windows) == 2
